@@ -77,6 +77,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _plain(v):
+    if v is pd.NA or v is pd.NaT:
+        return None
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
