@@ -1,0 +1,191 @@
+"""Upserts into Parquet tables keyed by reading, partitioned by month.
+
+``LatestByKeyTable`` keeps, for every key, the row whose ordering struct is
+greatest (for readings: latest received, then greater value, ...).  A merge
+touches only the (year, month) partitions present in the incoming rows: it
+reads those partitions, combines them with the new rows in one grouped
+``max``, writes the result to a fresh staging folder below the checkpoint
+root, and swaps the partitions in with a dynamic partition overwrite.
+Because ``max`` is associative, commutative and idempotent, merging the same
+rows twice, in any order, or in any split into loads gives the same table;
+a micro-batch replayed after a failure therefore changes nothing.
+
+``CountedReadingsTable`` adds the count of delivered rows per reading.  Counts
+are sums, not idempotent, so it records every committed load id in a ledger
+and skips a load it has already applied.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from climalytics.operators.readings import READING_KEY, current_rows
+from climalytics.session import checkpoint_root
+
+PARTITIONS = ["year", "month"]
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def _partition_filter(parts: list[tuple[int, int]]) -> Column:
+    """Predicate on the partition columns only, so the scan prunes to ``parts``."""
+    if not parts:
+        return F.lit(False)
+    keys = ", ".join(str(int(y) * 100 + int(m)) for y, m in sorted(set(parts)))
+    return F.expr(f"year * 100 + month IN ({keys})")
+
+
+def overwrite_partitions(df: DataFrame, path: str, partitions: list[str] = PARTITIONS) -> None:
+    """Replace only the partitions present in ``df`` under ``path``."""
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+class LatestByKeyTable:
+    """Parquet table of the greatest row per key, partitioned by (year, month) of a date."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str],
+                 payload: list[str], date_col: str = "reading_date"):
+        self.spark = spark
+        self.path = path
+        self.keys = keys
+        self.order = order
+        self.payload = payload
+        self.date_col = date_col
+
+    @property
+    def columns(self) -> list[str]:
+        return self.keys + [c for c in self.order + self.payload if c not in self.keys]
+
+    def _pick(self, rows: DataFrame) -> DataFrame:
+        fields = [c for c in self.order + self.payload if c not in self.keys]
+        best = F.max(F.struct(*[F.col(c) for c in self.order],
+                              *[F.col(c).alias(f"_p_{c}") for c in self.payload if c not in self.order]))
+        picked = rows.groupBy(*self.keys).agg(best.alias("_w"))
+        out = [F.col(k) for k in self.keys]
+        for c in fields:
+            src = c if c in self.order else f"_p_{c}"
+            out.append(F.col(f"_w.{src}").alias(c))
+        return picked.select(*out)
+
+    def exists(self) -> bool:
+        return _fs_exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        return self.spark.read.parquet(self.path)
+
+    def merge(self, rows: DataFrame) -> list[tuple[int, int]]:
+        """Upsert ``rows``; returns the (year, month) partitions that changed."""
+        winners = self._pick(rows.select(*self.columns))
+        winners = (winners.withColumn("year", F.year(self.date_col))
+                   .withColumn("month", F.month(self.date_col)))
+        # One row per calendar month touched: bounded by the months in the data.
+        parts = [(r.year, r.month) for r in winners.select(*PARTITIONS).distinct().collect()]
+        if not parts:
+            return []
+        if not self.exists():
+            overwrite_partitions(winners, self.path)
+            return parts
+        old = self.read().where(_partition_filter(parts)).select(*self.columns, *PARTITIONS)
+        merged = self._pick(old.unionByName(winners).select(*self.columns))
+        merged = (merged.withColumn("year", F.year(self.date_col))
+                  .withColumn("month", F.month(self.date_col)))
+        # Cut the lineage (reliably, in the checkpoint folder) so the write no
+        # longer reads the partitions it replaces.
+        checkpoint_root(self.spark)
+        overwrite_partitions(merged.checkpoint(eager=True), self.path)
+        return parts
+
+
+def load_fingerprint(rows: DataFrame) -> str:
+    """Order-independent fingerprint of a load's rows (count and hash sums)."""
+    h = F.xxhash64(*[F.col(c) for c in rows.columns])
+    r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash(*[F.col(c) for c in rows.columns])
+                                                       .cast("long")).alias("a"),
+                 F.sum(F.pmod(h, F.lit(1_000_000_007))).alias("b")).first()
+    return hashlib.sha1(f"{r.n}:{r.a}:{r.b}".encode()).hexdigest()
+
+
+class CountedReadingsTable:
+    """Current row per reading with the number of rows delivered for it.
+
+    The winner follows the reading merge rule (non-null value first, latest
+    received, greater value, quality 'G'); ``n_rows`` is summed across loads.
+    A ledger of load ids makes a repeated load a no-op.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, value: str):
+        self.spark = spark
+        self.path = path
+        self.value = value
+        self.ledger = f"{path.rstrip('/')}/_loads"
+        self.data = f"{path.rstrip('/')}/data"
+
+    def _ledger(self) -> dict[str, tuple[str, str]]:
+        """load id -> (state, staging folder); 'committed' wins over 'staged'."""
+        if not _fs_exists(self.spark, self.ledger):
+            return {}
+        out: dict[str, tuple[str, str]] = {}
+        for r in self.spark.read.parquet(self.ledger).collect():
+            if r.load_id not in out or r.state == "committed":
+                out[r.load_id] = (r.state, r.staging)
+        return out
+
+    def loads(self) -> set[str]:
+        return {k for k, (state, _) in self._ledger().items() if state == "committed"}
+
+    def _note(self, load_id: str, staging: str, state: str) -> None:
+        self.spark.createDataFrame([(load_id, staging, state)],
+                                   "load_id string, staging string, state string").coalesce(1).write.mode(
+            "append").parquet(self.ledger)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.data).select(
+            *READING_KEY, self.value, "quality", "received_at", "n_rows")
+
+    def merge(self, rows: DataFrame, load_id: str | None = None) -> bool:
+        """Upsert one load; returns False when the load was already applied.
+
+        The merged partitions are first written to a staging folder and the
+        ledger notes it; only then are they swapped in and the load marked
+        committed.  A retry after a failure between the two steps repeats
+        the swap from the same staging folder, so counts are never added twice.
+        """
+        load_id = load_id or load_fingerprint(rows)
+        state, staging = self._ledger().get(load_id, (None, None))
+        if state == "committed":
+            return False
+        if state is None:
+            new = current_rows(rows.select(*READING_KEY, self.value, "quality", "received_at"), self.value)
+            new = new.withColumn("year", F.year("reading_date")).withColumn("month", F.month("reading_date"))
+            # One row per calendar month touched: bounded by the months in the data.
+            parts = [(r.year, r.month) for r in new.select(*PARTITIONS).distinct().collect()]
+            combined = new
+            if _fs_exists(self.spark, self.data):
+                old = self.spark.read.parquet(self.data).where(_partition_filter(parts))
+                combined = old.unionByName(new)
+            merged = current_rows(combined.drop(*PARTITIONS), self.value)
+            merged = merged.withColumn("year", F.year("reading_date")).withColumn(
+                "month", F.month("reading_date"))
+            staging = f"{checkpoint_root(self.spark).rstrip('/')}/staging-{uuid.uuid4().hex}"
+            merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
+            self._note(load_id, staging, "staged")
+        overwrite_partitions(self.spark.read.parquet(staging), self.data)
+        self._note(load_id, staging, "committed")
+        return True

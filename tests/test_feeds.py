@@ -163,3 +163,57 @@ def test_odd_lines_and_resends(spark):
     assert reasons == {4: "date", 5: "date", 6: "time", 7: "value", 8: "value", 9: "field count",
                        10: "time"}
     assert {r.batch_id for r in bad.collect()} == {1}
+
+
+def test_sinks_round_trip(spark, sf_small, scratch_dir):
+    import os
+
+    from climalytics.plans import climate as C
+    from climalytics.plans import storage as ST
+    from climalytics.sources import sinks as SK
+
+    out = os.path.join(scratch_dir, "extremes")
+    df = C.yearly_extremes_job(spark, sf_small)
+    SK.write_lines(SK.yearly_extreme_lines(df), out)
+    files = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(files) == 1
+    text = open(os.path.join(out, files[0])).read().splitlines()
+    first = df.first()
+    assert text[0] == f"({first.year}, ({first.max_temperature}, {first.min_temperature}))"
+    assert len(text) == df.count()
+
+    csv = os.path.join(scratch_dir, "strict")
+    SK.write_csv(C.monthly_warm_readings_strict_job(spark, sf_small), csv)
+    SK.write_csv(C.monthly_warm_readings_strict_job(spark, sf_small), csv)
+    parts = [f for f in os.listdir(csv) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert open(os.path.join(csv, parts[0])).readline().strip() == "year,month,value"
+
+    stored = os.path.join(scratch_dir, "by_year")
+    temps = ST.read_table(spark, sf_small, "temperature_readings")
+    ST.store_readings_by_year(temps, stored)
+    back = spark.read.parquet(stored).select(*ST.STORED_COLUMNS)
+    expected = ST.readings_for_storage(temps)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    # Rewriting one year leaves the others untouched.
+    ST.store_readings_by_year(temps.where("year(reading_date) = 2000"), stored)
+    again = spark.read.parquet(stored).select(*ST.STORED_COLUMNS)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+    assert sorted(os.listdir(stored))[0].startswith(("_", "year="))
+
+
+def test_samples_are_repeatable(spark, sf_small):
+    from climalytics.plans import storage as ST
+
+    a = ST.sample_points_exact_job(spark, sf_small)
+    b = ST.sample_points_exact_job(spark, sf_small)
+    ids = [r.point_id for r in a.collect()]
+    assert len(ids) == 100 == len(set(ids))
+    assert sorted(ids) == sorted(r.point_id for r in b.collect())
+    shuffled = ST.read_table(spark, sf_small, "feature_points").repartition(7)
+    again = ST.sample_rows(shuffled, 100, "point_id", 7)
+    assert sorted(ids) == sorted(r.point_id for r in again.collect())
+    frac = ST.sample_readings_fraction_job(spark, sf_small)
+    n = ST.current_values(ST.read_table(spark, sf_small, "temperature_readings"), "air_temperature").count()
+    k = frac.count()
+    assert abs(k - 0.1 * n) <= 5 * (0.09 * n) ** 0.5
