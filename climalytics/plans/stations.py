@@ -49,6 +49,11 @@ def station_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_register(read_table(spark, data_dir, "weather_stations"))
 
 
+def moved_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register rows of stations listed at more than one location."""
+    return moved_stations(station_register(read_table(spark, data_dir, "weather_stations")))
+
+
 STATION_REGISTER_SQL = """
 WITH loc AS (
   SELECT station, trim(name) AS name, latitude, longitude,
@@ -64,6 +69,8 @@ SELECT agg.station, loc.name, loc.latitude, loc.longitude, n_listings, n_locatio
 FROM agg LEFT JOIN loc ON agg.station = loc.station AND loc.rn = 1
 """
 
+MOVED_STATIONS_SQL = f"SELECT * FROM ({STATION_REGISTER_SQL}) r WHERE n_locations > 1"
+
 
 def readings_with_coordinates(temps: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current temperature readings with their station's register coordinates.

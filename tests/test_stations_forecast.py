@@ -17,6 +17,7 @@ from conftest import assert_same_rows, duck_for
 
 CASES = [
     (S.station_register_job, S.STATION_REGISTER_SQL),
+    (S.moved_stations_job, S.MOVED_STATIONS_SQL),
     (S.current_temperature_readings_job, S.CURRENT_TEMPERATURE_READINGS_SQL),
     (S.current_precipitation_readings_job, S.CURRENT_PRECIPITATION_READINGS_SQL),
     (S.distinct_readings_job, S.DISTINCT_READINGS_SQL),
