@@ -1,10 +1,11 @@
 """Full-covariance Gaussian mixture fitted by expectation-maximisation.
 
-Each EM step is one Spark aggregate: responsibilities are computed per row in
-log space (column expressions with the precision matrices and log
-determinants computed once per step on the driver), and the same pass sums
-the weighted counts, first and second moments of every component.  The
-driver turns those k (1 + d + d(d+1)/2) sums into the next parameters.
+Each EM step is one Spark aggregate, written as one SQL statement:
+responsibilities are computed per row in log space (with the precision
+matrices and log determinants computed once per step on the driver), and the
+same pass sums the weighted counts, first and second moments of every
+component.  The driver turns those k (1 + d + d(d+1)/2) sums into the next
+parameters.
 """
 
 from __future__ import annotations
@@ -13,30 +14,35 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from climalytics.functions.vectors import coords
 from climalytics.ml.common import (DIM, first_distinct_features, load_json, persisted, save_json,
                                    training_points)
+from climalytics.ml.sqltext import TempView, num
+from climalytics.ml.sqltext import coords as coords_sql
 from climalytics.sources.tables import read_table
 
 
-def _log_density_terms(xs: list[Column], weight: float, mean: np.ndarray, cov: np.ndarray) -> Column:
-    """log(weight) + log N(x; mean, cov) as a column expression."""
-    d = len(xs)
+def log_term_sql(names: list[str], weight: float, mean: np.ndarray, cov: np.ndarray) -> str:
+    """log(weight) + log N(x; mean, cov) as SQL over the coordinate columns.
+
+    The precision matrix and log determinant come from a Cholesky factor
+    computed once on the driver; the quadratic form is unrolled over the
+    upper triangle.
+    """
+    d = len(names)
     chol = np.linalg.cholesky(cov)
     logdet = 2.0 * float(np.log(np.diag(chol)).sum())
     prec = np.linalg.inv(cov)
-    u = [x - F.lit(float(m)) for x, m in zip(xs, mean)]
-    q = None
+    u = [f"({n} - {num(m)})" for n, m in zip(names, mean)]
+    terms = []
     for a in range(d):
         for b in range(a, d):
             coef = float(prec[a, b]) * (1.0 if a == b else 2.0)
-            term = u[a] * u[b] * F.lit(coef)
-            q = term if q is None else q + term
+            terms.append(f"{u[a]} * {u[b]} * {num(coef)}")
     const = math.log(weight) - 0.5 * (d * math.log(2 * math.pi) + logdet)
-    return F.lit(const) - F.lit(0.5) * q
+    return f"{num(const)} - 0.5D * ({' + '.join(terms)})"
 
 
 @dataclass
@@ -51,17 +57,20 @@ class GaussianMixture:
     def k(self) -> int:
         return len(self.weights)
 
-    def _with_log_terms(self, points: DataFrame, keep: list[str]) -> DataFrame:
-        xs = coords(self.dim)
-        logs = [_log_density_terms(xs, self.weights[j], self.means[j], self.covariances[j]).alias(f"_l{j}")
+    def _log_sql(self) -> list[str]:
+        names = coords_sql(self.dim)
+        return [log_term_sql(names, self.weights[j], self.means[j], self.covariances[j])
                 for j in range(self.k)]
-        staged = points.select(*keep, *logs)
-        ls = [F.col(f"_l{j}") for j in range(self.k)]
-        top = F.greatest(*ls) if self.k > 1 else ls[0]
-        return staged.select("*", top.alias("_m"))
 
-    def _exp_terms(self) -> list[Column]:
-        return [F.exp(F.col(f"_l{j}") - F.col("_m")) for j in range(self.k)]
+    def _staged_sql(self, source: str, keep: list[str]) -> str:
+        """SQL with the log terms _l{j}, their maximum _m and exp(_l{j} - _m) as _e{j}."""
+        logs = ", ".join(f"{t} AS _l{j}" for j, t in enumerate(self._log_sql()))
+        ls = [f"_l{j}" for j in range(self.k)]
+        top = f"greatest({', '.join(ls)})" if self.k > 1 else ls[0]
+        kept = ", ".join(keep)
+        exps = ", ".join(f"exp(_l{j} - _m) AS _e{j}" for j in range(self.k))
+        return (f"SELECT *, {exps} FROM (SELECT *, {top} AS _m FROM "
+                f"(SELECT {kept}, {logs} FROM {source}))")
 
     def responsibilities(self, points: DataFrame) -> DataFrame:
         """``point_id, responsibilities, component`` (argmax, ties to the lower index).
@@ -69,24 +78,23 @@ class GaussianMixture:
         Ratios are formed after subtracting the row's largest log term, so
         rows far in every component's tail still get exact, non-zero sums.
         """
-        staged = self._with_log_terms(points, ["point_id"])
-        e = self._exp_terms()
-        total = e[0]
-        for t in e[1:]:
-            total = total + t
-        resp = F.array(*[t / total for t in e])
-        ls = [F.col(f"_l{j}") for j in range(self.k)]
-        comp = F.coalesce(*[F.when(lj == F.col("_m"), F.lit(j)) for j, lj in enumerate(ls)])
-        return staged.select("point_id", resp.alias("responsibilities"), comp.cast("int").alias("component"))
-
-    def log_likelihood(self, points: DataFrame) -> tuple[float, int]:
-        staged = self._with_log_terms(points, [])
-        e = self._exp_terms()
-        total = e[0]
-        for t in e[1:]:
-            total = total + t
-        r = staged.agg(F.sum(F.col("_m") + F.log(total)).alias("ll"), F.count(F.lit(1)).alias("n")).first()
-        return float(r.ll), int(r.n)
+        total = " + ".join(f"_e{j}" for j in range(self.k))
+        resp = ", ".join(f"_e{j} / ({total})" for j in range(self.k))
+        comp = "CASE " + " ".join(f"WHEN _l{j} = _m THEN {j}" for j in range(self.k)) + " END"
+        with TempView(points, "gmm") as view:
+            staged = self._staged_sql(view, ["point_id"] + coords_sql(self.dim))
+            return points.sparkSession.sql(
+                f"SELECT point_id, array({resp}) AS responsibilities, CAST({comp} AS INT) AS component "
+                f"FROM ({staged})")
+
+    def log_likelihood_frame(self, points: DataFrame) -> DataFrame:
+        """One row: ``log_likelihood`` (sum of log mixture densities), ``n_points``, ``iterations``."""
+        total = " + ".join(f"_e{j}" for j in range(self.k))
+        with TempView(points, "gmm") as view:
+            staged = self._staged_sql(view, coords_sql(self.dim))
+            return points.sparkSession.sql(
+                f"SELECT sum(_m + ln({total})) AS log_likelihood, count(1) AS n_points, "
+                f"CAST({int(self.iterations)} AS INT) AS iterations FROM ({staged})")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(j, float(self.weights[j]), [float(v) for v in self.means[j]],
@@ -108,27 +116,25 @@ class GaussianMixture:
                    int(p["iterations"]), int(p["dim"]))
 
 
-def em_step(data: DataFrame, model: GaussianMixture, shift: np.ndarray, reg: float) -> GaussianMixture:
-    """One EM step: responsibilities from ``model``, then new weights, means and
-    covariances (around the new means, plus ``reg`` on the diagonal)."""
+def em_step(view: str, spark: SparkSession, model: GaussianMixture, shift: np.ndarray,
+            reg: float) -> GaussianMixture:
+    """One EM step over the training view: responsibilities from ``model``, then
+    new weights, means and covariances (around the new means, plus ``reg`` on
+    the diagonal).  Moments are taken around ``shift`` for numerical range."""
     d, k = model.dim, model.k
-    staged = model._with_log_terms(data, [f"x{i}" for i in range(d)])
-    e = model._exp_terms()
-    total = e[0]
-    for t in e[1:]:
-        total = total + t
-    ys = [F.col(f"x{i}") - F.lit(float(shift[i])) for i in range(d)]
-    resp = staged.select(*[y.alias(f"y{i}") for i, y in enumerate(ys)],
-                         *[(t / total).alias(f"r{j}") for j, t in enumerate(e)])
-    aggs = [F.count(F.lit(1)).alias("n")]
+    names = coords_sql(d)
+    staged = model._staged_sql(view, names)
+    total = " + ".join(f"_e{j}" for j in range(k))
+    ys = ", ".join(f"{n} - {num(shift[i])} AS y{i}" for i, n in enumerate(names))
+    rs = ", ".join(f"_e{j} / ({total}) AS r{j}" for j in range(k))
+    aggs = ["count(1) AS n"]
     for j in range(k):
-        r = F.col(f"r{j}")
-        aggs.append(F.sum(r).alias(f"s0_{j}"))
+        aggs.append(f"sum(r{j}) AS s0_{j}")
         for a in range(d):
-            aggs.append(F.sum(r * F.col(f"y{a}")).alias(f"s1_{j}_{a}"))
+            aggs.append(f"sum(r{j} * y{a}) AS s1_{j}_{a}")
             for b in range(a, d):
-                aggs.append(F.sum(r * F.col(f"y{a}") * F.col(f"y{b}")).alias(f"s2_{j}_{a}_{b}"))
-    s = resp.agg(*aggs).first()
+                aggs.append(f"sum(r{j} * y{a} * y{b}) AS s2_{j}_{a}_{b}")
+    s = spark.sql(f"SELECT {', '.join(aggs)} FROM (SELECT {ys}, {rs} FROM ({staged}))").first()
     n = s["n"]
     weights = np.zeros(k)
     means = np.zeros((k, d))
@@ -156,13 +162,15 @@ def fit_gmm(points: DataFrame, k: int = 3, tol: float = 1e-3, max_iter: int = 10
         means = np.array(init, dtype=float) if init is not None else first_distinct_features(data, k, dim)
         model = GaussianMixture(np.full(k, 1.0 / k), means, np.array([np.eye(dim)] * k), 0, dim)
         shift = means[0].copy()
-        while model.iterations < max_iter:
-            new = em_step(data, model, shift, reg)
-            change = (np.abs(new.weights - model.weights).sum() + np.abs(new.means - model.means).sum()
-                      + np.abs(new.covariances - model.covariances).sum())
-            model = new
-            if change <= tol:
-                break
+        with TempView(data, "gmm") as view:
+            while model.iterations < max_iter:
+                new = em_step(view, data.sparkSession, model, shift, reg)
+                change = (np.abs(new.weights - model.weights).sum()
+                          + np.abs(new.means - model.means).sum()
+                          + np.abs(new.covariances - model.covariances).sum())
+                model = new
+                if change <= tol:
+                    break
         return model
     finally:
         data.unpersist()
@@ -183,7 +191,4 @@ def gmm_responsibilities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmm_log_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     points = _training(spark, data_dir)
-    model = fit_gmm(points)
-    ll, n = model.log_likelihood(points)
-    return spark.createDataFrame([(ll, n, model.iterations)],
-                                 "log_likelihood double, n_points long, iterations int")
+    return fit_gmm(points).log_likelihood_frame(points)
