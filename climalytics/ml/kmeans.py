@@ -5,26 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalytics.functions.vectors import coords, squared_distance
 from climalytics.ml.common import (DIM, first_rows, load_json, persisted, save_json,
                                    training_points)
+from climalytics.ml.sqltext import TempView
+from climalytics.ml.sqltext import coords as coords_sql
+from climalytics.ml.sqltext import squared_distance as squared_distance_sql
 from climalytics.operators.sampling import sample_rows
 from climalytics.sources.tables import read_table
 
 
-def nearest(xs: list[Column], centres: np.ndarray) -> tuple[Column, Column]:
-    """(index of the nearest centre, squared distance to it); ties to the lower index."""
-    dists = [squared_distance(xs, c) for c in centres]
-    if len(dists) == 1:
-        return F.lit(0), dists[0]
-    best = F.least(*dists)
-    index = F.coalesce(*[F.when(d == best, F.lit(j)) for j, d in enumerate(dists)])
-    return index, best
-
-
 @dataclass
 class KMeansModel:
     centres: np.ndarray
@@ -67,6 +60,20 @@ class KMeansModel:
         return cls(np.array(p["centres"], dtype=float), int(p["iterations"]), int(p["dim"]))
 
 
+def _step_sql(view: str, names: list[str], centres: np.ndarray) -> str:
+    """Assign rows to their nearest centre (ties to the lower index) and sum them per centre."""
+    dists = ", ".join(f"{squared_distance_sql(names, c)} AS _d{j}" for j, c in enumerate(centres))
+    if len(centres) == 1:
+        nearest_sql = "0"
+    else:
+        best = f"least({', '.join(f'_d{j}' for j in range(len(centres)))})"
+        nearest_sql = "CASE " + " ".join(f"WHEN _d{j} = {best} THEN {j}" for j in range(len(centres))) + " END"
+    sums = ", ".join(f"sum({n}) AS s{i}" for i, n in enumerate(names))
+    return (f"SELECT c, count(1) AS n, {sums} FROM "
+            f"(SELECT {', '.join(names)}, {nearest_sql} AS c FROM "
+            f"(SELECT {', '.join(names)}, {dists} FROM {view})) GROUP BY c")
+
+
 def fit_kmeans(points: DataFrame, k: int = 2, tol: float = 1e-3, max_iter: int = 100,
                init: np.ndarray | None = None, dim: int = DIM) -> KMeansModel:
     """Lloyd's algorithm over rows with x0..x{dim-1} columns.
@@ -82,20 +89,18 @@ def fit_kmeans(points: DataFrame, k: int = 2, tol: float = 1e-3, max_iter: int =
             init = np.array([[float(r[f"x{i}"]) for i in range(dim)]
                              for r in first_rows(data, k)])
         centres = np.array(init, dtype=float)
-        xs = coords(dim)
+        names = coords_sql(dim)
         steps = 0
-        for steps in range(1, max_iter + 1):
-            index, _ = nearest(xs, centres)
-            stats = (data.select(index.alias("c"), *xs).groupBy("c")
-                     .agg(F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)])
-                     .collect())
-            moved = centres.copy()
-            for r in stats:
-                moved[r.c] = np.array([r[f"s{i}"] for i in range(dim)]) / r.n
-            shift = float(((moved - centres) ** 2).sum())
-            centres = moved
-            if shift <= tol:
-                break
+        with TempView(data, "kmeans") as view:
+            for steps in range(1, max_iter + 1):
+                stats = data.sparkSession.sql(_step_sql(view, names, centres)).collect()
+                moved = centres.copy()
+                for r in stats:
+                    moved[r.c] = np.array([r[f"s{i}"] for i in range(dim)]) / r.n
+                shift = float(((moved - centres) ** 2).sum())
+                centres = moved
+                if shift <= tol:
+                    break
         return KMeansModel(centres, steps, dim)
     finally:
         data.unpersist()

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from climalytics.functions.vectors import coords, dot, stable_sigmoid
 from climalytics.ml.common import DIM, load_json, persisted, save_json, training_points
+from climalytics.ml.sqltext import TempView
+from climalytics.ml.sqltext import coords as coords_sql
+from climalytics.ml.sqltext import dot as dot_sql
 from climalytics.sources.tables import read_table
 
 
@@ -84,15 +87,26 @@ class LinearModel:
         return cls(np.array(p["weights"]), int(p["iterations"]), int(p["dim"]))
 
 
+def _logistic_gradient_sql(spark: SparkSession, view: str, names: list[str], w: np.ndarray) -> np.ndarray:
+    """Summed logistic gradient at ``w`` as one SQL aggregate over the training view."""
+    z = f"_y * ({dot_sql(names, w)})"
+    sig = f"CASE WHEN {z} >= 0 THEN 1.0D / (1.0D + exp(-({z}))) ELSE exp({z}) / (1.0D + exp({z})) END"
+    sums = ", ".join(f"sum(_c * {n}) AS g{i}" for i, n in enumerate(names))
+    r = spark.sql(f"SELECT {sums} FROM (SELECT *, ({sig} - 1.0D) * _y AS _c FROM "
+                  f"(SELECT *, CASE WHEN label = 1 THEN 1.0D ELSE -1.0D END AS _y FROM {view}))").first()
+    return np.array([r[f"g{i}"] or 0.0 for i in range(len(names))])
+
+
 def fit_logistic(points: DataFrame, iterations: int = 10, lr: float = 1.0,
                  init: np.ndarray | None = None, dim: int = DIM) -> LinearModel:
     """w <- w - lr * (summed logistic gradient), from ``init`` (default zero)."""
     data = persisted(points.select("label", *coords(dim)))
     try:
         w = np.zeros(dim) if init is None else np.array(init, dtype=float)
-        for _ in range(iterations):
-            g, _ = logistic_gradient(data, w, dim)
-            w = w - lr * g
+        names = coords_sql(dim)
+        with TempView(data, "logistic") as view:
+            for _ in range(iterations):
+                w = w - lr * _logistic_gradient_sql(data.sparkSession, view, names, w)
         return LinearModel(w, iterations, dim)
     finally:
         data.unpersist()

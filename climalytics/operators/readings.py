@@ -6,9 +6,13 @@ and some values are null.  Every climate job therefore starts from the
 *current* readings: one row per (station, reading_date, reading_time), valued
 by its latest-received non-null row, ties going to the greater value.
 
-The selection is a single grouped ``max`` over an ordering struct, so Spark
-shuffles each row once on the reading key, combines repeats map-side, and no
+The selection is a single grouped ``max`` over an ordering struct, and no
 key can hold more than the handful of rows delivered for one observation.
+Rows are hash-partitioned on (station, reading_date) first: that exchange
+already satisfies the grouping on the full reading key, so the selection runs
+without a map-side sort, and a following per-station-day aggregate (daily
+extremes, daily totals) reuses the same partitioning instead of shuffling
+again.  A busy station spreads over its days, so no partition is hot.
 """
 
 from __future__ import annotations
@@ -17,19 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 READING_KEY = ["station", "reading_date", "reading_time"]
+DAY_KEY = ["station", "reading_date"]
 
 
 def _quality_good(quality: str = "quality") -> Column:
     return F.coalesce(F.col(quality) == F.lit("G"), F.lit(False))
 
 
-def current_values(readings: DataFrame, value: str, cluster: list[str] | None = None) -> DataFrame:
+def current_values(readings: DataFrame, value: str, cluster: list[str] | None = DAY_KEY) -> DataFrame:
     """Current value of every reading that has a non-null value.
 
-    Returns ``station, reading_date, reading_time, <value>``.  ``cluster``
-    optionally hash-partitions the rows on a prefix of the reading key first
-    (for example ``["station", "reading_date"]``) so that a following daily
-    aggregate reuses the same partitioning instead of shuffling again.
+    Returns ``station, reading_date, reading_time, <value>``.  ``cluster`` is
+    the prefix of the reading key the rows are hash-partitioned on first
+    (``None`` leaves the exchange to the aggregate).
     """
     rows = readings.where(F.col(value).isNotNull()).select(*READING_KEY, value, "received_at")
     if cluster:
@@ -64,6 +68,7 @@ def current_rows(readings: DataFrame, value: str, counts: str | None = "n_rows")
     has_counts = counts is not None and counts in readings.columns
     weight = F.col(counts) if has_counts else F.lit(1).cast("long")
     rows = readings.select(*READING_KEY, value, "quality", "received_at", weight.alias("_n"))
+    rows = rows.repartition(*DAY_KEY)
     picked = rows.groupBy(*READING_KEY).agg(
         F.max(winner_order(value)).alias("_w"),
         F.sum("_n").alias("_n"))

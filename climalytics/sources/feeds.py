@@ -52,7 +52,7 @@ def resent_batches(lines: DataFrame) -> DataFrame:
     ranked = prints.select("batch_id", "n", F.row_number().over(group).alias("rank"),
                            F.first("batch_id").over(group).alias("original"))
     candidates = ranked.where(F.col("rank") > 1).select("batch_id", "original", "n")
-    cand_lines = lines.join(F.broadcast(candidates.select("batch_id", "original")), "batch_id")
+    cand_lines = lines.join(candidates.select("batch_id", "original"), "batch_id")
     orig_lines = lines.select(F.col("batch_id").alias("original"), "line_no",
                               F.col("line").alias("orig_line"))
     matched = (cand_lines.join(orig_lines, ["original", "line_no"], "inner")
