@@ -62,3 +62,51 @@ def weighted_mean(value: str | Column, weight: str | Column) -> Column:
     num = F.sum(w * v)
     den = F.sum(w)
     return F.when(den != F.lit(0.0), num / den)
+
+
+def vector_sum(df: DataFrame, keys: list[str], features: str, dim: int,
+               weight: str | None = None) -> DataFrame:
+    """Per group, the element-wise (optionally weighted) sum of an array column,
+    with the row count and total weight: ``keys..., n, weight, vector``."""
+    w = F.col(weight) if weight else F.lit(1.0)
+    f = F.col(features)
+    return (df.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(w).alias("weight"),
+                 F.array(*[F.sum(w * f.getItem(i)) for i in range(dim)]).alias("vector")))
+
+
+def vector_mean(df: DataFrame, keys: list[str], features: str, dim: int,
+                weight: str | None = None) -> DataFrame:
+    """Per group, the element-wise (optionally weighted) mean of an array column."""
+    sums = vector_sum(df, keys, features, dim, weight)
+    return sums.select(*keys, "n", F.transform("vector", lambda v: v / F.col("weight")).alias("mean"))
+
+
+def weighted_covariance(df: DataFrame, keys: list[str], features: str, dim: int,
+                        weight: str | None = None) -> DataFrame:
+    """Per group, sum(w (x - m)(x - m)^T) / sum(w) around the weighted mean m.
+
+    Two aggregates: the group means (one row per group) are joined back on
+    the keys and the centred products summed, which avoids the cancellation
+    of the one-pass raw-moment formula.
+    """
+    if not keys:
+        df = df.withColumn("_all", F.lit(0))
+        keys = ["_all"]
+        out = weighted_covariance(df, keys, features, dim, weight)
+        return out.drop("_all")
+    means = vector_mean(df, keys, features, dim, weight).select(*keys, F.col("mean").alias("_m"))
+    w = F.col(weight) if weight else F.lit(1.0)
+    joined = df.join(means, keys)
+    u = [F.col(features).getItem(i) - F.col("_m").getItem(i) for i in range(dim)]
+    sums = joined.groupBy(*keys).agg(
+        F.sum(w).alias("_w"),
+        *[F.sum(w * u[a] * u[b]).alias(f"_c{a}_{b}") for a in range(dim) for b in range(a, dim)])
+    rows = []
+    for a in range(dim):
+        row = []
+        for b in range(dim):
+            lo, hi = min(a, b), max(a, b)
+            row.append(F.col(f"_c{lo}_{hi}") / F.col("_w"))
+        rows.append(F.array(*row))
+    return sums.select(*keys, F.array(*rows).alias("covariance"))

@@ -90,6 +90,28 @@ def readings_with_coordinates(temps: DataFrame, stations: DataFrame) -> tuple[Da
     return located, unlocated
 
 
+def with_coordinates(readings: DataFrame, stations: DataFrame, on_missing: str = "error") -> DataFrame:
+    """Adds ``latitude, longitude`` from the register to any rows with a station column.
+
+    ``on_missing``: 'error' fails the job on the first row whose station has
+    no coordinates, 'drop' leaves such rows out, 'keep' keeps them with null
+    coordinates.  The register has one row per station id, so each row
+    matches at most once.
+    """
+    coords = (station_register(stations)
+              .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+              .select("station", "latitude", "longitude"))
+    if on_missing == "drop":
+        return readings.join(coords, "station", "inner")
+    joined = readings.join(coords, "station", "left")
+    if on_missing == "keep":
+        return joined
+    # Evaluated only for rows without coordinates, where it fails the job.
+    failure = F.raise_error(F.concat(F.lit("station without coordinates: "),
+                                     F.coalesce(F.col("station").cast("string"), F.lit("null"))))
+    return joined.where(F.col("latitude").isNotNull() | failure.isNull())
+
+
 def readings_with_coordinates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     located, _ = readings_with_coordinates(read_table(spark, data_dir, "temperature_readings"),
                                            read_table(spark, data_dir, "weather_stations"))
