@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,12 @@ from climalytics.ml.sqltext import dot as dot_sql
 from climalytics.sources.tables import read_table
 
 
+# The per-batch NumPy functions of this module run inside Python workers;
+# shipping them by value means executors need only NumPy and pandas, not
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def signed_label(label: str = "label"):
     return F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
 

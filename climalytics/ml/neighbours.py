@@ -13,10 +13,12 @@ with vectorised NumPy over Arrow batches:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ from climalytics.ml.common import DIM
 from climalytics.operators.relational import row_count_at_most
 from climalytics.sources.tables import read_table
 
+# The per-batch NumPy functions of this module run inside Python workers;
+# shipping them by value means executors need only NumPy and pandas, not
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PROBE_BATCH = 4_096
 # Probe rows handled per NumPy distance block inside a task.
 _BLOCK = 256
