@@ -118,6 +118,22 @@ def readings_with_coordinates_job(spark: SparkSession, data_dir: str) -> DataFra
     return located
 
 
+READINGS_WITH_COORDINATES_SQL = """
+WITH cur AS (
+  SELECT station, reading_date, reading_time, air_temperature FROM (
+    SELECT *, row_number() OVER (PARTITION BY station, reading_date, reading_time
+                                 ORDER BY received_at DESC, air_temperature DESC) AS rn
+    FROM temperature_readings WHERE air_temperature IS NOT NULL) WHERE rn = 1),
+reg AS (
+  SELECT station, latitude, longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY station ORDER BY readings_from DESC NULLS LAST,
+                                 latitude DESC, longitude DESC) AS rn
+    FROM weather_stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL) WHERE rn = 1)
+SELECT cur.station, reading_date, reading_time, air_temperature, latitude, longitude
+FROM cur JOIN reg ON cur.station = reg.station
+"""
+
+
 def current_readings_job_for(table: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return current_rows(read_table(spark, data_dir, table), VALUE_COLUMN[table])
@@ -159,7 +175,8 @@ def quality_report(readings: DataFrame, value: str, source: str, stations: DataF
     """Per station of one reading table: rows, nulls, repeats, corrections, late rows.
 
     Three stacked aggregates: identical rows (their count gives the repeats),
-    then readings (distinct non-null values give corrections), then stations.
+    then readings (a reading is corrected when its non-null values differ),
+    then stations.
     Each level shrinks the data and combines map-side, so a busy station only
     reaches one task as a handful of partial sums.
     """
@@ -172,12 +189,14 @@ def quality_report(readings: DataFrame, value: str, source: str, stations: DataF
                         F.count(F.lit(1)).alias("distinct_rows"),
                         F.sum(F.when(F.col(value).isNull(), F.col("c")).otherwise(0)).alias("nulls"),
                         F.sum(F.when(late, F.col("c")).otherwise(0)).alias("late"),
-                        F.count_distinct(F.col(value)).alias("values")))
+                        # Two or more distinct non-null values: the extremes differ.
+                        (F.max(value) > F.min(value)).alias("corrected")))
     per_station = (per_reading.groupBy("station")
                    .agg(F.sum("rows").alias("rows"),
                         F.sum("nulls").alias("null_values"),
                         (F.sum("rows") - F.sum("distinct_rows")).alias("repeated_rows"),
-                        F.sum((F.col("values") >= 2).cast("long")).alias("corrected_readings"),
+                        F.sum(F.coalesce(F.col("corrected"), F.lit(False)).cast("long"))
+                        .alias("corrected_readings"),
                         F.sum("late").alias("late_rows")))
     known = stations.select("station").distinct().withColumn("registered", F.lit(True))
     return (per_station.join(known, "station", "left")
