@@ -182,7 +182,10 @@ def quality_report(readings: DataFrame, value: str, source: str, stations: DataF
     """
     late = (F.col("received_at") >
             observation_instant("reading_date", "reading_time") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS"))
-    identical = (readings.groupBy(*READING_KEY, value, "quality", "received_at")
+    # One exchange on (station, reading_date) serves both the identical-row and
+    # the per-reading aggregates, whose keys both start with it.
+    identical = (readings.repartition("station", "reading_date")
+                 .groupBy(*READING_KEY, value, "quality", "received_at")
                  .agg(F.count(F.lit(1)).alias("c")))
     per_reading = (identical.groupBy(*READING_KEY)
                    .agg(F.sum("c").alias("rows"),
