@@ -88,11 +88,19 @@ def extreme_stations(temps: DataFrame, kind: str = "max", years: tuple[int, int]
     """
     value_name = "maxValue" if kind == "max" else "minValue"
     cur = current_values(in_years(temps, years), T_VALUE).withColumn("year", F.year("reading_date"))
+    # Readings per (year, station, value): far fewer rows than readings, and
+    # the only input of both the yearly extreme and the join back, so the
+    # current-reading selection runs once.
+    counts = cur.groupBy("year", "station", T_VALUE).agg(F.count(F.lit(1)).alias("_n"))
     # One extreme per year of a bounded range: the joined-back side is tiny.
-    hits = rows_at_extreme(cur, ["year"], T_VALUE, kind=kind, small_groups=years is not None)
-    out = hits.select("year", "station", F.col(T_VALUE).alias(value_name))
+    hits = rows_at_extreme(counts, ["year"], T_VALUE, kind=kind, small_groups=years is not None)
     if distinct:
-        out = out.distinct()
+        out = hits.select("year", "station", F.col(T_VALUE).alias(value_name))
+    else:
+        # One output row per tied reading.
+        out = hits.select("year", "station", F.col(T_VALUE).alias(value_name),
+                          F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_r")
+                          ).drop("_r")
     return out.orderBy(F.desc(value_name), F.asc("year"), F.asc("station"))
 
 
