@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -29,6 +30,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="climalytics-test-")
     session = build_session(master="local[4]", app_name="climalytics-tests", shuffle_partitions=8,
                             conf={"spark.driver.memory": "4g",
+                                  "spark.sql.execution.arrow.pyspark.enabled": "true",
                                   "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                                   "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
@@ -103,24 +105,47 @@ def _close(a, b, tol: float) -> bool:
     return a == b
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    df = _normalise(df[columns])
-    rows = [tuple(None if (isinstance(x, float) and math.isnan(x)) else x for x in r)
-            for r in df.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, repr(x) if isinstance(x, tuple) else
-                                             (round(x, 6) if isinstance(x, float) else x))
-                                            for x in r))
+def _sortable(df: pd.DataFrame) -> pd.DataFrame:
+    """Sort keys: floats rounded (so values equal within tolerance sort alike), the rest as text."""
+    keys = pd.DataFrame(index=df.index)
+    for c in df.columns:
+        col = df[c]
+        if pd.api.types.is_float_dtype(col):
+            keys[c] = col.round(6).fillna(float("inf"))
+        elif pd.api.types.is_integer_dtype(col) or pd.api.types.is_bool_dtype(col):
+            keys[c] = col
+        else:
+            keys[c] = col.map(lambda v: "\uffff" if v is None else repr(v))
+    return keys
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-9) -> None:
     """Both frames hold the same multiset of rows (floats within ``tol``)."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns),
                                                             list(expected.columns))
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     cols = list(expected.columns)
-    a, e = rows_of(actual, cols), rows_of(expected, cols)
-    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    for x, y in zip(a, e):
-        assert _close(x, y, tol), f"{x} != {y}"
+    frames = []
+    for df in (actual, expected):
+        df = _normalise(df[cols].reset_index(drop=True))
+        for c in cols:
+            values = [v for v in df[c].tolist() if v is not None]
+            if values and all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in values):
+                df[c] = df[c].astype(float)
+        order = _sortable(df).sort_values(cols, kind="mergesort").index
+        frames.append(df.loc[order].reset_index(drop=True))
+    a, e = frames
+    for c in cols:
+        if a[c].dtype == float and e[c].dtype == float:
+            x, y = a[c].to_numpy(), e[c].to_numpy()
+            ok = np.isclose(x, y, rtol=tol, atol=tol) | (np.isnan(x) & np.isnan(y))
+            if not ok.all():
+                i = int(np.argmin(ok))
+                raise AssertionError(f"column {c}: {x[i]} != {y[i]}")
+            continue
+        for x, y in zip(a[c].tolist(), e[c].tolist()):
+            if not _close(x, y, tol):
+                raise AssertionError(f"column {c}: {x} != {y}")
 
 
 def spark_rows(df) -> pd.DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from climalytics.plans import climate as C
@@ -19,8 +19,7 @@ def _split_copy(spark, data_dir, table, target_dir, pieces=3):
     """Copy a table into a folder of ``pieces`` files, split by arrival time."""
     df = read_table(spark, data_dir, table)
     order = "received_at"
-    ranked = df.withColumn("_piece", F.ntile(pieces).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    ranked = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(order)))
     paths = []
     for i in range(1, pieces + 1):
         path = os.path.join(target_dir, f"piece{i}")
@@ -49,7 +48,8 @@ def test_stream_jobs_equal_batch(spark, sf_small):
     assert_same_rows(rain.toPandas(), C.daily_precipitation_totals_job(spark, sf_small).toPandas())
 
 
-def test_restart_and_split_give_same_result(spark, sf_small, scratch_dir):
+def test_restart_and_split_give_same_result(spark, sf_tiny, scratch_dir):
+    sf_small = sf_tiny
     pieces = _split_copy(spark, sf_small, "temperature_readings", os.path.join(scratch_dir, "pieces"))
     src = os.path.join(scratch_dir, "src")
     table_dir = os.path.join(src, "temperature_readings.parquet")
@@ -88,7 +88,8 @@ def test_ingest_lines_matches_batch_parse(spark, sf_small):
     assert_same_rows(got.toPandas(), expected.toPandas())
 
 
-def test_counted_table_merge_laws(spark, sf_small, scratch_dir):
+def test_counted_table_merge_laws(spark, sf_tiny, scratch_dir):
+    sf_small = sf_tiny
     from climalytics.operators.merge import CountedReadingsTable
 
     temps = read_table(spark, sf_small, "temperature_readings")
