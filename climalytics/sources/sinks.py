@@ -17,16 +17,19 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") ->
 
 
 def write_lines(df: DataFrame, path: str, line: str = "line",
-                partition_by: str | None = None) -> None:
-    """One text file of the ``line`` column (or one per ``partition_by`` value),
-    in the frame's order, replacing earlier output."""
-    cols = [line] + ([partition_by] if partition_by else [])
-    out = df.select(*cols)
+                partition_by: str | None = None, order_by: list | None = None) -> None:
+    """One text file of the ``line`` column, replacing earlier output.
+
+    Without ``partition_by`` the lines keep the frame's order.  With it, one
+    file per value (``<path>/<partition_by>=<value>/``), lines sorted by
+    ``order_by`` within each file; every value's lines go to one task.
+    """
     if partition_by:
-        out = out.repartition(partition_by).sortWithinPartitions(partition_by)
-        out.write.mode("overwrite").partitionBy(partition_by).text(path)
+        out = df.select(line, partition_by, *(order_by or []))
+        out = out.repartition(partition_by).sortWithinPartitions(partition_by, *(order_by or []))
+        out.select(line, partition_by).write.mode("overwrite").partitionBy(partition_by).text(path)
     else:
-        out.coalesce(1).write.mode("overwrite").text(path)
+        df.select(line).coalesce(1).write.mode("overwrite").text(path)
 
 
 def _num(c: str) -> Column:

@@ -217,3 +217,18 @@ def test_samples_are_repeatable(spark, sf_small):
     n = ST.current_values(ST.read_table(spark, sf_small, "temperature_readings"), "air_temperature").count()
     k = frac.count()
     assert abs(k - 0.1 * n) <= 5 * (0.09 * n) ** 0.5
+
+
+def test_forecast_text_per_target(spark, sf_small, scratch_dir):
+    import os
+
+    from climalytics.plans import forecast as FC
+
+    out = os.path.join(scratch_dir, "forecast")
+    FC.write_forecast_text(FC.kernel_forecast_day_job(spark, sf_small), out)
+    folders = sorted(f for f in os.listdir(out) if f.startswith("target_id="))
+    assert folders == ["target_id=1", "target_id=2", "target_id=3"]
+    files = [f for f in os.listdir(os.path.join(out, "target_id=1")) if f.startswith("part-")]
+    assert len(files) == 1
+    lines = open(os.path.join(out, "target_id=1", files[0])).read().splitlines()
+    assert [ln.split(",")[0] for ln in lines] == [f"('{s}'" for s in FC.SLOTS]
