@@ -470,3 +470,44 @@ REGIONAL_MONTHLY_PRECIPITATION_SQL = _REGIONAL_SQL.format(
     cte=CURRENT_PRECIPITATION_CTE, distinct="DISTINCT")
 REGIONAL_MONTHLY_PRECIPITATION_JOINED_SQL = _REGIONAL_SQL.format(
     cte=CURRENT_PRECIPITATION_CTE, distinct="")
+
+
+# --------------------------------------------------------------------------
+# Anomalies against a base period
+
+
+def monthly_temperature_anomaly(temps: DataFrame, base: tuple[int, int] = (1961, 1990)) -> DataFrame:
+    """Per station and month: the monthly mean of daily midranges, the station's
+    normal for that calendar month (mean of its monthly means over the base
+    years) and their difference.  Months of stations without a normal are absent.
+
+    The normals table has at most 12 rows per station, so the join back is
+    small on one side; a busy station adds only its own 12 normals.
+    """
+    days = daily_midrange(temps)
+    monthly = (with_year_month(days).groupBy("station", "year", "month")
+               .agg(F.avg("midrange").alias("mean_temperature")))
+    normals = (monthly.where(F.col("year").between(base[0], base[1]))
+               .groupBy("station", "month").agg(F.avg("mean_temperature").alias("normal_temperature")))
+    return (monthly.join(normals, ["station", "month"], "inner")
+            .select("station", "year", "month", "mean_temperature", "normal_temperature",
+                    (F.col("mean_temperature") - F.col("normal_temperature")).alias("anomaly")))
+
+
+def monthly_temperature_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_temperature_anomaly(_temps(spark, data_dir))
+
+
+MONTHLY_TEMPERATURE_ANOMALY_SQL = f"""
+WITH {CURRENT_TEMPERATURE_CTE},
+d AS (SELECT station, reading_date, (max(value) + min(value)) / 2 AS mid FROM cur
+      GROUP BY station, reading_date),
+m AS (SELECT station, CAST(year(reading_date) AS INTEGER) AS year,
+             CAST(month(reading_date) AS INTEGER) AS month, avg(mid) AS mean_temperature
+      FROM d GROUP BY 1, 2, 3),
+n AS (SELECT station, month, avg(mean_temperature) AS normal_temperature FROM m
+      WHERE year BETWEEN 1961 AND 1990 GROUP BY station, month)
+SELECT m.station, year, m.month, mean_temperature, normal_temperature,
+       mean_temperature - normal_temperature AS anomaly
+FROM m JOIN n ON m.station = n.station AND m.month = n.month
+"""

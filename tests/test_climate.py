@@ -21,6 +21,7 @@ CASES = [
     (C.monthly_mean_temperature_from_1950_job, C.MONTHLY_MEAN_TEMPERATURE_FROM_1950_SQL),
     (C.monthly_reading_counts_job, C.MONTHLY_READING_COUNTS_SQL),
     (C.monthly_climate_summary_job, C.MONTHLY_CLIMATE_SUMMARY_SQL),
+    (C.monthly_temperature_anomaly_job, C.MONTHLY_TEMPERATURE_ANOMALY_SQL),
     (C.daily_precipitation_totals_job, C.DAILY_PRECIPITATION_TOTALS_SQL),
     (C.monthly_precipitation_totals_job, C.MONTHLY_PRECIPITATION_TOTALS_SQL),
     (C.station_peak_values_job, C.STATION_PEAK_VALUES_SQL),
