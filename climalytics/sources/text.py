@@ -1,4 +1,4 @@
-"""Readers for headerless delimited text files, the stations' original delivery format.
+"""Readers for headerless delimited text files, the format the stations deliver.
 
 Temperature and precipitation files hold ``station;date;time;value;quality``
 lines, the station list ``station;name;height;latitude;longitude;from;to;

@@ -26,7 +26,7 @@ CASES = [
     (FC.kernel_forecast_day_job, FC.KERNEL_FORECAST_DAY_SQL),
     (FC.kernel_forecast_sum_job, FC.KERNEL_FORECAST_SUM_SQL),
     (FC.kernel_forecast_product_job, FC.KERNEL_FORECAST_PRODUCT_SQL),
-    (FC.kernel_forecast_reference_compat_job, FC.KERNEL_FORECAST_REFERENCE_COMPAT_SQL),
+    (FC.kernel_forecast_legacy_job, FC.KERNEL_FORECAST_LEGACY_SQL),
     (FC.station_target_distances_job, FC.STATION_TARGET_DISTANCES_SQL),
     (FC.kernel_weights_job, FC.KERNEL_WEIGHTS_SQL),
     (S.readings_with_coordinates_job, S.READINGS_WITH_COORDINATES_SQL),
