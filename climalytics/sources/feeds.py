@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from climalytics.sources.sinks import write_by_year
 from climalytics.sources.tables import read_table
 
 QUARANTINE_COLUMNS = ["batch_id", "line_no", "line", "reason"]
@@ -210,3 +211,13 @@ def parse_class_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_point_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_point_lines(_lines(spark, data_dir))[0]
+
+
+def load_reading_feed(lines: DataFrame, feed: str, table_path_out: str, quarantine_path: str) -> None:
+    """Parse one reading feed and store it: typed readings as year-partitioned
+    Parquet (only the years present are replaced), invalid lines appended to a
+    quarantine table with their reason."""
+    value = "air_temperature" if feed == "temperature" else "precipitation"
+    good, bad = parse_reading_lines(lines, feed, value)
+    write_by_year(good, table_path_out)
+    bad.write.mode("append").parquet(quarantine_path)

@@ -232,3 +232,15 @@ def test_forecast_text_per_target(spark, sf_small, scratch_dir):
     assert len(files) == 1
     lines = open(os.path.join(out, "target_id=1", files[0])).read().splitlines()
     assert [ln.split(",")[0] for ln in lines] == [f"('{s}'" for s in FC.SLOTS]
+
+
+def test_load_reading_feed(spark, sf_small, scratch_dir):
+    import os
+
+    lines = FD.read_table(spark, sf_small, "reading_lines")
+    out, bad = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    FD.load_reading_feed(lines, "temperature", out, bad)
+    good, quarantined = FD.parse_temperature_lines(lines)
+    assert spark.read.parquet(out).count() == good.count()
+    assert spark.read.parquet(bad).count() == quarantined.count()
+    assert set(spark.read.parquet(bad).columns) == set(FD.QUARANTINE_COLUMNS)
