@@ -42,3 +42,14 @@ def sample_readings_fraction_job(spark: SparkSession, data_dir: str, fraction: f
                                  seed: int = 7) -> DataFrame:
     cur = current_values(read_table(spark, data_dir, "temperature_readings"), "air_temperature")
     return hash_sample(cur, READING_KEY, fraction, seed)
+
+
+WRITE_READINGS_BY_YEAR_SQL = """
+SELECT station, reading_date, reading_time, air_temperature, quality,
+       CAST(year(reading_date) AS INTEGER) AS year
+FROM (SELECT *, row_number() OVER (PARTITION BY station, reading_date, reading_time
+                                   ORDER BY received_at DESC, air_temperature DESC,
+                                            coalesce(quality = 'G', false) DESC, quality DESC NULLS LAST) AS rn
+      FROM temperature_readings WHERE air_temperature IS NOT NULL)
+WHERE rn = 1
+"""

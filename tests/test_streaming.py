@@ -101,3 +101,17 @@ def test_counted_table_merge_laws(spark, sf_tiny, scratch_dir):
     assert table.merge(early)
     assert not table.merge(early)
     assert_same_rows(table.read().toPandas(), once.toPandas())
+
+
+def test_stream_results_match_sql(spark, sf_tiny):
+    from climalytics.plans import storage as ST
+    from conftest import duck_for
+
+    con = duck_for(sf_tiny)
+    cases = [
+        (SJ.stream_late_readings_job, SJ.STREAM_LATE_READINGS_SQL),
+        (SJ.stream_daily_station_extremes_job, SJ.STREAM_DAILY_STATION_EXTREMES_SQL),
+        (ST.write_readings_by_year_job, ST.WRITE_READINGS_BY_YEAR_SQL),
+    ]
+    for job, sql in cases:
+        assert_same_rows(job(spark, sf_tiny).toPandas(), con.execute(sql).df(), tol=1e-9)
