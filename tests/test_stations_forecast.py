@@ -28,7 +28,6 @@ CASES = [
     (FC.kernel_forecast_product_job, FC.KERNEL_FORECAST_PRODUCT_SQL),
     (FC.kernel_forecast_legacy_job, FC.KERNEL_FORECAST_LEGACY_SQL),
     (FC.station_target_distances_job, FC.STATION_TARGET_DISTANCES_SQL),
-    (FC.kernel_weights_job, FC.KERNEL_WEIGHTS_SQL),
     (S.readings_with_coordinates_job, S.READINGS_WITH_COORDINATES_SQL),
 ]
 
@@ -42,6 +41,13 @@ def test_matches_sql(spark, request, where, job, sql):
     assert_same_rows(actual, expected, tol=1e-7)
 
 
+def test_kernel_weights_match_sql(spark, sf_small):
+    # One row per target, slot and history reading: the largest output, checked once.
+    actual = FC.kernel_weights_job(spark, sf_small).toPandas()
+    expected = duck_for(sf_small).execute(FC.KERNEL_WEIGHTS_SQL).df()
+    assert_same_rows(actual, expected, tol=1e-7)
+
+
 def test_hand_cases(spark):
     base = dt.date(2000, 1, 1)
     gaps = [182, 183, 365, 366, 731]

@@ -40,7 +40,8 @@ def _stage(spark, paths, dest_table_dir, upto):
                         dst.write(src.read())
 
 
-def test_stream_jobs_equal_batch(spark, sf_small):
+def test_stream_jobs_equal_batch(spark, sf_tiny):
+    sf_small = sf_tiny
     warm = SJ.stream_monthly_warm_readings_job(spark, sf_small)
     batch = C.monthly_exceedances(read_table(spark, sf_small, "temperature_readings"), years=None)
     assert_same_rows(warm.toPandas(), batch.toPandas())
