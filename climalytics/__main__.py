@@ -1,6 +1,6 @@
 """Command line: run one job over a data folder and print or store its result.
 
-    python -m climalytics <job> --data DIR [--out DIR] [--master local[8]]
+    python -m climalytics <job> --data DIR [--out DIR [--csv]] [--master local[8]]
 
 ``<job>`` is the name of a ``*_job`` function of the plans, models, feeds,
 storage or streaming modules, without the suffix (for example
@@ -13,6 +13,7 @@ import argparse
 import importlib
 
 from climalytics.session import build_session
+from climalytics.sources.sinks import write_csv
 
 MODULES = [
     "climalytics.plans.climate", "climalytics.plans.stations", "climalytics.plans.forecast",
@@ -34,12 +35,16 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="climalytics")
     parser.add_argument("job")
     parser.add_argument("--data", required=True, help="folder holding <table>.parquet")
-    parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--csv", action="store_true",
+                        help="with --out: one CSV file with a header instead of Parquet")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     df = find_job(args.job)(spark, args.data)
-    if args.out:
+    if args.out and args.csv:
+        write_csv(df, args.out)
+    elif args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(50, truncate=False)
