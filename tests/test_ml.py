@@ -200,3 +200,34 @@ def test_naive_bayes_hand_case(spark):
     probes = spark.createDataFrame([(1, "x", "u")], "probe_id long, cloud_cover string, wind string")
     r = NB.classify_naive_bayes(NB.fit_naive_bayes(recs), probes).first()
     assert math.isclose(r.score_0, 1 / 5) and math.isclose(r.score_1, 2 / 15) and r.label == 0
+
+
+def test_holdout_accuracy(spark, sf_small):
+    from climalytics.ml import evaluation as EV
+
+    rows = {r.model: r for r in EV.model_holdout_accuracy_job(spark, sf_small).collect()}
+    assert set(rows) == {"logistic", "svm", "naive_bayes"}
+    _, lab, _ = _numpy_points(sf_small, labelled=True)
+    for name in ("logistic", "svm"):
+        r = rows[name]
+        assert r.n_train + r.n_test == len(lab) and 0.5 < r.accuracy <= 1.0
+    # Naive Bayes by hand on the same split.
+    recs = NB.read_table(spark, sf_small, "categorical_observations").where(
+        "cloud_cover IS NOT NULL AND wind IS NOT NULL AND label IS NOT NULL")
+    train, test = EV.split(recs, "record_id")
+    tr = train.toPandas()
+    counts = tr.groupby("label").size()
+    right = total = 0
+    for t in test.toPandas().itertuples():
+        score = {}
+        for c, nc in counts.items():
+            sub = tr[tr.label == c]
+            score[c] = (nc / len(tr)) * ((sub.cloud_cover == t.cloud_cover).sum() / nc) * \
+                ((sub.wind == t.wind).sum() / nc)
+        if score.get(0, 0) == 0 and score.get(1, 0) == 0:
+            continue
+        pred = 1 if score.get(1, 0) > score.get(0, 0) else 0
+        total += 1
+        right += pred == t.label
+    assert rows["naive_bayes"].n_test == total
+    assert math.isclose(rows["naive_bayes"].accuracy, right / total)
