@@ -55,6 +55,22 @@ def squared_distance(xs: Sequence[Column], centre: Sequence[float]) -> Column:
     return out
 
 
+def euclidean(xs: Sequence[Column], point: Sequence[float], squared: bool = False) -> Column:
+    """Euclidean distance (or its square) from coordinate columns to a constant point."""
+    d2 = squared_distance(xs, point)
+    return d2 if squared else F.sqrt(d2)
+
+
+def array_distance(a: str | Column, b: str | Column, dim: int, squared: bool = False) -> Column:
+    """Euclidean distance between two ``array<double>`` columns of length ``dim``."""
+    ca, cb = _c(a), _c(b)
+    out = None
+    for i in range(dim):
+        d = ca.getItem(i) - cb.getItem(i)
+        out = d * d if out is None else out + d * d
+    return out if squared else F.sqrt(out)
+
+
 def stable_sigmoid(z: str | Column) -> Column:
     """1 / (1 + e^-z) without overflow for large |z|."""
     c = _c(z)

@@ -117,3 +117,14 @@ def test_vector_aggregates_match_numpy(spark):
         np.testing.assert_allclose(covs[g], ((ws[:, None] * (xs - m)).T @ (xs - m)) / ws.sum())
     whole = weighted_covariance(df, [], "f", 3).first().covariance
     np.testing.assert_allclose(np.array(whole), np.cov(x.T, bias=True))
+
+
+def test_history_before(spark):
+    rows = spark.createDataFrame(
+        [(dt.date(2013, 7, 3), "23:00:00"), (dt.date(2013, 7, 4), "11:59:59"),
+         (dt.date(2013, 7, 4), "12:00:00"), (dt.date(2013, 7, 5), "01:00:00")],
+        "reading_date date, reading_time string")
+    day = dt.date(2013, 7, 4)
+    assert FC.history_before(rows, day, "12:00:00").count() == 2
+    assert FC.history_before(rows, day, "24:00:00").count() == 3
+    assert FC.history_before(rows, day, "24:00:00", midnight="start").count() == 1
