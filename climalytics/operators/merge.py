@@ -29,14 +29,14 @@ from climalytics.session import checkpoint_root
 PARTITIONS = ["year", "month"]
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(p)
 
 
-def _partition_filter(parts: list[tuple[int, int]]) -> Column:
+def partition_filter(parts: list[tuple[int, int]]) -> Column:
     """Predicate on the partition columns only, so the scan prunes to ``parts``."""
     if not parts:
         return F.lit(False)
@@ -83,7 +83,7 @@ class LatestByKeyTable:
         return picked.select(*out)
 
     def exists(self) -> bool:
-        return _fs_exists(self.spark, self.path)
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -102,7 +102,7 @@ class LatestByKeyTable:
         if not self.exists():
             overwrite_partitions(winners, self.path)
             return parts
-        old = self.read().where(_partition_filter(parts)).select(*self.columns, *PARTITIONS)
+        old = self.read().where(partition_filter(parts)).select(*self.columns, *PARTITIONS)
         merged = self._pick(old.unionByName(winners).select(*self.columns))
         merged = (merged.withColumn("year", F.year(self.date_col))
                   .withColumn("month", F.month(self.date_col)))
@@ -139,7 +139,7 @@ class CountedReadingsTable:
 
     def _ledger(self) -> dict[str, tuple[str, str]]:
         """load id -> (state, staging folder); 'committed' wins over 'staged'."""
-        if not _fs_exists(self.spark, self.ledger):
+        if not path_exists(self.spark, self.ledger):
             return {}
         out: dict[str, tuple[str, str]] = {}
         for r in self.spark.read.parquet(self.ledger).collect():
@@ -177,8 +177,8 @@ class CountedReadingsTable:
             # One row per calendar month touched: bounded by the months in the data.
             parts = [(r.year, r.month) for r in new.select(*PARTITIONS).distinct().collect()]
             combined = new
-            if _fs_exists(self.spark, self.data):
-                old = self.spark.read.parquet(self.data).where(_partition_filter(parts))
+            if path_exists(self.spark, self.data):
+                old = self.spark.read.parquet(self.data).where(partition_filter(parts))
                 combined = old.unionByName(new)
             merged = current_rows(combined.drop(*PARTITIONS), self.value)
             merged = merged.withColumn("year", F.year("reading_date")).withColumn(

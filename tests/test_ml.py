@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from climalytics.ml import gmm as G
 from climalytics.ml import kmeans as K
