@@ -511,3 +511,37 @@ SELECT m.station, year, m.month, mean_temperature, normal_temperature,
        mean_temperature - normal_temperature AS anomaly
 FROM m JOIN n ON m.station = n.station AND m.month = n.month
 """
+
+
+def regional_monthly_temperature(temps: DataFrame, region_stations: DataFrame,
+                                 region: str = "Östmark") -> DataFrame:
+    """Per month, the mean over a region's listed stations (each once) of their
+    monthly mean of daily midranges, with the number of stations reporting.
+
+    The listing is applied to the raw rows as a semi-join, so only the
+    region's readings are shuffled.
+    """
+    listings = region_stations.where(F.col("region") == F.lit(region)).select("station")
+    days = daily_midrange(restrict_to(temps, listings, "station"))
+    per_station = (with_year_month(days).groupBy("year", "month", "station")
+                   .agg(F.avg("midrange").alias("_m")))
+    return (per_station.groupBy("year", "month")
+            .agg(F.avg("_m").alias("avgMonthlyTemperature"), F.count(F.lit(1)).alias("n_stations"))
+            .orderBy(F.desc("year"), F.desc("month")))
+
+
+def regional_monthly_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regional_monthly_temperature(_temps(spark, data_dir),
+                                        read_table(spark, data_dir, "region_stations"))
+
+
+REGIONAL_MONTHLY_TEMPERATURE_SQL = f"""
+WITH {CURRENT_TEMPERATURE_CTE},
+l AS (SELECT DISTINCT station FROM region_stations WHERE region = 'Östmark'),
+d AS (SELECT station, reading_date, (max(value) + min(value)) / 2 AS mid FROM cur
+      WHERE station IN (SELECT station FROM l) GROUP BY station, reading_date),
+m AS (SELECT CAST(year(reading_date) AS INTEGER) AS year, CAST(month(reading_date) AS INTEGER) AS month,
+             station, avg(mid) AS m FROM d GROUP BY 1, 2, 3)
+SELECT year, month, avg(m) AS avgMonthlyTemperature, count(*) AS n_stations
+FROM m GROUP BY year, month ORDER BY year DESC, month DESC
+"""

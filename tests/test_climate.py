@@ -22,6 +22,7 @@ CASES = [
     (C.monthly_reading_counts_job, C.MONTHLY_READING_COUNTS_SQL),
     (C.monthly_climate_summary_job, C.MONTHLY_CLIMATE_SUMMARY_SQL),
     (C.monthly_temperature_anomaly_job, C.MONTHLY_TEMPERATURE_ANOMALY_SQL),
+    (C.regional_monthly_temperature_job, C.REGIONAL_MONTHLY_TEMPERATURE_SQL),
     (C.daily_precipitation_totals_job, C.DAILY_PRECIPITATION_TOTALS_SQL),
     (C.monthly_precipitation_totals_job, C.MONTHLY_PRECIPITATION_TOTALS_SQL),
     (C.station_peak_values_job, C.STATION_PEAK_VALUES_SQL),
