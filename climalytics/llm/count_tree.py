@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-GROUPS = 32
+GROUPS = 128
 FANOUT = 16
+CAP = 65_535  # a larger count is stored as this and then bounds nothing
 
 
 def group_counts(hashes: np.ndarray) -> np.ndarray:
-    return np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
+    return np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).clip(max=CAP).astype(np.uint16)
 
 
 def needed_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -26,6 +27,37 @@ def needed_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 4 * (a.astype(np.int64) + b)
 
 
+def most_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Per row, an upper bound of the members that two sets share, from their group counts."""
+    out = np.empty(len(a), np.int64)
+    for i in range(0, len(a), 16384):
+        least = np.minimum(a[i:i + 16384], b[i:i + 16384])
+        out[i:i + 16384] = least.sum(axis=1, dtype=np.int64)
+        if least.max() == CAP:
+            out[i:i + 16384][(least == CAP).any(axis=1)] = 1 << 50
+    return out
+
+
+def fine_counts(hashes: np.ndarray) -> bytes:
+    """Counts over a power of two of groups, about two members to a group; capped at 255."""
+    groups = 1 << max(7, (len(hashes) // 2).bit_length())
+    return np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups).clip(max=255).astype(
+        np.uint8).tobytes()
+
+
+def most_shared_fine(a: bytes, b: bytes) -> int:
+    """``most_shared`` of two sets by their fine counts; the finer one is folded to the other."""
+    a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (a, b))
+    if len(a) < len(b):
+        a, b = b, a
+    least = np.minimum(a.reshape(-1, len(b)).sum(axis=0), b)
+    return 1 << 50 if least.max() >= 255 else int(least.sum())
+
+
+def read_counts(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(values), np.uint16).reshape(-1, GROUPS)
+
+
 class CountTree:
     """Bulk-loaded bottom-up over points sorted by block, set size and first counts."""
 
@@ -72,7 +104,6 @@ class CountTree:
         q, p = q[keep], p[keep]
         if not len(q):
             return q, p
-        shared = np.concatenate([np.minimum(counts[q[i:i + 65536]], level["most"][p[i:i + 65536]]).sum(axis=1)
-                                 for i in range(0, len(q), 65536)]).astype(np.int64)
+        shared = most_shared(counts[q], level["most"][p])
         keep = 9 * shared >= needed_overlap(size[q], np.maximum(level["size"][0][p], size[q]))
         return q[keep], p[keep]

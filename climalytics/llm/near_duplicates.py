@@ -29,14 +29,15 @@ from pyspark.sql import functions as F
 
 from climalytics.llm.components import components
 from climalytics.llm.corpus import documents, stored
-from climalytics.llm.count_tree import GROUPS, CountTree, group_counts
+from climalytics.llm.count_tree import (
+    CountTree, fine_counts, group_counts, most_shared, most_shared_fine, read_counts)
 from climalytics.llm.text import Hasher, mix, shingle_sets
 
 # Shingles counted as common: the most frequent ones among the LEADING smallest hashes of
 # every node, if at least COMMON_NODES nodes hold them there; at most COMMON_KEPT, which
 # bounds what is sent to the tasks to a megabyte.  The choice only orders the search.
-LEADING = 8
-COMMON_NODES = 32
+LEADING = 16
+COMMON_NODES = 3
 COMMON_KEPT = 1 << 17
 
 # Blocks of more nodes than this are searched in pages of about this size.
@@ -96,11 +97,12 @@ def _shingle_table(docs: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            yield pa.record_batch([batch.column(0), _lists(list(shingle_sets(batch.column(1), hasher)))],
-                                  ["doc_id", "shingles"])
+            own = list(shingle_sets(batch.column(1), hasher))
+            yield pa.record_batch([batch.column(0), pa.array([fine_counts(x) for x in own], pa.binary()), _lists(own)],
+                                  ["doc_id", "fine", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sets, "doc_id long, shingles array<long>")
+        sets, "doc_id long, fine binary, shingles array<long>")
 
 
 def _common_shingles(nodes: DataFrame) -> np.ndarray:
@@ -117,8 +119,9 @@ def _within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            get = lambda name: np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint32).reshape(-1, GROUPS)
-            most = np.minimum(get("counts_a"), get("counts_b")).sum(axis=1).astype(np.int64)
+            if not batch.num_rows:
+                continue
+            most = most_shared(*(read_counts(batch.column(c).to_pylist()) for c in ("counts_a", "counts_b")))
             sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
             kept = batch.filter(pa.array(9 * most >= 4 * sizes))
             yield kept.select(["a", "b", "n_a", "n_b"])
@@ -129,14 +132,27 @@ def _within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) among the pairs: bound first, then the overlap of the full sets."""
+    """Links (a, b) among the pairs: coarse and fine bounds first, then the overlap of the full sets.
+
+    The fine counts take a tenth of a set's bytes and leave few pairs that do not link, so
+    only about as many full sets travel as there are links.
+    """
     pairs = stored(_within_bound(pairs, nodes), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi")
     sets = stored(_shingle_table(texts).dropDuplicates(["doc_id"]), "shingles")
-    side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"set_{s}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.size(F.array_intersect("set_a", "set_b")) * 9 >= 4 * (F.col("n_a") + F.col("n_b")))
+    side = lambda s, what: sets.select(F.col("doc_id").alias(s), F.col(what).alias(f"{what}_{s}"))
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            need = 4 * (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy())
+            most = [most_shared_fine(x.as_py(), y.as_py()) for x, y in zip(batch.column("fine_a"), batch.column("fine_b"))]
+            yield batch.filter(pa.array(9 * np.array(most, np.int64) >= need)).select(["a", "b", "n_a", "n_b"])
+
+    likely = stored(pairs.join(side("a", "fine"), "a").join(side("b", "fine"), "b").mapInArrow(
+        bounded, "a long, b long, n_a long, n_b long"), "likely")
+    return (likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+            .where(F.size(F.array_intersect("shingles_a", "shingles_b")) * 9 >= 4 * (F.col("n_a") + F.col("n_b")))
             .select("a", "b"))
 
 
@@ -163,8 +179,8 @@ def _across_components(shared: DataFrame, nodes: DataFrame, found: DataFrame) ->
         if not table.num_rows:
             return
         col = lambda t, name: t[name].to_numpy()
-        arrays = lambda t: (col(t, "block"), col(t, "n_shingles"), col(t, "component"), np.frombuffer(
-            b"".join(t["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS))
+        arrays = lambda t: (col(t, "block"), col(t, "n_shingles"), col(t, "component"),
+                            read_counts(t["counts"].to_pylist()))
         asks = table["query"].to_numpy(zero_copy_only=False)
         points, queries = table.filter(pa.array(~asks)), table.filter(pa.array(asks))
         if not points.num_rows:
