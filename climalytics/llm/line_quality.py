@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from climalytics.llm.corpus import documents, read_corpus_table, remainder
 from climalytics.llm.text import Hasher, is_space, text_pieces, word_ranges
@@ -158,34 +159,35 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame) -> dict | None:
     return fit([(np.frombuffer(r[1], np.float32).reshape(-1, width), r[0]) for r in rows])
 
 
-def line_quality_scores(docs: DataFrame, model: dict | None) -> DataFrame:
-    """``docs`` with ``score``: the length-weighted share of good lines, 0 to 1.
+def with_line_quality(docs: DataFrame, model: dict | None, name: str = "line_quality") -> DataFrame:
+    """``docs`` with one more column: the length-weighted share of good lines, 0 to 1.
 
-    ``docs`` has doc_id and text; null texts count as empty and are scored as one empty
-    line.  Without a model every score is 0.5.
+    Only ``text`` is read; null texts count as empty and are scored as one empty line.
+    Without a model every score is 0.5.  A column called ``name`` is replaced.
     """
+    docs = docs.drop(name)
+    place = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
             out = np.full(batch.num_rows, 0.5)
-            for row, data, offsets in text_pieces(batch.column(1), PIECE) if model else ():
+            for row, data, offsets in text_pieces(batch.column(place), PIECE) if model else ():
                 x, length, first = line_features(data, offsets, hasher)
                 odds = (x - model["mean"]) / model["scale"] @ model["weights"][:-1] + model["weights"][-1]
                 good, _ = forward_backward(odds.clip(-30, 30), first, model["chain"])
                 weight = length + 1.0
                 out[row:row + len(offsets) - 1] = np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(
                     weight, first[:-1])
-            yield pa.record_batch([batch.column(0), pa.array(out.clip(0, 1))], ["doc_id", "score"])
+            yield pa.record_batch([*batch.columns, pa.array(out.clip(0, 1))], [*batch.schema.names, name])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, score double")
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; a quarter of the ids is held out of fitting."""
     docs, labels = documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     model = fit_line_quality(docs, labels.where(remainder("doc_id", 4) != 2))
-    return line_quality_scores(docs, model).select(
+    return with_line_quality(docs.select("doc_id", "text"), model, "score").select(
         "doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score",
         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
