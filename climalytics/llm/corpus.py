@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +29,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     schema = df.schema
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+# Size of the tables of bits that tell tasks which rows a later join can use (2 MB).
+TABLE_BITS = 24
+
+
+def bit_table(hashes: DataFrame, column: str) -> np.ndarray:
+    """A table with one bit set for the leading TABLE_BITS of every 64-bit hash.
+
+    Its size is fixed.  It only saves work: rows that hit it by chance are left to the join.
+    """
+    bits = hashes.select(F.shiftrightunsigned(column, 64 - TABLE_BITS).alias("bit")).distinct()
+    bits = bits.toArrow()["bit"].to_numpy()
+    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
+    np.bitwise_or.at(table, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+    return table
+
+
+def hits(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+
+
 def remainder(column: str, modulus: int):
     """crc32 of an id written as text, modulo ``modulus``: a split that any tool can repeat."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus

@@ -27,14 +27,15 @@ def needed_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 4 * (a.astype(np.int64) + b)
 
 
-def most_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Per row, an upper bound of the members that two sets share, from their group counts."""
-    out = np.empty(len(a), np.int64)
-    for i in range(0, len(a), 16384):
-        least = np.minimum(a[i:i + 16384], b[i:i + 16384])
-        out[i:i + 16384] = least.sum(axis=1, dtype=np.int64)
+def most_shared(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Upper bounds of the members that set i of ``a`` and set j of ``b`` share, pair by pair."""
+    out = np.empty(len(i), np.int64)
+    for k in range(0, len(i), 16384):
+        own = slice(k, k + 16384)
+        least = np.minimum(a[i[own]], b[j[own]])
+        out[own] = least.sum(axis=1, dtype=np.int64)
         if least.max() == CAP:
-            out[i:i + 16384][(least == CAP).any(axis=1)] = 1 << 50
+            out[own][(least == CAP).any(axis=1)] = 1 << 50
     return out
 
 
@@ -74,7 +75,7 @@ class CountTree:
                          "most": np.maximum.reduceat(level["most"], cut, axis=0)}
             self.levels.append(level)
 
-    def search(self, block, size, component, counts, at_once: int = 1024) -> Iterator[tuple]:
+    def search(self, block, size, component, counts, at_once: int = 128) -> Iterator[tuple]:
         """(query, point) of the same block and another component whose bound allows a link.
 
         Only points at least as large as the query are reported, so each pair of a
@@ -104,6 +105,6 @@ class CountTree:
         q, p = q[keep], p[keep]
         if not len(q):
             return q, p
-        shared = most_shared(counts[q], level["most"][p])
+        shared = most_shared(counts, q, level["most"], p)
         keep = 9 * shared >= needed_overlap(size[q], np.maximum(level["size"][0][p], size[q]))
         return q[keep], p[keep]

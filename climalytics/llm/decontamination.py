@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalytics.llm.corpus import documents, read_corpus_table
+from climalytics.llm.corpus import bit_table, documents, hits, read_corpus_table
 from climalytics.llm.text import Hasher, mix, text_pieces, word_ranges
 
 WINDOW = 8
@@ -24,9 +24,6 @@ PLAIN_WORDS = 4
 # An item is found where this many of its windows match in a row of one alignment, or half
 # of them if it has fewer than twice as many.
 MATCHES = 5
-# Documents only send windows whose hash hits this fixed-size table of benchmark windows.
-TABLE_BITS = 24
-
 # Units of measure that count as one placeholder.
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hours minutes seconds days weeks "
          "months years % $ € £ usd eur dollars euros cents percent degrees kmh mph metres meters miles litres").split()
@@ -96,8 +93,7 @@ def template_windows(texts: DataFrame, table: np.ndarray | None = None) -> DataF
                 words, plain, a, b, first = template(data, offsets, hasher)
                 at, hashes = windows(words, plain, first, hasher)
                 if table is not None:
-                    slot = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-                    hit = table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+                    hit = hits(table, hashes)
                     at, hashes = at[hit], hashes[hit]
                 if not len(at):
                     continue
@@ -125,9 +121,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = template_windows(named(benchmark, "item_id").distinct()).selectExpr(
         "id as item_id", "place as item_place", "hash", "slots as item_slots")
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("of"))
-    bits = items.select(F.shiftrightunsigned("hash", 64 - TABLE_BITS).alias("bit")).distinct().toArrow()["bit"].to_numpy()
-    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
-    np.bitwise_or.at(table, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+    table = bit_table(items, "hash")  # documents only send windows that hit it
 
     found = (template_windows(named(docs, "doc_id"), table).withColumnRenamed("id", "doc_id").join(items, "hash")
              .withColumn("shift", F.col("place") - F.col("item_place")))

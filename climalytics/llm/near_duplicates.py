@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalytics.llm.components import components
-from climalytics.llm.corpus import documents, stored
+from climalytics.llm.corpus import bit_table, documents, hits, stored
 from climalytics.llm.count_tree import (
     CountTree, fine_counts, group_counts, most_shared, most_shared_fine, read_counts)
 from climalytics.llm.text import Hasher, mix, shingle_sets
@@ -93,16 +93,21 @@ def _block_keys(docs: DataFrame, common: np.ndarray) -> DataFrame:
         keys, "doc_id long, keys array<long>")
 
 
-def _shingle_table(docs: DataFrame) -> DataFrame:
+def _shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, fine, shingles) of the ``wanted`` documents; no text leaves its task."""
+    table = bit_table(wanted.select(F.xxhash64("doc_id").alias("hash")), "hash")
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
+            batch = batch.filter(pa.array(hits(table, batch.column(2).to_numpy())))
             own = list(shingle_sets(batch.column(1), hasher))
             yield pa.record_batch([batch.column(0), pa.array([fine_counts(x) for x in own], pa.binary()), _lists(own)],
                                   ["doc_id", "fine", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sets, "doc_id long, fine binary, shingles array<long>")
+    named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return named.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(
+        sets, "doc_id long, fine binary, shingles array<long>").join(wanted, "doc_id", "left_semi")
 
 
 def _common_shingles(nodes: DataFrame) -> np.ndarray:
@@ -121,7 +126,9 @@ def _within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            most = most_shared(*(read_counts(batch.column(c).to_pylist()) for c in ("counts_a", "counts_b")))
+            rows = np.arange(batch.num_rows)
+            a, b = (read_counts(batch.column(c).to_pylist()) for c in ("counts_a", "counts_b"))
+            most = most_shared(a, rows, b, rows)
             sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
             kept = batch.filter(pa.array(9 * most >= 4 * sizes))
             yield kept.select(["a", "b", "n_a", "n_b"])
@@ -139,8 +146,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """
     pairs = stored(_within_bound(pairs, nodes), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi")
-    sets = stored(_shingle_table(texts).dropDuplicates(["doc_id"]), "shingles")
+    sets = stored(_shingle_table(docs, involved).dropDuplicates(["doc_id"]), "shingles")
     side = lambda s, what: sets.select(F.col("doc_id").alias(s), F.col(what).alias(f"{what}_{s}"))
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

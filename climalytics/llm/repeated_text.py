@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 
 from climalytics.llm.bwt_merge import MAX_TEXT, smallest_owner
 from climalytics.llm.corpus import documents, stored
-from climalytics.llm.text import Hasher, text_pieces
+from climalytics.llm.text import Hasher, mix, text_pieces
 
 REPEAT_BYTES = 50
 ANCHOR_BYTES = 20
 # Text that one task indexes at a time, in bytes; the index takes about forty times as much.
-TASK_BYTES = 3 << 20
+TASK_BYTES = 4 << 20
+PIECE_BYTES = 66  # of text around an anchor, on average
+
+
+STRETCH = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -121,8 +125,27 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             .repartition(buckets, "bucket").mapInArrow(match, "doc_id long, anchors binary"))
 
 
-def _stretches(candidates: DataFrame, buckets: int) -> DataFrame:
-    """(anchor, doc_id, start, piece): the text around runs of strings with one shared anchor."""
+def _stretches(candidates: DataFrame, buckets: int, parts: int) -> DataFrame:
+    """(part, packed): the text around runs of strings with one shared anchor.
+
+    ``packed`` is a compressed Arrow stream of (anchor, doc_id, start, piece); an anchor's
+    pieces all go to one part.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            table = pa.Table.from_batches(list(cut([batch])), STRETCH)
+            part = (mix(table["anchor"].to_numpy().view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            table, part = table.take(pa.array(order)).combine_chunks(), part[order]
+            begin = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+            for a, b in zip(begin.tolist(), np.append(begin[1:], len(part)).tolist()):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, STRETCH, options=options) as out:
+                    out.write_table(table.slice(a, b - a))
+                yield pa.record_batch([pa.array(part[a:a + 1]), pa.array([sink.getvalue().to_pybytes()])],
+                                      ["part", "packed"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -162,17 +185,21 @@ def _stretches(candidates: DataFrame, buckets: int) -> DataFrame:
                     pa.array([raw[a:b + REPEAT_BYTES - 1] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
                     ["anchor", "doc_id", "start", "piece"])
 
-    return candidates.select("doc_id", "text", "anchors").mapInArrow(
-        cut, "anchor long, doc_id long, start long, piece binary")
+    return candidates.select("doc_id", "text", "anchors").mapInArrow(pack, "part int, packed binary")
+
 
+def _repeated_ranges(stretches: DataFrame, tasks: int) -> DataFrame:
+    """(doc_id, start, stop): bytes covered by a string that a smaller doc_id holds.
 
-def _repeated_ranges(stretches: DataFrame) -> DataFrame:
-    """(doc_id, start, stop): bytes covered by a string that a smaller doc_id holds."""
+    Equal pieces enter the index once, under their smallest doc_id.  A piece that is the only
+    text of its anchor stays out of it: no other text can hold any of its strings.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number: dict[bytes, int] = {}  # equal pieces are indexed once
-        text, ids, starts = [], [], []
-        for batch in batches:
+        number: dict[bytes, int] = {}
+        text, ids, starts, anchor = [], [], [], []
+        for batch in (b for rows in batches for packed in rows.column(1) for b in pa.ipc.open_stream(packed.as_buffer())):
+            anchor.append(batch.column(0).to_numpy())
             text.append(np.array([number.setdefault(p, len(number)) for p in batch.column(3).to_pylist()], np.int64))
             ids.append(batch.column(1).to_numpy())
             starts.append(batch.column(2).to_numpy())
@@ -181,7 +208,14 @@ def _repeated_ranges(stretches: DataFrame) -> DataFrame:
         text, ids, starts = np.concatenate(text), np.concatenate(ids), np.concatenate(starts)
         owner = np.full(len(number), np.iinfo(np.int64).max)
         np.minimum.at(owner, text, ids)
-        least = smallest_owner(list(number), owner, REPEAT_BYTES)
+        pieces, of = list(number), np.empty(len(number), np.int64)
+        of[text] = np.concatenate(anchor)
+        _, same, texts = np.unique(of, return_inverse=True, return_counts=True)
+        least = [np.full(len(p) - REPEAT_BYTES + 1, o) for p, o in zip(pieces, owner.tolist())]
+        several = np.flatnonzero(texts[same] > 1)
+        for i, found in zip(several.tolist(), smallest_owner(
+                [pieces[i] for i in several.tolist()], owner[several], REPEAT_BYTES)):
+            least[i] = found
         size = np.array([len(x) for x in least], np.int64)
         begin = np.concatenate([[0], np.cumsum(size)])
         flat = np.concatenate(least)
@@ -196,8 +230,7 @@ def _repeated_ranges(stretches: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(doc[row[a]]), pa.array(start[row[a]] + place[a]),
                                    pa.array(start[row[b]] + place[b] + REPEAT_BYTES)], ["doc_id", "start", "stop"])
 
-    total = stretches.agg(F.coalesce(F.sum(F.length("piece")), F.lit(0))).first()[0]
-    return stretches.repartition(max(total // TASK_BYTES, 1) + 1, "anchor").mapInArrow(
+    return stretches.repartition(tasks, "part").mapInArrow(
         index, "doc_id long, start long, stop long")
 
 
@@ -221,7 +254,10 @@ def changed_texts(docs: DataFrame) -> DataFrame:
     lists = (_shared_anchors(long, buckets).join(copies, "doc_id", "left_anti")
              .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")))
     candidates = stored(long.join(lists, "doc_id"), "candidates")
-    ranges = _repeated_ranges(stored(_stretches(candidates, buckets), "stretches"))
+    count = F.aggregate("anchors", F.lit(0), lambda n, x: n + F.length(x)) / 8
+    pieces = candidates.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    tasks = int(pieces * PIECE_BYTES // TASK_BYTES) + 1
+    ranges = _repeated_ranges(_stretches(candidates, buckets, 4 * tasks), tasks)
     spans = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
