@@ -65,7 +65,7 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         cut = np.searchsorted(bucket, np.arange(buckets + 1))
         rows = [(b, x, y) for b, (x, y) in enumerate(zip(cut[:-1].tolist(), cut[1:].tolist())) if y > x]
         yield pa.record_batch([
-            pa.array([r[0] for r in rows], pa.int32()), pa.array([settled] * len(rows)),
+            pa.array([r[0] for r in rows], pa.int32()), pa.array([settled] * len(rows), pa.bool_()),
             pa.array([(found[x:y] >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
                       for _, x, y in rows], pa.binary()),
             pa.array([ids[x:y].tobytes() for _, x, y in rows], pa.binary())], ["bucket", "settled", "found", "ids"])
