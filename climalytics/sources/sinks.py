@@ -57,14 +57,10 @@ def monthly_mean_lines(df: DataFrame) -> DataFrame:
 def write_by_year(df: DataFrame, path: str, date_col: str = "reading_date") -> None:
     """Parquet partitioned by calendar year, replacing only the years present in ``df``.
 
-    Rows are clustered by year before the write so each task writes few
-    files, and dynamic partition overwrite leaves other years untouched.
+    Rows are clustered by year so each task writes few files; adaptive execution
+    splits years that are too large for one task.  Dynamic partition overwrite, set
+    on this write alone, leaves other years untouched.
     """
     out = df if "year" in df.columns else df.withColumn("year", F.year(date_col))
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (out.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (out.hint("rebalance", F.col("year")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
