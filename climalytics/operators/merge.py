@@ -1,67 +1,143 @@
-"""Upserts into Parquet tables keyed by reading, partitioned by month.
-
-``LatestByKeyTable`` keeps, for every key, the row whose ordering struct is
-greatest (for readings: latest received, then greater value, ...).  A merge
-touches only the (year, month) partitions present in the incoming rows: it
-reads those partitions, combines them with the new rows in one grouped
-``max``, writes the result to a fresh staging folder below the checkpoint
-root, and swaps the partitions in with a dynamic partition overwrite.
-Because ``max`` is associative, commutative and idempotent, merging the same
-rows twice, in any order, or in any split into loads gives the same table;
-a micro-batch replayed after a failure therefore changes nothing.
-
-``CountedReadingsTable`` adds the count of delivered rows per reading.  Counts
-are sums, not idempotent, so it records every committed load id in a ledger
-and skips a load it has already applied.
+"""Upserts into Parquet tables keyed by reading, stored by month.
+
+``MonthlyTable`` replaces whole months.  The new rows go to a folder of their own;
+one small commit file, renamed into place, then makes them current together with the
+id of the load they came from.  A job that stops at any point before the rename leaves
+the table as it was, and its retry merges again from what is current by then, so a
+load committed in between is kept.  Replaced folders stay on disk:
+``unused_versions`` lists them for whoever cleans the storage.
+
+``LatestByKeyTable`` keeps, for every key, the row whose ordering struct is greatest
+(for readings: latest received, then greater value, ...).  Because ``max`` is
+associative, commutative and idempotent, merging the same rows twice, in any order, or
+in any split into loads gives the same table; a micro-batch replayed after a failure
+therefore changes nothing.
+
+``CountedReadingsTable`` adds the count of delivered rows per reading.  Counts are
+sums, not idempotent, so it skips a load whose id an earlier commit names.
+
+Of two writers that merge at the same time, the later one fails and has to merge again.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from climalytics.operators.readings import READING_KEY, current_rows
-from climalytics.session import checkpoint_root
 
-PARTITIONS = ["year", "month"]
+Month = tuple[int, int]
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p)
 
 
-def partition_filter(parts: list[tuple[int, int]]) -> Column:
-    """Predicate on the partition columns only, so the scan prunes to ``parts``."""
-    if not parts:
-        return F.lit(False)
-    keys = ", ".join(str(int(y) * 100 + int(m)) for y, m in sorted(set(parts)))
-    return F.expr(f"year * 100 + month IN ({keys})")
+def with_month(rows: DataFrame, date_col: str = "reading_date") -> DataFrame:
+    return rows.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partitions: list[str] = PARTITIONS) -> None:
-    """Replace only the partitions present in ``df`` under ``path``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def months_in(rows: DataFrame) -> list[Month]:
+    """Months of the rows; at most one entry per calendar month reaches the driver."""
+    return [(r.year, r.month) for r in rows.select("year", "month").distinct().collect()]
+
+
+class MonthlyTable:
+    """Parquet rows with ``year`` and ``month``; a commit file switches months to new folders."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.data = f"{path.rstrip('/')}/data"
+        self.commits = f"{path.rstrip('/')}/commits"
+
+    def current(self) -> tuple[int, dict]:
+        """Number and content of the latest commit: schema, version of every month, load ids."""
+        fs, folder = _file_system(self.spark, self.commits)
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        number = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        if not number:
+            return 0, {"months": {}, "loads": []}
+        text = self.spark.read.text(f"{self.commits}/{number:010d}.json", wholetext=True).first()[0]
+        return number, json.loads(text)
+
+    def exists(self) -> bool:
+        return self.current()[0] > 0
+
+    def loads(self) -> set[str]:
+        return set(self.current()[1]["loads"])
+
+    def read(self, months: list[Month] | None = None, at: tuple[int, dict] | None = None) -> DataFrame:
+        """Rows of all months, or of ``months`` only, as of now or of an earlier ``current()``."""
+        number, state = at or self.current()
+        if not number:
+            raise FileNotFoundError(self.data)
+        wanted = None if months is None else {f"{y}-{m}" for y, m in months}
+        versions: dict[str, dict[str, list[str]]] = {}
+        for name, version in state["months"].items():
+            if wanted is None or name in wanted:
+                year, month = name.split("-")
+                versions.setdefault(version, {}).setdefault(year, []).append(month)
+        schema = StructType.fromJson(state["schema"])
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        # Plain comparisons, so the scan skips row groups that hold only other months.
+        current = " OR ".join(f"(version = '{v}' AND year = {y} AND month IN ({', '.join(ms)}))"
+                              for v, years in versions.items() for y, ms in years.items())
+        return (self.spark.read.schema(StructType([*schema, *StructType().add("version", "string")]))
+                .option("basePath", self.data).parquet(*[f"{self.data}/version={v}" for v in versions])
+                .where(current).select(schema.names))
+
+    def replace(self, rows: DataFrame, months: list[Month], load: str | None = None,
+                at: tuple[int, dict] | None = None) -> None:
+        """Make ``rows`` the whole content of ``months``; other months stay.
+
+        Rows that were merged with this table name the ``current()`` they read as ``at``;
+        the call fails if another writer has changed the table since.  Files hold ranges
+        of months, and a large month spreads over several files and tasks.
+        """
+        number, state = at or self.current()
+        version = f"v{uuid.uuid4().hex}"
+        (rows.repartitionByRange("year", "month", F.xxhash64(*rows.columns)).sortWithinPartitions("year", "month")
+         .write.parquet(f"{self.data}/version={version}"))
+        self._commit(number + 1, {
+            "schema": rows.schema.jsonValue(),
+            "months": state["months"] | {f"{y}-{m}": version for y, m in months},
+            "loads": state["loads"] + ([load] if load else [])})
+
+    def _commit(self, number: int, state: dict) -> None:
+        fs, draft = _file_system(self.spark, f"{self.commits}/.{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(json.dumps(state).encode())
+        out.close()
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.commits}/{number:010d}.json")
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another writer has changed {self.data}; merge again")
+
+    def unused_versions(self) -> list[str]:
+        """Folders that hold no current month: replaced, or left by a job that stopped."""
+        fs, folder = _file_system(self.spark, self.data)
+        used = {f"version={v}" for v in self.current()[1]["months"].values()}
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return [f"{self.data}/{n}" for n in sorted(names) if n.startswith("version=") and n not in used]
 
 
 class LatestByKeyTable:
-    """Parquet table of the greatest row per key, partitioned by (year, month) of a date."""
+    """Monthly table of the greatest row per key."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str],
                  payload: list[str], date_col: str = "reading_date"):
-        self.spark = spark
-        self.path = path
+        self.table = MonthlyTable(spark, path)
         self.keys = keys
         self.order = order
         self.payload = payload
@@ -72,45 +148,30 @@ class LatestByKeyTable:
         return self.keys + [c for c in self.order + self.payload if c not in self.keys]
 
     def _pick(self, rows: DataFrame) -> DataFrame:
-        fields = [c for c in self.order + self.payload if c not in self.keys]
-        best = F.max(F.struct(*[F.col(c) for c in self.order],
-                              *[F.col(c).alias(f"_p_{c}") for c in self.payload if c not in self.order]))
+        best = F.max(F.struct(*dict.fromkeys(self.order + self.payload)))
         picked = rows.groupBy(*self.keys).agg(best.alias("_w"))
-        out = [F.col(k) for k in self.keys]
-        for c in fields:
-            src = c if c in self.order else f"_p_{c}"
-            out.append(F.col(f"_w.{src}").alias(c))
-        return picked.select(*out)
+        return picked.select(*self.keys, *[F.col(f"_w.{c}") for c in self.columns if c not in self.keys])
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(self.path)
-        return self.spark.read.parquet(self.path)
-
-    def merge(self, rows: DataFrame) -> list[tuple[int, int]]:
-        """Upsert ``rows``; returns the (year, month) partitions that changed."""
-        winners = self._pick(rows.select(*self.columns))
-        winners = (winners.withColumn("year", F.year(self.date_col))
-                   .withColumn("month", F.month(self.date_col)))
-        # One row per calendar month touched: bounded by the months in the data.
-        parts = [(r.year, r.month) for r in winners.select(*PARTITIONS).distinct().collect()]
-        if not parts:
-            return []
-        if not self.exists():
-            overwrite_partitions(winners, self.path)
-            return parts
-        old = self.read().where(partition_filter(parts)).select(*self.columns, *PARTITIONS)
-        merged = self._pick(old.unionByName(winners).select(*self.columns))
-        merged = (merged.withColumn("year", F.year(self.date_col))
-                  .withColumn("month", F.month(self.date_col)))
-        # Cut the lineage (reliably, in the checkpoint folder) so the write no
-        # longer reads the partitions it replaces.
-        checkpoint_root(self.spark)
-        overwrite_partitions(merged.checkpoint(eager=True), self.path)
-        return parts
+        return self.table.exists()
+
+    def read(self, months: list[Month] | None = None) -> DataFrame:
+        return self.table.read(months)
+
+    def merge(self, rows: DataFrame) -> list[Month]:
+        """Upsert ``rows``; returns the months that they touch."""
+        winners = with_month(self._pick(rows.select(*self.columns)), self.date_col).persist()
+        try:
+            months = months_in(winners)
+            if months:
+                merged, at = winners, self.table.current()
+                if at[0]:
+                    old = self.table.read(months, at).select(*self.columns)
+                    merged = with_month(self._pick(old.unionByName(winners.select(*self.columns))), self.date_col)
+                self.table.replace(merged, months, at=at)
+        finally:
+            winners.unpersist()
+        return months
 
 
 def load_fingerprint(rows: DataFrame) -> str:
@@ -127,65 +188,32 @@ class CountedReadingsTable:
 
     The winner follows the reading merge rule (non-null value first, latest
     received, greater value, quality 'G'); ``n_rows`` is summed across loads.
-    A ledger of load ids makes a repeated load a no-op.
     """
 
     def __init__(self, spark: SparkSession, path: str, value: str):
-        self.spark = spark
-        self.path = path
+        self.table = MonthlyTable(spark, path)
         self.value = value
-        self.ledger = f"{path.rstrip('/')}/_loads"
-        self.data = f"{path.rstrip('/')}/data"
-
-    def _ledger(self) -> dict[str, tuple[str, str]]:
-        """load id -> (state, staging folder); 'committed' wins over 'staged'."""
-        if not path_exists(self.spark, self.ledger):
-            return {}
-        out: dict[str, tuple[str, str]] = {}
-        for r in self.spark.read.parquet(self.ledger).collect():
-            if r.load_id not in out or r.state == "committed":
-                out[r.load_id] = (r.state, r.staging)
-        return out
 
     def loads(self) -> set[str]:
-        return {k for k, (state, _) in self._ledger().items() if state == "committed"}
-
-    def _note(self, load_id: str, staging: str, state: str) -> None:
-        self.spark.createDataFrame([(load_id, staging, state)],
-                                   "load_id string, staging string, state string").coalesce(1).write.mode(
-            "append").parquet(self.ledger)
+        return self.table.loads()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.data).select(
-            *READING_KEY, self.value, "quality", "received_at", "n_rows")
+        return self.table.read().drop("year", "month")
 
     def merge(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Upsert one load; returns False when the load was already applied.
 
-        The merged partitions are first written to a staging folder and the
-        ledger notes it; only then are they swapped in and the load marked
-        committed.  A retry after a failure between the two steps repeats
-        the swap from the same staging folder, so counts are never added twice.
+        Rows and load id take effect in one commit, so a retry after a failure never
+        counts a row twice.
         """
         load_id = load_id or load_fingerprint(rows)
-        state, staging = self._ledger().get(load_id, (None, None))
-        if state == "committed":
+        at = self.table.current()
+        if load_id in at[1]["loads"]:
             return False
-        if state is None:
-            new = current_rows(rows.select(*READING_KEY, self.value, "quality", "received_at"), self.value)
-            new = new.withColumn("year", F.year("reading_date")).withColumn("month", F.month("reading_date"))
-            # One row per calendar month touched: bounded by the months in the data.
-            parts = [(r.year, r.month) for r in new.select(*PARTITIONS).distinct().collect()]
-            combined = new
-            if path_exists(self.spark, self.data):
-                old = self.spark.read.parquet(self.data).where(partition_filter(parts))
-                combined = old.unionByName(new)
-            merged = current_rows(combined.drop(*PARTITIONS), self.value)
-            merged = merged.withColumn("year", F.year("reading_date")).withColumn(
-                "month", F.month("reading_date"))
-            staging = f"{checkpoint_root(self.spark).rstrip('/')}/staging-{uuid.uuid4().hex}"
-            merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
-            self._note(load_id, staging, "staged")
-        overwrite_partitions(self.spark.read.parquet(staging), self.data)
-        self._note(load_id, staging, "committed")
+        merged = current_rows(rows, self.value)
+        months = months_in(with_month(rows))
+        if at[0]:
+            old = self.table.read(months, at).drop("year", "month")
+            merged = current_rows(old.unionByName(merged), self.value)
+        self.table.replace(with_month(merged), months, load_id, at)
         return True

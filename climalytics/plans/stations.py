@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalytics.functions.calendar import observation_instant
-from climalytics.operators.readings import READING_KEY, current_rows, current_values, distinct_readings
+from climalytics.operators.merge import CountedReadingsTable
+from climalytics.operators.readings import READING_KEY, current_values, distinct_readings
+from climalytics.session import scratch_path
 from climalytics.sources.tables import VALUE_COLUMN, read_table
 
 LATE_AFTER_DAYS = 7
@@ -136,9 +138,11 @@ FROM cur JOIN reg ON cur.station = reg.station
 
 def current_readings_job_for(table: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return current_rows(read_table(spark, data_dir, table), VALUE_COLUMN[table])
+        target = CountedReadingsTable(spark, scratch_path(spark, f"current-{table}"), VALUE_COLUMN[table])
+        target.merge(read_table(spark, data_dir, table), load_id=table)
+        return target.read()
     job.__name__ = f"current_{table}_job"
-    job.__doc__ = f"Current row of every reading of {table}, with the count of its rows."
+    job.__doc__ = f"Merges {table} into a new upsert table and returns its rows."
     return job
 
 

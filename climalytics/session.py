@@ -42,14 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Jobs
     that materialise intermediate tables or keep streaming progress write below
-    it, so an executor loss never loses state held on one machine.  Where the
-    session names none, a folder below the SQL warehouse (shared storage on a
-    cluster) is used and registered as the checkpoint folder.
+    it, so an executor loss never loses state held on one machine.  A local session
+    that names none uses a folder below its SQL warehouse; on a cluster that folder
+    may lie on one machine, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_climalytics_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from climalytics.operators.merge import CountedReadingsTable, MonthlyTable
 from climalytics.plans import climate as C
 from climalytics.plans import stations as S
 from climalytics.sources import feeds as FD
@@ -91,8 +93,6 @@ def test_ingest_lines_matches_batch_parse(spark, sf_small):
 
 def test_counted_table_merge_laws(spark, sf_tiny, scratch_dir):
     sf_small = sf_tiny
-    from climalytics.operators.merge import CountedReadingsTable
-
     temps = read_table(spark, sf_small, "temperature_readings")
     once = S.current_temperature_readings_job(spark, sf_small)
     table = CountedReadingsTable(spark, os.path.join(scratch_dir, "current"), "air_temperature")
@@ -104,6 +104,54 @@ def test_counted_table_merge_laws(spark, sf_tiny, scratch_dir):
     assert_same_rows(table.read().toPandas(), once.toPandas())
 
 
+@pytest.mark.parametrize("stop", ["before the write", "before the commit", "after the commit"])
+def test_stopped_load_keeps_the_load_in_between(spark, scratch_dir, monkeypatch, stop):
+    def load(*stations):
+        return spark.createDataFrame([(s, "2000-01-05", "12:00:00", 1.0, "G", "2000-01-06") for s in stations],
+                                     ["station", "d", "reading_time", "air_temperature", "quality", "r"]).select(
+            "station", F.to_date("d").alias("reading_date"), "reading_time", "air_temperature", "quality",
+            F.to_timestamp("r").alias("received_at"))
+
+    def stopped(*args, **kwargs):
+        raise InterruptedError
+
+    def committed_then_stopped(self, *args, commit=MonthlyTable._commit):
+        commit(self, *args)
+        raise InterruptedError
+
+    table = CountedReadingsTable(spark, os.path.join(scratch_dir, "t"), "air_temperature")
+    table.merge(load(1), "first")
+    with monkeypatch.context() as patch:
+        patch.setattr(MonthlyTable, "replace" if stop == "before the write" else "_commit",
+                      committed_then_stopped if stop == "after the commit" else stopped)
+        with pytest.raises(InterruptedError):
+            table.merge(load(1, 2), "a")
+    assert table.merge(load(3), "b")
+    assert table.merge(load(1, 2), "a") == (stop != "after the commit")
+    assert {r.station: r.n_rows for r in table.read().collect()} == {1: 2, 2: 1, 3: 1}
+
+
+def test_writer_that_read_an_older_state_fails(spark, scratch_dir):
+    table = MonthlyTable(spark, os.path.join(scratch_dir, "t"))
+    rows = spark.createDataFrame([(1, 2000, 1)], "v int, year int, month int")
+    before = table.current()
+    table.replace(rows, [(2000, 1)])
+    with pytest.raises(RuntimeError):
+        table.replace(rows.withColumn("v", F.lit(2)), [(2000, 1)], at=before)
+    assert [r.v for r in table.read().collect()] == [1]
+    assert len(table.unused_versions()) == 1
+
+
+def test_month_without_rows_left_is_cleared(spark, scratch_dir):
+    table = MonthlyTable(spark, os.path.join(scratch_dir, "t"))
+    rows = spark.createDataFrame([(1, 2000, 1), (2, 2000, 2)], "v int, year int, month int")
+    table.replace(rows, [(2000, 1), (2000, 2)])
+    table.replace(rows.where("false"), [(2000, 1)])
+    assert [r.v for r in table.read().collect()] == [2]
+    table.replace(rows.where("false"), [(2000, 2)])
+    assert table.read().collect() == []
+
+
 def test_stream_results_match_sql(spark, sf_tiny):
     from climalytics.plans import storage as ST
     from conftest import duck_for
