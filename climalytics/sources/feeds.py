@@ -11,10 +11,10 @@ feed of any size parses in one scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalytics.sources.sinks import write_by_year
+from climalytics.operators.merge import path_exists
 from climalytics.sources.tables import read_table
 
 QUARANTINE_COLUMNS = ["batch_id", "line_no", "line", "reason"]
@@ -49,10 +49,10 @@ def resent_batches(lines: DataFrame) -> DataFrame:
               .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n"),
                    F.sum(F.hash(keyed).cast("long")).alias("h1"),
                    F.sum(F.pmod(F.xxhash64(keyed), F.lit(1_000_000_007))).alias("h2")))
-    group = Window.partitionBy("feed", "n", "h1", "h2").orderBy("received_at", "batch_id")
-    ranked = prints.select("batch_id", "n", F.row_number().over(group).alias("rank"),
-                           F.first("batch_id").over(group).alias("original"))
-    candidates = ranked.where(F.col("rank") > 1).select("batch_id", "original", "n")
+    alike = ["feed", "n", "h1", "h2"]
+    first = prints.groupBy(*alike).agg(F.min(F.struct("received_at", "batch_id")).alias("first"))
+    candidates = (prints.join(first.select(*alike, F.col("first.batch_id").alias("original")), alike)
+                  .where(F.col("batch_id") != F.col("original")).select("batch_id", "original", "n"))
     cand_lines = lines.join(candidates.select("batch_id", "original"), "batch_id")
     orig_lines = lines.select(F.col("batch_id").alias("original"), "line_no",
                               F.col("line").alias("orig_line"))
@@ -213,11 +213,35 @@ def parse_point_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_point_lines(_lines(spark, data_dir))[0]
 
 
-def load_reading_feed(lines: DataFrame, feed: str, table_path_out: str, quarantine_path: str) -> None:
-    """Parse one reading feed and store it: typed readings as year-partitioned
-    Parquet (only the years present are replaced), invalid lines appended to a
-    quarantine table with their reason."""
-    value = "air_temperature" if feed == "temperature" else "precipitation"
-    good, bad = parse_reading_lines(lines, feed, value)
-    write_by_year(good, table_path_out)
-    bad.write.mode("append").parquet(quarantine_path)
+PARSERS = {
+    "temperature": parse_temperature_lines,
+    "precipitation": parse_precipitation_lines,
+    "stations": parse_station_lines,
+    "classes": parse_class_lines,
+    "points": parse_point_lines,
+}
+
+
+def _append_new_lines(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Append the rows whose (batch_id, line_no) the table at ``path`` does not hold yet."""
+    rows = rows.dropDuplicates(["batch_id", "line_no"])
+    if path_exists(rows.sparkSession, path):
+        stored = rows.sparkSession.read.schema("batch_id long, line_no long").parquet(path)
+        rows = rows.join(stored, ["batch_id", "line_no"], "left_anti")
+    if partition_by:
+        rows = rows.hint("rebalance", *[F.col(c) for c in partition_by])
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def load_feed(lines: DataFrame, feed: str, table: str, quarantine: str) -> None:
+    """Parse one feed and add its typed rows and its invalid lines, with their reason, to two tables.
+
+    A line is stored once, however often its batch is loaded, and earlier loads stay as
+    they are; so a load that failed half-way is simply repeated.  Readings are
+    partitioned by year.
+    """
+    good, bad = PARSERS[feed](lines)
+    dated = "reading_date" in good.columns
+    _append_new_lines(good.withColumn("year", F.year("reading_date")) if dated else good, table,
+                      ["year"] if dated else [])
+    _append_new_lines(bad, quarantine, [])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from climalytics.sources import feeds as FD
 from conftest import assert_same_rows, duck_for
@@ -166,7 +168,7 @@ def test_odd_lines_and_resends(spark):
 
 
 def test_sinks_round_trip(spark, sf_small, scratch_dir):
-    import os
+
 
     from climalytics.plans import climate as C
     from climalytics.plans import storage as ST
@@ -220,7 +222,7 @@ def test_samples_are_repeatable(spark, sf_small):
 
 
 def test_forecast_text_per_target(spark, sf_small, scratch_dir):
-    import os
+
 
     from climalytics.plans import forecast as FC
 
@@ -234,13 +236,26 @@ def test_forecast_text_per_target(spark, sf_small, scratch_dir):
     assert [ln.split(",")[0] for ln in lines] == [f"('{s}'" for s in FC.SLOTS]
 
 
-def test_load_reading_feed(spark, sf_small, scratch_dir):
-    import os
-
-    lines = FD.read_table(spark, sf_small, "reading_lines")
-    out, bad = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
-    FD.load_reading_feed(lines, "temperature", out, bad)
-    good, quarantined = FD.parse_temperature_lines(lines)
-    assert spark.read.parquet(out).count() == good.count()
-    assert spark.read.parquet(bad).count() == quarantined.count()
-    assert set(spark.read.parquet(bad).columns) == set(FD.QUARANTINE_COLUMNS)
+@pytest.mark.parametrize("feed", sorted(FD.PARSERS))
+def test_loads_keep_earlier_loads_and_store_lines_once(spark, sf_tiny, scratch_dir, feed):
+    lines = FD.read_table(spark, sf_tiny, "reading_lines")
+    good, bad = (df.select("batch_id", "line_no").distinct() for df in FD.PARSERS[feed](lines))
+    out, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    FD.load_feed(lines.where("batch_id % 2 = 0"), feed, out, quarantine)
+    for _ in range(2):
+        FD.load_feed(lines, feed, out, quarantine)
+    stored, refused = spark.read.parquet(out), spark.read.parquet(quarantine)
+    assert stored.select("batch_id", "line_no").distinct().count() == stored.count()
+    assert good.join(stored, ["batch_id", "line_no"], "left_anti").isEmpty()
+    assert bad.join(refused, ["batch_id", "line_no"], "left_anti").isEmpty()
+    assert refused.where("reason is null").isEmpty()
+
+
+def test_second_load_of_a_year_keeps_the_first(spark, scratch_dir):
+    rows = [(b, 1, "temperature", f"{b};2000-01-0{b};12:00:00;1.5;G") for b in (1, 2)]
+    lines = spark.createDataFrame(rows, "batch_id long, line_no long, feed string, line string").withColumn(
+        "received_at", F.lit("2000-02-01").cast("timestamp"))
+    out, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    for batch in (1, 2, 1):
+        FD.load_feed(lines.where(F.col("batch_id") == batch), "temperature", out, quarantine)
+    assert sorted(r.station for r in spark.read.parquet(out).collect()) == [1, 2]
