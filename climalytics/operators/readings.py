@@ -6,11 +6,10 @@ and some values are null.  Every climate job therefore starts from the
 *current* readings: one row per (station, reading_date, reading_time), valued
 by its latest-received non-null row, ties going to the greater value.
 
-The selection is a single grouped ``max`` over an ordering struct, and no
-key can hold more than the handful of rows delivered for one observation.
-Rows are hash-partitioned on (station, reading_date) first: that exchange
-already satisfies the grouping on the full reading key, so the selection runs
-without a map-side sort, and a following per-station-day aggregate (daily
+The selection stacks two aggregates, the greatest value per arrival and then the
+value of the latest arrival: both keep plain numbers, so Spark hashes instead of
+sorting.  Rows are hash-partitioned on (station, reading_date) first: that exchange
+satisfies both groupings, and a following per-station-day aggregate (daily
 extremes, daily totals) reuses the same partitioning instead of shuffling
 again.  A busy station spreads over its days, so no partition is hot.
 """
@@ -38,9 +37,10 @@ def current_values(readings: DataFrame, value: str, cluster: list[str] | None =
     rows = readings.where(F.col(value).isNotNull()).select(*READING_KEY, value, "received_at")
     if cluster:
         rows = rows.repartition(*cluster)
-    picked = rows.groupBy(*READING_KEY).agg(
-        F.max(F.struct(F.col("received_at"), F.col(value))).alias("_w"))
-    return picked.select(*READING_KEY, F.col("_w").getField(value).alias(value))
+    arrivals = rows.groupBy(*READING_KEY, "received_at").agg(F.max(value).alias(value))
+    # max_by passes over null orderings; a row without arrival time counts as the earliest.
+    arrived = F.coalesce("received_at", F.lit("0001-01-01").cast("timestamp"))
+    return arrivals.groupBy(*READING_KEY).agg(F.max_by(value, arrived).alias(value))
 
 
 def winner_order(value: str) -> Column:

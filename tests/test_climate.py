@@ -58,3 +58,8 @@ def test_approx_stations_within_five_percent(spark, sf_small):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_current_values_are_selected_without_sorting(spark, sf_small):
+    plan = C.monthly_warm_readings_job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
