@@ -1,4 +1,4 @@
-"""Filters, semi-joins, arg-extreme joins and size-checked broadcasts."""
+"""Filters, semi-joins and arg-extreme joins."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest table, in rows, the jobs will ship to every executor.  Anything
-# bigger goes through a shuffle join instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def in_years(df: DataFrame, years: tuple[int, int] | None, date_col: str = "reading_date") -> DataFrame:
     """Rows whose date lies in the inclusive year range (``None`` keeps all).
@@ -42,15 +38,6 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``limit`` rows.
-
-    Above the limit the frame is returned unmarked and Spark plans a shuffle
-    join (adaptive execution may still broadcast it if it turns out small).
-    """
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
-
-
 def restrict_to(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys`` (a semi-join: a key listed
     twice still keeps each row once)."""
