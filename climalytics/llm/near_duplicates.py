@@ -219,7 +219,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select("doc_id", F.explode("keys").alias("key")))
     shared = stored(keyed.selectExpr(
         "key", "doc_id", "min(doc_id) over (partition by key) as hub",
-        "max(doc_id) over (partition by key) as other").where("hub < other").drop("other"), "blocks")
+        "max(doc_id) over (partition by key) as other").where("hub < other").drop("other")
+        .distinct(), "blocks")  # repeated rows enter a block once
 
     starts = shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(_verified(starts, nodes, docs), "links")

@@ -72,6 +72,18 @@ def test_near_duplicate_components_match_brute_force(docs, rows):
         i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_repeated_rows_do_not_hide_links(spark):
+    """Pairs that link with each other but not with the longer first document of their blocks."""
+    rng, rows = random.Random(5), []
+    for i in range(40):
+        own = sentence(rng, 150).split()
+        rows += [(10 * i, " ".join(own + sentence(rng, 110).split())), (10 * i + 1, " ".join(own)),
+                 (10 * i + 2, " ".join(own[:-1] + ["changed"]))]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {(i, i - i % 10 + min(i % 10, 1)) for i, _ in rows}
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     first, expected = {}, {}
     for i, text in rows:
