@@ -28,9 +28,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every near-duplicate group."""
-    later = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every near-duplicate group: the one with the smallest doc_id, null last.
+
+    Rows are told apart by doc_id and text together, as ids may be missing or repeat.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "component_id").distinct()
+    ids = docs.select(row.alias("row"), "doc_id").groupBy("row").agg(F.min("doc_id").alias("id"), F.count("*").alias("times"))
+    kept = stored(groups.join(ids, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "row", "times")).alias("first")).select("first.row", "first.times"), "kept")
+    named = docs.withColumn("row", row)
+    once = named.join(kept.where("times = 1"), "row", "left_semi")
+    repeated = named.join(kept.where("times > 1"), "row", "left_semi").dropDuplicates(["row"])
+    return once.unionAll(repeated).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

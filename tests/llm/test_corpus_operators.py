@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from climalytics.llm import (
     context_tree, decontamination, language_id, line_quality, near_duplicates, packing, quality_rules, repeated_text,
     token_files, url_rules)
@@ -84,6 +85,16 @@ def test_repeated_rows_do_not_hide_links(spark):
     assert found == {(i, i - i % 10 + min(i % 10, 1)) for i, _ in rows}
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (sentence(random.Random(i), 40) for i in range(3))
+    rows = [(4, a), (4, a), (None, a), (None, b), (None, b), (7, c), (7, a), (3, a), (8, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(3, a), (None, b), (7, c), (8, None), (9, "")], key=str)
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     first, expected = {}, {}
     for i, text in rows:
