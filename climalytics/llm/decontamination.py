@@ -2,8 +2,9 @@
 
 Words become templates: numbers, units and names turn into typed placeholders, all others
 into their lower-case letters.  Windows of eight template words are joined by hash between
-benchmark and documents.  Matches of one alignment must fill the placeholders consistently:
-a value that the benchmark item repeats must be replaced by one and the same value.
+benchmark and documents.  A window that holds the item's own values counts as it is.  Windows
+with other values must rename consistently: a name that the item repeats stands for one and
+the same name.  Equal numbers may play different roles, so each may change on its own.
 """
 
 from __future__ import annotations
@@ -126,18 +127,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = (template_windows(named(docs, "doc_id"), table).withColumnRenamed("id", "doc_id").join(items, "hash")
              .withColumn("shift", F.col("place") - F.col("item_place")))
     alignment = ["doc_id", "item_id", "shift"]
-    # Each value of the item may stand for one value in the document.
-    clash = (found.select(*alignment, F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
-             .where("s.item_slots is not null").groupBy(*alignment, "s.item_slots")
-             .agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))
-             .groupBy(*alignment).agg(F.max(F.expr("low != high")).alias("clash"),
-                                      F.max(F.expr("low != item_slots or high != item_slots")).alias("reworded")))
-    counted = found.groupBy(*alignment).agg(F.countDistinct("item_place").alias("n_windows"))
-    return (counted.join(clash, alignment, "left").join(sizes, "item_id")
-            .where(~F.coalesce("clash", F.lit(False))
-                   & (F.col("n_windows") >= F.least(F.lit(MATCHES), F.ceil(F.col("of") / 2))))
-            .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"),
-                                              F.min(F.coalesce("reworded", F.lit(False))).alias("reworded")))
+    found = found.withColumn("same", F.expr("item_slots <=> slots"))
+    # Names of the item that stand for several names; windows with another one do not count.
+    clash = (found.where("not same").select(*alignment, F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
+             .where(F.col("s.item_slots").isNotNull() & ~F.col("s.item_slots").rlike("^[0-9]")
+                    & ~F.col("s.item_slots").isin(UNITS))
+             .groupBy(*alignment, F.col("s.item_slots").alias("name"))
+             .agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high")).where("low != high")
+             .groupBy(*alignment).agg(F.collect_set("name").alias("clash")))
+    counts = F.expr("same or not coalesce(arrays_overlap(item_slots, clash), false)")
+    counted = (found.join(clash, alignment, "left").groupBy(*alignment, "item_place")
+               .agg(F.max(counts).alias("counts"), F.max(~F.col("same")).alias("reworded"))
+               .groupBy(*alignment).agg(F.count_if("counts").alias("n_windows"), F.max("reworded").alias("reworded")))
+    return (counted.join(sizes, "item_id")
+            .where(F.col("n_windows") >= F.least(F.lit(MATCHES), F.ceil(F.col("of") / 2)))
+            .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.min("reworded").alias("reworded")))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

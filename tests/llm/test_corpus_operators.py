@@ -214,7 +214,18 @@ def test_benchmark_is_found_reworded_but_only_consistently(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     benchmark = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id int, text string")
     found = decontamination.benchmark_matches(docs, benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(0, 7, False), (1, 7, True)}
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(0, 7, False), (1, 7, True), (2, 7, True)}
+
+
+def test_benchmark_numbers_change_apart_but_names_together(spark):
+    sums = "the farmer put 4 red apples and 4 green pears into the 4 old baskets near the 4 doors"
+    names = "when Sam met Sam then Sam told Sam that Sam saw Sam while Sam and Sam ran with Sam"
+    texts = [re.sub("4", lambda m, n=iter("5678"): next(n), sums), names.replace("Sam", "Ann"),
+             re.sub("Sam", lambda m, n=iter("Ann Bob Cid Dan Eve Fay Gil Hal Ida".split()): next(n), names)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, sums), (2, names)], "item_id int, text string")
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(0, 1, True), (1, 2, True)}
 
 
 def test_context_tree_is_a_distribution_and_prefers_its_corpus():
