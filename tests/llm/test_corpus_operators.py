@@ -228,6 +228,17 @@ def test_benchmark_numbers_change_apart_but_names_together(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(0, 1, True), (1, 2, True)}
 
 
+def test_benchmark_copies_need_no_plain_words(spark):
+    sums, short = "12 kg 7 lb 19 oz 30 mm 4 cm 26 km 8 ft 3 mi", "Name the largest moon"
+    prose = "the old miller carried seven heavy sacks of flour over the narrow bridge"
+    texts = [f"Solve this: {sums} please", "Now name the largest moon of all", prose.upper(), prose.title(),
+             re.sub("[0-9]+", "5", sums), "the largest name moon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, sums), (2, short), (3, prose)], "item_id int, text string")
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(0, 1, False), (1, 2, False), (2, 3, False), (3, 3, False)}
+
+
 def test_context_tree_is_a_distribution_and_prefers_its_corpus():
     data = np.frombuffer(b"abracadabra abracadabra", np.uint8)
     packed, _ = context_tree.byte_sequences(data, np.array([0, len(data)]))
