@@ -251,6 +251,24 @@ def test_context_tree_is_a_distribution_and_prefers_its_corpus():
     assert tree.log10(packed).mean() > np.log10(1 / 8)
 
 
+def test_scores_use_every_counted_sequence(docs, monkeypatch):
+    """However few scores are sent to the tasks, texts score as under one tree of all counts."""
+    monkeypatch.setattr(context_tree, "TREE_SEQUENCES", 50)
+    known = docs.where("doc_id % 4 != 0")
+    counts = context_tree.corpus_counts(known)
+    rows = counts.where("kind = 1").toPandas()
+    items, depths = rows["item"].to_numpy().astype(np.uint64), []
+    for d in range(context_tree.DEPTH + 1):
+        own, back = np.unique(items & np.uint64((1 << 8 * (d + 1)) - 1), return_inverse=True)
+        depths.append((own, np.bincount(back, rows["n"])))
+    tree = context_tree.build_tree(depths)
+    found = {r.doc_id: r.score for r in context_tree.text_scores(docs, counts).collect()}
+    for r in docs.collect():
+        data = np.frombuffer((r.text or "").encode(), np.uint8)
+        packed, _ = context_tree.byte_sequences(data, np.array([0, len(data)]))
+        assert np.isclose(found[r.doc_id], tree.log10(packed).sum(), rtol=1e-6)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicates(none).count() == 0
