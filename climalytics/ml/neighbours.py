@@ -1,195 +1,94 @@
 """Exact nearest-neighbour and fixed-radius classifiers.
 
-Cost is training rows x probes, so the probes (small, size-checked, in
-batches) go to every task and each task scans its share of the training rows
-with vectorised NumPy over Arrow batches:
-
-* k nearest: every task keeps only its own k best rows per probe; a final
-  per-probe ranking merges those candidates (at most tasks x k rows a probe),
-  so no probe ever gathers the training set and no pair table is built.
-* radius: tasks emit only the pairs inside the radius, or just per-probe
-  partial counts when only the window's mean label is wanted.
+Training rows lie in the cells of a spatial index (:mod:`climalytics.ml.cells`) and probes
+are joined only to the cells that can matter to them, so both tables may grow:
+
+* k nearest: the cells around a probe give a first answer, and its k-th distance bounds
+  the cells that are searched for the final one.
+* radius: cells wholly inside the window add their counts, without a join; only cells that
+  the window's edge crosses are compared row by row.
+
+``probe_id`` identifies a probe.  Labels are 0 or 1.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climalytics.functions.vectors import is_complete
+from climalytics.functions.vectors import array_distance, is_complete
+from climalytics.ml.cells import PointCells
 from climalytics.ml.common import DIM
-from climalytics.operators.relational import row_count_at_most
 from climalytics.sources.tables import read_table
 
-# The per-batch NumPy functions of this module run inside Python workers;
-# shipping them by value means executors need only NumPy and pandas, not
-# this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PROBE_BATCH = 4_096
-# Probe rows handled per NumPy distance block inside a task.
-_BLOCK = 256
-
 
 def labelled_points(points: DataFrame, dim: int = DIM) -> DataFrame:
     return points.where(F.col("label").isNotNull() & is_complete("features", dim)).select(
         "point_id", "label", "features")
 
 
-def _probe_batches(probes: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Probe ids and vectors, in batches of at most PROBE_BATCH rows."""
-    probes = probes.select("probe_id", "features")
-    if row_count_at_most(probes, PROBE_BATCH):
-        parts = [probes]
-    else:
-        n = probes.count()
-        buckets = (n + PROBE_BATCH - 1) // PROBE_BATCH
-        b = F.pmod(F.xxhash64("probe_id"), F.lit(buckets))
-        parts = [probes.where(b == i) for i in range(buckets)]
-    out = []
-    for part in parts:
-        rows = part.collect()
-        if rows:
-            out.append((np.array([r.probe_id for r in rows], dtype=np.int64),
-                        np.array([list(r.features) for r in rows], dtype=float)))
-    return out
-
-
-def _distances(x: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    """Euclidean distances (probes x rows), coordinates summed left to right."""
-    acc = np.zeros((probes.shape[0], x.shape[0]))
-    for i in range(x.shape[1]):
-        diff = x[None, :, i] - probes[:, i, None]
-        acc += diff * diff
-    return np.sqrt(acc)
-
-
-def _features(pdf: pd.DataFrame, dim: int) -> np.ndarray:
-    if len(pdf) == 0:
-        return np.zeros((0, dim))
-    return np.stack(pdf["features"].to_numpy()).astype(float)
-
-
-_PAIR_SCHEMA = "probe_id long, point_id long, distance double, label int"
-
-
-def _top_k_in_task(ids: np.ndarray, vecs: np.ndarray, k: int, dim: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: list[pd.DataFrame] = []
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _features(pdf, dim)
-            pid = pdf["point_id"].to_numpy()
-            lab = pdf["label"].to_numpy()
-            for s in range(0, len(ids), _BLOCK):
-                dist = _distances(x, vecs[s:s + _BLOCK])
-                for j in range(dist.shape[0]):
-                    dj = dist[j]
-                    if len(dj) > k:
-                        # All rows up to the k-th distance, ties included.
-                        cut = np.partition(dj, k - 1)[k - 1]
-                        idx = np.nonzero(dj <= cut)[0]
-                    else:
-                        idx = np.arange(len(dj))
-                    order = idx[np.lexsort((pid[idx], dj[idx]))][:k]
-                    kept.append(pd.DataFrame({"probe_id": ids[s + j], "point_id": pid[order],
-                                              "distance": dj[order], "label": lab[order]}))
-        if kept:
-            yield pd.concat(kept, ignore_index=True)
-    return run
-
-
-def nearest_neighbours(train: DataFrame, probes: DataFrame, k: int = 10, dim: int = DIM) -> DataFrame:
+def _pairs(train: DataFrame, probes: DataFrame, cells: PointCells, dim: int) -> DataFrame:
+    """Every probe beside the training rows of its ``cells``, with their ``distance``."""
+    points = train.select("point_id", "label", F.col("features").alias("point"),
+                          cells.cell_of(F.col("features")).alias("cell"))
+    return (probes.withColumn("cell", F.explode("cells")).drop("cells").join(points, "cell")
+            .withColumn("distance", array_distance("features", "point", dim)))
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("probe_id").orderBy("distance", "point_id"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def nearest_neighbours(train: DataFrame, probes: DataFrame, k: int = 10, dim: int = DIM,
+                       cells: PointCells | None = None) -> DataFrame:
     """The k nearest training rows of every probe: ``probe_id, rank, point_id,
     distance, label``; ties in distance go to the smaller point_id."""
-    rank = Window.partitionBy("probe_id").orderBy("distance", "point_id")
-    outs = []
-    for ids, vecs in _probe_batches(probes):
-        cand = train.select("point_id", "label", "features").mapInPandas(
-            _top_k_in_task(ids, vecs, k, dim), _PAIR_SCHEMA)
-        outs.append(cand.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
-                    .select("probe_id", F.col("rank").cast("int"), "point_id", "distance",
-                            F.col("label").cast("int")))
-    return _union(outs, train.sparkSession, "probe_id long, rank int, point_id long, "
-                                            "distance double, label int")
-
-
-def knn_classify(train: DataFrame, probes: DataFrame, k: int = 10, dim: int = DIM) -> DataFrame:
+    cells = cells or PointCells.fit(train, dim)
+    k = min(k, int(cells.rows[0]))
+    probes = probes.select("probe_id", "features")
+    near = probes.withColumn("cells", cells.cells_around(F.col("features"), k))
+    reach = (_ranked(_pairs(train, near, cells, dim), k).where(F.col("rank") == k)
+             .select("probe_id", "features", F.col("distance").alias("reach")))
+    searched = reach.withColumn("cells", cells.cells_within(F.col("features"), F.col("reach")))
+    pairs = _pairs(train, searched, cells, dim).where("distance <= reach")
+    return _ranked(pairs, k).select("probe_id", "rank", "point_id", "distance", F.col("label").cast("int").alias("label"))
+
+
+def knn_classify(train: DataFrame, probes: DataFrame, k: int = 10, dim: int = DIM,
+                 cells: PointCells | None = None) -> DataFrame:
     """Mean label of the k nearest; label 1 when the mean is at least 0.5."""
-    nn = nearest_neighbours(train, probes, k, dim)
-    means = nn.groupBy("probe_id").agg(F.avg("label").alias("mean_label"))
+    means = nearest_neighbours(train, probes, k, dim, cells).groupBy("probe_id").agg(
+        F.avg("label").alias("mean_label"))
     return (probes.select("probe_id").join(means, "probe_id", "left")
             .select("probe_id", "mean_label",
                     F.when(F.col("mean_label") >= 0.5, F.lit(1))
                     .when(F.col("mean_label").isNotNull(), F.lit(0)).alias("label")))
 
 
-def _within_in_task(ids: np.ndarray, vecs: np.ndarray, radius: float, dim: int, counts_only: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _features(pdf, dim)
-            pid = pdf["point_id"].to_numpy()
-            lab = pdf["label"].to_numpy()
-            for s in range(0, len(ids), _BLOCK):
-                dist = _distances(x, vecs[s:s + _BLOCK])
-                hit = dist <= radius
-                if counts_only:
-                    n = hit.sum(axis=1)
-                    ones = (hit * (lab[None, :] == 1)).sum(axis=1)
-                    keep = n > 0
-                    yield pd.DataFrame({"probe_id": ids[s:s + _BLOCK][keep],
-                                        "n": n[keep].astype(np.int64),
-                                        "ones": ones[keep].astype(np.int64)})
-                else:
-                    pj, pi = np.nonzero(hit)
-                    if len(pj):
-                        yield pd.DataFrame({"probe_id": ids[s + pj], "point_id": pid[pi],
-                                            "distance": dist[pj, pi], "label": lab[pi]})
-    return run
-
-
 def points_within_radius(train: DataFrame, probes: DataFrame, radius: float = 2.0,
                          dim: int = DIM) -> DataFrame:
     """Every (probe, training row) pair at Euclidean distance <= radius."""
-    outs = [train.select("point_id", "label", "features").mapInPandas(
-        _within_in_task(ids, vecs, radius, dim, False), _PAIR_SCHEMA)
-        for ids, vecs in _probe_batches(probes)]
-    return _union(outs, train.sparkSession, _PAIR_SCHEMA)
+    cells = PointCells.fit(train, dim)
+    near = probes.select("probe_id", "features", cells.cells_within(F.col("features"), F.lit(float(radius))).alias("cells"))
+    return _pairs(train, near, cells, dim).where(F.col("distance") <= radius).select(
+        "probe_id", "point_id", "distance", F.col("label").cast("int").alias("label"))
 
 
 def radius_classify(train: DataFrame, probes: DataFrame, radius: float = 20.0,
-                    dim: int = DIM) -> DataFrame:
+                    dim: int = DIM, cells: PointCells | None = None) -> DataFrame:
     """Mean label of all training rows within ``radius`` (inclusive); label 1
     only when the mean exceeds 0.5; null mean and label for an empty window."""
-    outs = [train.select("point_id", "label", "features").mapInPandas(
-        _within_in_task(ids, vecs, radius, dim, True), "probe_id long, n long, ones long")
-        for ids, vecs in _probe_batches(probes)]
-    partial = _union(outs, train.sparkSession, "probe_id long, n long, ones long")
-    sums = partial.groupBy("probe_id").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
-    mean = F.col("ones") / F.col("n")
-    return (probes.select("probe_id").join(sums, "probe_id", "left")
-            .select("probe_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_neighbours"),
-                    F.when(F.col("n") > 0, mean).alias("mean_label"),
-                    F.when(F.col("n") > 0, F.when(mean > 0.5, F.lit(1)).otherwise(F.lit(0)))
-                    .alias("label")))
-
-
-def _union(frames: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
-    if not frames:
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    cells = cells or PointCells.fit(train, dim)
+    windows = probes.select("probe_id", "features", cells.window(F.col("features"), radius).alias("window"))
+    edge = _pairs(train, windows.select("probe_id", "features", F.col("window.cells").alias("cells")), cells, dim)
+    sums = (windows.select("probe_id", "window.n", "window.ones")
+            .unionByName(edge.where(F.col("distance") <= radius).select(
+                "probe_id", F.lit(1).cast("long").alias("n"), F.col("label").cast("long").alias("ones")))
+            .groupBy("probe_id").agg(F.sum("n").alias("n_neighbours"), F.sum("ones").alias("ones")))
+    mean = F.try_divide("ones", "n_neighbours")
+    return sums.select("probe_id", "n_neighbours", mean.alias("mean_label"),
+                       F.when(mean > 0.5, F.lit(1)).when(mean.isNotNull(), F.lit(0)).alias("label"))
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:

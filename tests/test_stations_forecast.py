@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from climalytics.functions.calendar import clock_hours, seasonal_days, seconds_of_day
 from climalytics.functions.geo import haversine_km
 from climalytics.functions.kernels import gaussian_kernel
+from climalytics.plans import bandwidths, stations
 from climalytics.plans import forecast as FC
 from climalytics.plans import stations as S
 from conftest import assert_same_rows, duck_for
@@ -128,3 +129,16 @@ def test_history_before(spark):
     assert FC.history_before(rows, day, "12:00:00").count() == 2
     assert FC.history_before(rows, day, "24:00:00").count() == 3
     assert FC.history_before(rows, day, "24:00:00", midnight="start").count() == 1
+
+
+def test_bandwidth_errors_match_predicting_each_reading_alone(spark, sf_tiny):
+    actual = bandwidths.kernel_forecast_bandwidth_check_job(spark, sf_tiny).toPandas()
+    assert len(actual) == 27 and actual.n_actuals.min() > 0
+    assert_same_rows(actual, duck_for(sf_tiny).execute(bandwidths.KERNEL_FORECAST_BANDWIDTH_CHECK_SQL).df(), tol=1e-7)
+
+
+def test_bandwidth_errors_without_readings_to_predict(spark, sf_tiny):
+    located = stations.readings_with_coordinates_job(spark, sf_tiny)
+    none = spark.createDataFrame([], "target_date date")
+    rows = bandwidths.bandwidth_errors(located, none, (50.0,), (25.0, 50.0), (3.0,)).collect()
+    assert len(rows) == 2 and all(r.n_actuals == 0 and r.sum_mae is None for r in rows)
