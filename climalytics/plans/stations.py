@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalytics.functions.calendar import observation_instant
-from climalytics.operators.merge import CountedReadingsTable
-from climalytics.operators.readings import READING_KEY, current_values, distinct_readings
+from climalytics.operators.loads import Loads
+from climalytics.operators.readings import READING_KEY, current_rows, current_values, distinct_readings
 from climalytics.session import scratch_path
 from climalytics.sources.tables import VALUE_COLUMN, read_table
 
@@ -136,13 +136,39 @@ FROM cur JOIN reg ON cur.station = reg.station
 """
 
 
+class CurrentReadings:
+    """A stored table with the current row of every reading and the number of rows delivered for it.
+
+    Each load is reduced to one row per reading before it is stored; the loads are merged on
+    reading.  The merge takes the greatest row and adds the counts, so neither the order of
+    loads nor how rows are split into loads changes the result.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, value: str):
+        self.loads, self.value = Loads(spark, path), value
+        self.schema = (f"station long, reading_date date, reading_time string, {value} double, quality string, "
+                       "received_at timestamp, n_rows long")
+
+    def add(self, rows: DataFrame, load: str) -> bool:
+        """Merge the rows of one delivery; False, and no change, if ``load`` was merged before."""
+        return self.loads.add(load, readings=current_rows(rows, self.value))
+
+    def read(self) -> DataFrame:
+        return current_rows(self.loads.read("readings", self.schema), self.value)
+
+    def compacted(self, path: str) -> CurrentReadings:
+        """A copy with one row per reading, for tables of many loads."""
+        self.loads.compacted(path, {"readings": (self.schema, lambda rows: current_rows(rows, self.value))})
+        return CurrentReadings(self.loads.spark, path, self.value)
+
+
 def current_readings_job_for(table: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        target = CountedReadingsTable(spark, scratch_path(spark, f"current-{table}"), VALUE_COLUMN[table])
-        target.merge(read_table(spark, data_dir, table), load_id=table)
+        target = CurrentReadings(spark, scratch_path(spark, f"current-{table}"), VALUE_COLUMN[table])
+        target.add(read_table(spark, data_dir, table), load=table)
         return target.read()
     job.__name__ = f"current_{table}_job"
-    job.__doc__ = f"Merges {table} into a new upsert table and returns its rows."
+    job.__doc__ = f"Merges {table} into a new stored table and returns its rows."
     return job
 
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalytics.operators.merge import path_exists
+from climalytics.operators.loads import Loads
+from climalytics.session import scratch_path
 from climalytics.sources.tables import read_table
 
 QUARANTINE_COLUMNS = ["batch_id", "line_no", "line", "reason"]
@@ -222,26 +223,71 @@ PARSERS = {
 }
 
 
-def _append_new_lines(rows: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Append the rows whose (batch_id, line_no) the table at ``path`` does not hold yet."""
-    rows = rows.dropDuplicates(["batch_id", "line_no"])
-    if path_exists(rows.sparkSession, path):
-        stored = rows.sparkSession.read.schema("batch_id long, line_no long").parquet(path)
-        rows = rows.join(stored, ["batch_id", "line_no"], "left_anti")
-    if partition_by:
-        rows = rows.hint("rebalance", *[F.col(c) for c in partition_by])
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+BATCHES = ("batch_id long, feed string, received_at timestamp, n_lines long, print array<long>, resend_of long, "
+           "n_stored long, n_dropped long, n_quarantined long")
 
 
-def load_feed(lines: DataFrame, feed: str, table: str, quarantine: str) -> None:
-    """Parse one feed and add its typed rows and its invalid lines, with their reason, to two tables.
+def _batches(lines: DataFrame) -> DataFrame:
+    """One row per batch and feed with a fingerprint of its numbered lines.
 
-    A line is stored once, however often its batch is loaded, and earlier loads stay as
-    they are; so a load that failed half-way is simply repeated.  Readings are
-    partitioned by year.
+    The fingerprint combines 240 bits of every line's SHA-256, so different batches never share one by chance.
     """
-    good, bad = PARSERS[feed](lines)
-    dated = "reading_date" in good.columns
-    _append_new_lines(good.withColumn("year", F.year("reading_date")) if dated else good, table,
-                      ["year"] if dated else [])
-    _append_new_lines(bad, quarantine, [])
+    digest = F.sha2(F.concat_ws(":", "line_no", "line"), 256)
+    parts = [F.bit_xor(F.conv(F.substring(digest, 15 * i + 1, 15), 16, 10).cast("long")) for i in range(4)]
+    return lines.groupBy("batch_id", "feed").agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_lines"), F.array(*parts).alias("print"))
+
+
+class FeedStore:
+    """All five feeds as stored tables, with a register of the batches that were loaded.
+
+    The typed rows of each feed lie in a table of its name, refused lines with their feed and the
+    reason in ``quarantine``.  A batch is loaded once, and a batch with the lines of one loaded
+    before, in this load or an earlier one, is registered as its re-send and not stored again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.loads = Loads(spark, path)
+
+    def batches(self) -> DataFrame:
+        return self.loads.read("batches", BATCHES)
+
+    def load(self, lines: DataFrame, name: str) -> bool:
+        """Load delivered lines; False if a load of this name was finished before."""
+        alike = ["feed", "n_lines", "print"]
+        known = self.batches()
+        new = _batches(lines).join(known, ["batch_id", "feed"], "left_anti")
+        stored = known.where("resend_of is null").groupBy(*alike).agg(F.min("batch_id").alias("stored"))
+        first = new.groupBy(*alike).agg(F.min_by("batch_id", F.struct("received_at", "batch_id")).alias("first"))
+        new = (new.join(first, alike).join(stored, alike, "left")
+               .withColumn("resend_of", F.expr("coalesce(stored, nullif(first, batch_id))")).persist())
+        fresh = lines.join(new.where("resend_of is null").select("batch_id", "feed"), ["batch_id", "feed"], "left_semi")
+        tables, refused = {}, fresh.where(~F.col("feed").isin(*PARSERS)).select(
+            "feed", "batch_id", "line_no", "line", F.lit("unknown feed").alias("reason"))
+        for feed, parse in PARSERS.items():
+            tables[feed], bad = parse(fresh, skip_resent=False)
+            refused = refused.unionByName(bad.withColumn("feed", F.lit(feed)))
+        outcomes = refused.select("batch_id", "feed", F.lit(0).alias("good"))
+        for feed, rows in tables.items():
+            outcomes = outcomes.unionByName(rows.select("batch_id", F.lit(feed).alias("feed"), F.lit(1).alias("good")))
+        counts = outcomes.groupBy("batch_id", "feed").agg(
+            F.sum("good").alias("n_stored"), F.count_if(F.col("good") == 0).alias("n_quarantined"))
+        report = new.join(counts, ["batch_id", "feed"], "left").fillna(0, ["n_stored", "n_quarantined"]).withColumn(
+            "n_dropped", F.when(F.col("resend_of").isNull(), F.col("n_lines") - F.col("n_stored") - F.col("n_quarantined"))
+            .otherwise(0)).select("batch_id", "feed", "received_at", "n_lines", "print", "resend_of",
+                                  "n_stored", "n_dropped", "n_quarantined")
+        try:
+            return self.loads.add(name, **tables, quarantine=refused, batches=report)
+        finally:
+            new.unpersist()
+
+    def report(self) -> DataFrame:
+        """Per batch and feed, what became of its lines, and the batch that it repeats."""
+        return self.batches().select("batch_id", "feed", "n_lines", "n_stored", "n_dropped", "n_quarantined", "resend_of")
+
+
+def feed_load_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all delivered lines into a new store and reports on every batch."""
+    store = FeedStore(spark, scratch_path(spark, "feeds"))
+    store.load(_lines(spark, data_dir), "all")
+    return store.report()

@@ -236,26 +236,60 @@ def test_forecast_text_per_target(spark, sf_small, scratch_dir):
     assert [ln.split(",")[0] for ln in lines] == [f"('{s}'" for s in FC.SLOTS]
 
 
-@pytest.mark.parametrize("feed", sorted(FD.PARSERS))
-def test_loads_keep_earlier_loads_and_store_lines_once(spark, sf_tiny, scratch_dir, feed):
+def _stored(store, spark):
+    """All typed rows and quarantined lines of a store, per table."""
+    return {t: spark.read.parquet(*[f"{store.loads.path}/{t}/{f}" for f in store.loads.finished().values()])
+            for t in (*FD.PARSERS, "quarantine")}
+
+
+def test_batches_give_the_same_tables_one_at_a_time_or_together(spark, sf_tiny, scratch_dir):
     lines = FD.read_table(spark, sf_tiny, "reading_lines")
-    good, bad = (df.select("batch_id", "line_no").distinct() for df in FD.PARSERS[feed](lines))
-    out, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
-    FD.load_feed(lines.where("batch_id % 2 = 0"), feed, out, quarantine)
-    for _ in range(2):
-        FD.load_feed(lines, feed, out, quarantine)
-    stored, refused = spark.read.parquet(out), spark.read.parquet(quarantine)
-    assert stored.select("batch_id", "line_no").distinct().count() == stored.count()
-    assert good.join(stored, ["batch_id", "line_no"], "left_anti").isEmpty()
-    assert bad.join(refused, ["batch_id", "line_no"], "left_anti").isEmpty()
-    assert refused.where("reason is null").isEmpty()
-
-
-def test_second_load_of_a_year_keeps_the_first(spark, scratch_dir):
-    rows = [(b, 1, "temperature", f"{b};2000-01-0{b};12:00:00;1.5;G") for b in (1, 2)]
+    extra = spark.createDataFrame([(10 ** 9, 1, "tides", "86340;low")], "batch_id long, line_no long, feed string, "
+                                  "line string").withColumn("received_at", F.lit("2020-01-01").cast("timestamp"))
+    lines = lines.unionByName(extra.select(lines.columns)).persist()
+    order = lines.groupBy("batch_id").agg(F.min("received_at").alias("r")).orderBy("r", "batch_id").toPandas().batch_id
+    together, apart = (FD.FeedStore(spark, os.path.join(scratch_dir, n)) for n in ("together", "apart"))
+    assert together.load(lines, "all") and not together.load(lines, "all")
+    assert together.load(lines, "all over again")  # holds no new batch
+    step = -(-len(order) // 4)
+    for i in range(0, len(order), step):
+        apart.load(lines.where(F.col("batch_id").isin(order[i:i + step].tolist())), f"load {i}")
+    assert_same_rows(apart.report().toPandas(), together.report().toPandas())
+    one, other = _stored(together, spark), _stored(apart, spark)
+    for name in one:
+        assert one[name].exceptAll(other[name]).isEmpty() and other[name].exceptAll(one[name]).isEmpty()
+    # The parsers themselves, which see all lines at once, keep the same rows.
+    for feed, parse in FD.PARSERS.items():
+        good, bad = parse(lines)
+        assert good.exceptAll(one[feed]).isEmpty() and one[feed].count() == good.count()
+        assert one["quarantine"].where(F.col("feed") == feed).count() == bad.count()
+    assert [r.reason for r in one["quarantine"].where("feed = 'tides'").collect()] == ["unknown feed"]
+    lines.unpersist()
+
+
+def test_load_report_matches_plain_python(spark, sf_small):
+    lines, report = _lines(sf_small), FD.feed_load_report_job(spark, sf_small).toPandas().set_index(["batch_id", "feed"])
+    assert report.index.is_unique and len(report) == len(lines.groupby(["batch_id", "feed"]))
+    seen: dict[tuple, int] = {}
+    for (batch, feed), own in sorted(lines.groupby(["batch_id", "feed"]), key=lambda kv: (kv[1].received_at.min(), kv[0])):
+        r = report.loc[(batch, feed)]
+        original = seen.setdefault((feed, tuple(own.sort_values("line_no").line)), batch)
+        assert r.n_lines == len(own)
+        if original != batch:
+            assert r.resend_of == original and r.n_stored == r.n_dropped == r.n_quarantined == 0
+        else:
+            assert pd.isna(r.resend_of) and r.n_stored + r.n_dropped + r.n_quarantined == len(own)
+    for feed, parse in FD.PARSERS.items():
+        assert report.xs(feed, level="feed").n_stored.sum() == parse(FD.read_table(spark, sf_small, "reading_lines"))[0].count()
+
+
+def test_resend_in_a_later_load_is_not_stored(spark, scratch_dir):
+    line = "1;2000-01-01;12:00:00;1.5;G"
+    rows = [(b, 1, "temperature", line if b < 3 else line.replace("1.5", "2.5")) for b in (1, 2, 3)]
     lines = spark.createDataFrame(rows, "batch_id long, line_no long, feed string, line string").withColumn(
         "received_at", F.lit("2000-02-01").cast("timestamp"))
-    out, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
-    for batch in (1, 2, 1):
-        FD.load_feed(lines.where(F.col("batch_id") == batch), "temperature", out, quarantine)
-    assert sorted(r.station for r in spark.read.parquet(out).collect()) == [1, 2]
+    store = FD.FeedStore(spark, os.path.join(scratch_dir, "feeds"))
+    for batch in (1, 2, 3):
+        store.load(lines.where(F.col("batch_id") == batch), f"batch {batch}")
+    assert {r.batch_id: (r.n_stored, r.resend_of) for r in store.report().collect()} == {1: (1, None), 2: (0, 1), 3: (1, None)}
+    assert sorted(r.air_temperature for r in _stored(store, spark)["temperature"].collect()) == [1.5, 2.5]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from climalytics.operators.merge import CountedReadingsTable, MonthlyTable
+from climalytics.operators.loads import Loads
 from climalytics.plans import climate as C
 from climalytics.plans import stations as S
 from climalytics.sources import feeds as FD
@@ -91,20 +91,21 @@ def test_ingest_lines_matches_batch_parse(spark, sf_small):
     assert_same_rows(got.toPandas(), expected.toPandas())
 
 
-def test_counted_table_merge_laws(spark, sf_tiny, scratch_dir):
-    sf_small = sf_tiny
-    temps = read_table(spark, sf_small, "temperature_readings")
-    once = S.current_temperature_readings_job(spark, sf_small)
-    table = CountedReadingsTable(spark, os.path.join(scratch_dir, "current"), "air_temperature")
-    early = temps.where(F.col("received_at") < F.lit("1990-01-01").cast("timestamp"))
-    late = temps.where(F.col("received_at") >= F.lit("1990-01-01").cast("timestamp"))
-    assert table.merge(late)
-    assert table.merge(early)
-    assert not table.merge(early)
+def test_merge_laws_of_current_readings(spark, sf_tiny, scratch_dir):
+    temps = read_table(spark, sf_tiny, "temperature_readings")
+    once = S.current_temperature_readings_job(spark, sf_tiny)
+    table = S.CurrentReadings(spark, os.path.join(scratch_dir, "current"), "air_temperature")
+    early = F.col("received_at") < F.lit("1990-01-01").cast("timestamp")
+    assert table.add(temps.where(~early), "late")
+    assert table.add(temps.where(early), "early")
+    assert not table.add(temps.where(early), "early")
     assert_same_rows(table.read().toPandas(), once.toPandas())
+    copy = table.compacted(os.path.join(scratch_dir, "copy"))
+    assert not copy.add(temps.where(early), "early")
+    assert_same_rows(copy.read().toPandas(), once.toPandas())
 
 
-@pytest.mark.parametrize("stop", ["before the write", "before the commit", "after the commit"])
+@pytest.mark.parametrize("stop", ["before the write", "before the end", "after the end"])
 def test_stopped_load_keeps_the_load_in_between(spark, scratch_dir, monkeypatch, stop):
     def load(*stations):
         return spark.createDataFrame([(s, "2000-01-05", "12:00:00", 1.0, "G", "2000-01-06") for s in stations],
@@ -115,41 +116,34 @@ def test_stopped_load_keeps_the_load_in_between(spark, scratch_dir, monkeypatch,
     def stopped(*args, **kwargs):
         raise InterruptedError
 
-    def committed_then_stopped(self, *args, commit=MonthlyTable._commit):
-        commit(self, *args)
+    def finished_then_stopped(self, *args, finish=Loads._finish):
+        finish(self, *args)
         raise InterruptedError
 
-    table = CountedReadingsTable(spark, os.path.join(scratch_dir, "t"), "air_temperature")
-    table.merge(load(1), "first")
+    table = S.CurrentReadings(spark, os.path.join(scratch_dir, "t"), "air_temperature")
+    table.add(load(1), "first")
     with monkeypatch.context() as patch:
-        patch.setattr(MonthlyTable, "replace" if stop == "before the write" else "_commit",
-                      committed_then_stopped if stop == "after the commit" else stopped)
+        if stop == "before the write":
+            patch.setattr(Loads, "finished", stopped)
+        else:
+            patch.setattr(Loads, "_finish", stopped if stop == "before the end" else finished_then_stopped)
         with pytest.raises(InterruptedError):
-            table.merge(load(1, 2), "a")
-    assert table.merge(load(3), "b")
-    assert table.merge(load(1, 2), "a") == (stop != "after the commit")
+            table.add(load(1, 2), "a")
+    assert table.add(load(3), "b")
+    assert table.add(load(1, 2), "a") == (stop != "after the end")
     assert {r.station: r.n_rows for r in table.read().collect()} == {1: 2, 2: 1, 3: 1}
 
 
-def test_writer_that_read_an_older_state_fails(spark, scratch_dir):
-    table = MonthlyTable(spark, os.path.join(scratch_dir, "t"))
-    rows = spark.createDataFrame([(1, 2000, 1)], "v int, year int, month int")
-    before = table.current()
-    table.replace(rows, [(2000, 1)])
-    with pytest.raises(RuntimeError):
-        table.replace(rows.withColumn("v", F.lit(2)), [(2000, 1)], at=before)
-    assert [r.v for r in table.read().collect()] == [1]
-    assert len(table.unused_versions()) == 1
-
-
-def test_month_without_rows_left_is_cleared(spark, scratch_dir):
-    table = MonthlyTable(spark, os.path.join(scratch_dir, "t"))
-    rows = spark.createDataFrame([(1, 2000, 1), (2, 2000, 2)], "v int, year int, month int")
-    table.replace(rows, [(2000, 1), (2000, 2)])
-    table.replace(rows.where("false"), [(2000, 1)])
-    assert [r.v for r in table.read().collect()] == [2]
-    table.replace(rows.where("false"), [(2000, 2)])
-    assert table.read().collect() == []
+def test_correction_can_clear_a_month(spark, scratch_dir):
+    source, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "job")
+    counts = []
+    for day, value in ((6, 12.0), (7, 3.0), (6, 20.0)):
+        rows = spark.createDataFrame([(1, value, f"2000-01-{day:02d}")], "station long, v double, r string").selectExpr(
+            "station", "date'2000-01-05' as reading_date", "'12:00:00' as reading_time", "v as air_temperature",
+            "'G' as quality", "timestamp(r) as received_at")
+        rows.coalesce(1).write.mode("append").parquet(f"{source}/temperature_readings.parquet")
+        counts.append([tuple(r) for r in SJ.stream_monthly_warm_readings(spark, source, root).collect()])
+    assert counts == [[(2000, 1, 1)], [], []]
 
 
 def test_stream_results_match_sql(spark, sf_tiny):
