@@ -43,22 +43,13 @@ def first_rows(df: DataFrame, n: int, order: str = "point_id") -> list:
 def first_distinct_features(df: DataFrame, n: int, dim: int = DIM) -> np.ndarray:
     """Features of the lowest-id rows whose features differ pairwise, in id order.
 
-    Looks at a growing top-m of the frame until n distinct vectors are found,
-    so only a few rows reach the driver.
+    Equal features are reduced to their lowest id in Spark, so each task sends n rows at most.
     """
-    m = max(4 * n, 16)
-    while True:
-        rows = first_rows(df.select("point_id", *coords(dim)), m)
-        found: list[tuple] = []
-        for r in rows:
-            v = tuple(float(r[f"x{i}"]) for i in range(dim))
-            if v not in found:
-                found.append(v)
-            if len(found) == n:
-                return np.array(found)
-        if len(rows) < m:
-            raise ValueError(f"fewer than {n} distinct points")
-        m *= 4
+    xs = coords(dim)
+    rows = df.groupBy(*xs).agg(F.min("point_id").alias("point_id")).orderBy("point_id").limit(n).collect()
+    if len(rows) < n:
+        raise ValueError(f"fewer than {n} distinct points")
+    return np.array([[float(r[f"x{i}"]) for i in range(dim)] for r in rows])
 
 
 def save_json(spark: SparkSession, path: str, payload: dict) -> None:

@@ -70,6 +70,7 @@ class LinearModel:
     weights: np.ndarray
     iterations: int
     dim: int = DIM
+    passes: int | None = None  # passes over the data that the fit took, where it counts them
 
     def score(self, points: DataFrame, probability: bool = False) -> DataFrame:
         """``probe_id``/``point_id``, score = w.x, optional sigmoid, label = score > 0."""
@@ -125,126 +126,83 @@ def _pairs(dim: int) -> list[tuple[int, int]]:
     return [(a, b) for a in range(dim) for b in range(a, dim)]
 
 
-def _violation_stats(data: DataFrame, base: np.ndarray, candidates: list[np.ndarray],
-                     dim: int) -> list:
-    """One pass: for every row, whether it violates the margin at ``base`` and
-    the first candidate at which that changes; summed per (first change,
-    base status) with the moments needed to rebuild the hinge gradient.
+def _margin_moments(data: DataFrame, path: np.ndarray, dim: int) -> np.ndarray:
+    """Moments of the rows that violate the margin, for each of the weights in ``path``.
 
-    Each task folds its Arrow batches with NumPy into at most
-    2 (candidates + 1) partial rows; Spark sums them per key.
+    A row of the result holds the number of violating rows, two sums that tell sets of rows
+    apart, and the sums that make up the hinge gradient.  A task adds a data row where it
+    starts or stops violating along the path; the running totals give the moments of each step.
     """
-    cands = np.array(candidates, dtype=float).reshape(len(candidates), dim)
-    base = np.array(base, dtype=float)
-    pairs = _pairs(dim)
-    names = [f"x{i}" for i in range(dim)]
+    pairs, names = _pairs(dim), [f"x{i}" for i in range(dim)]
+    width = 3 + dim + len(pairs)
 
     def fold(batches):
+        changes = np.zeros((len(path), width))
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
             x = pdf[names].to_numpy(dtype=float)
             t = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
-            v0 = t * (x @ base) < 1.0
-            if len(cands):
-                flips = (t[:, None] * (x @ cands.T) < 1.0) != v0[:, None]
-                first = np.where(flips.any(axis=1), flips.argmax(axis=1) + 1, 0)
-            else:
-                first = np.zeros(len(x), dtype=int)
-            key = first * 2 + v0.astype(int)
-            cols = [np.ones(len(x))] + [t * x[:, i] for i in range(dim)]
-            cols += [x[:, a] * x[:, b] for a, b in pairs]
-            mat = np.column_stack(cols)
-            keys, inverse = np.unique(key, return_inverse=True)
-            sums = np.zeros((len(keys), mat.shape[1]))
-            np.add.at(sums, inverse, mat)
-            out = pd.DataFrame(sums, columns=[f"c{i}" for i in range(mat.shape[1])])
-            out.insert(0, "key", keys.astype(np.int64))
-            yield out
-
-    width = 1 + dim + len(pairs)
-    schema = "key long, " + ", ".join(f"c{i} double" for i in range(width))
-    parts = data.select("label", *names).mapInPandas(fold, schema)
-    totals = parts.groupBy("key").agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(width)])
-    rows = []
-    for r in totals.collect():
-        f = int(r.key) // 2
-        rows.append(_Stat(f if f > 0 else None, bool(int(r.key) % 2),
-                          int(round(r.c0)), np.array([r[f"c{1 + i}"] for i in range(dim)]),
-                          np.array([r[f"c{1 + dim + j}"] for j in range(len(pairs))])))
-    return rows
-
-
-@dataclass
-class _Stat:
-    f: int | None
-    v0: bool
-    n: int
-    b: np.ndarray
-    a: np.ndarray
-
-
-def _moments(rows, dim: int) -> tuple[np.ndarray, np.ndarray, int]:
-    amat = np.zeros((dim, dim))
-    bvec = np.zeros(dim)
-    count = 0
-    for r in rows:
-        count += r.n
-        bvec += r.b
-        for j, (a, b) in enumerate(_pairs(dim)):
-            amat[a, b] += r.a[j]
-            if a != b:
-                amat[b, a] += r.a[j]
-    return amat, bvec, count
+            mark = pdf["mark"].to_numpy()
+            moments = np.column_stack([np.ones(len(x)), mark & 0xFFFFF, mark >> 20 & 0xFFFFF, t[:, None] * x,
+                                       *(x[:, a] * x[:, b] for a, b in pairs)])
+            violates = t[:, None] * (x @ path.T) < 1.0
+            changes[0] += moments[violates[:, 0]].sum(axis=0)
+            row, step = np.nonzero(violates[:, 1:] != violates[:, :-1])
+            sign = np.where(violates[row, step + 1], 1.0, -1.0)
+            np.add.at(changes, step + 1, sign[:, None] * moments[row])
+        steps = np.flatnonzero(changes.any(axis=1))
+        yield pd.DataFrame(changes[steps], columns=[f"c{i}" for i in range(width)]).assign(step=steps)
+
+    schema = ", ".join(f"c{i} double" for i in range(width)) + ", step long"
+    rows = data.select("label", F.xxhash64(*names).alias("mark"), *names).mapInPandas(fold, schema)
+    totals = np.zeros((len(path), width))
+    for r in rows.groupBy("step").agg(*(F.sum(f"c{i}") for i in range(width))).collect():
+        totals[r.step] = r[1:]
+    return totals.cumsum(axis=0)
 
 
 def fit_svm(points: DataFrame, c: float = 1.0, lr: float = 0.01, iterations: int = 1000,
             average: bool = True, init: np.ndarray | None = None, dim: int = DIM,
-            lookahead: int = 64) -> LinearModel:
+            lookahead: int = 256) -> LinearModel:
     """w <- w - lr * (w + 2C (1/n) sum_{t w.x < 1} (w.x - t) x), from zero.
 
     The hinge sum is averaged by default; the plain sum makes these steps
     diverge once the data has more than a few hundred rows.
 
-    Exact full-batch descent with fewer passes: the hinge sum equals
-    A w - b, where A and b are moments of the violating rows, so while the
-    violating set stays the same the steps need no data.  Each pass checks up
-    to ``lookahead`` steps computed from the current moments, finds the first
-    step at which any row changes side, and rebuilds the exact moments of
-    that step's violating set from the same pass; every step taken is the
-    step plain descent would take.
+    Exact full-batch descent with few passes over the data.  The hinge sum equals A w - b, where
+    A and b are moments of the violating rows, so a guess of these moments gives a path of
+    steps without data.  One pass finds the true moments at every step of the path.  Steps up
+    to the first whose violating rows differ from the guess are exact and are taken; the
+    moments found are the guess for those that follow, which soon agree however many rows
+    change side.  ``lookahead`` is the longest path; it shortens where few steps agree.
     """
     data = persisted(points.select("label", *coords(dim)))
     try:
-        w = np.zeros(dim) if init is None else np.array(init, dtype=float)
-        rows = _violation_stats(data, w, [], dim)
-        n = sum(r.n for r in rows)
-        amat, bvec, _ = _moments([r for r in rows if r.v0], dim)
+        n, pairs = data.count(), _pairs(dim)
         scale = 2.0 * c / n if (average and n) else 2.0 * c
-        done = 0
+
+        def step(w: np.ndarray, moments: np.ndarray) -> np.ndarray:
+            a = np.zeros((dim, dim))
+            for value, (i, j) in zip(moments[3 + dim:], pairs):
+                a[i, j] = a[j, i] = value
+            return w - lr * (w + scale * (a @ w - moments[3:3 + dim]))
+
+        w = np.zeros(dim) if init is None else np.array(init, dtype=float)
+        guess, done, passes, ahead = None, 0, 0, 1
         while done < iterations:
-            ahead = min(lookahead, iterations - done)
-            path = []
-            cur = w
-            for _ in range(ahead):
-                cur = cur - lr * (cur + scale * (amat @ cur - bvec))
-                path.append(cur)
-            # The first path step is exact (the moments are those of w); the
-            # pass tells how many of the following steps stay exact.
-            rows = _violation_stats(data, w, path, dim)
-            changed = [r.f for r in rows if r.f is not None]
-            if changed:
-                first = min(changed)
-                keep = [r for r in rows if (r.f is None or r.f > first) and r.v0]
-                keep += [r for r in rows if r.f == first and not r.v0]
-                w = path[first - 1]
-                done += first
-            else:
-                keep = [r for r in rows if r.v0]
-                w = path[-1]
-                done += ahead
-            amat, bvec, _ = _moments(keep, dim)
-        return LinearModel(w, iterations, dim)
+            ahead = min(ahead, iterations - done)
+            path = [w]
+            for i in range(1, ahead):
+                path.append(step(path[-1], guess[min(i - 1, len(guess) - 1)]))
+            found, passes = _margin_moments(data, np.array(path), dim), passes + 1
+            # The moments at the first step are true; each later step is exact while the guess before it was.
+            exact = 1
+            while exact < ahead and (found[exact - 1, :3] == guess[min(exact - 1, len(guess) - 1), :3]).all():
+                exact += 1
+            w = step(path[exact - 1], found[exact - 1])
+            done += exact
+            guess = found[exact:] if exact < ahead else found[-1:]
+            ahead = min(max(4 * exact, 8), lookahead)
+        return LinearModel(w, iterations, dim, passes)
     finally:
         data.unpersist()
 

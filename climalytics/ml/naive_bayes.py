@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climalytics.session import scratch_path
 from climalytics.sources.tables import read_table
 
 ATTRIBUTES = ["cloud_cover", "wind"]
@@ -77,8 +78,20 @@ def classify_naive_bayes(model: DataFrame, probes: DataFrame, attributes: list[s
     return out.select("probe_id", "score_0", "score_1", label.alias("label"))
 
 
+def save_naive_bayes(model: DataFrame, path: str) -> None:
+    """Store the count table at a new path."""
+    model.coalesce(1).write.parquet(path)
+
+
+def load_naive_bayes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("attribute string, value string, label int, n long, probability double").parquet(path)
+
+
 def naive_bayes_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_naive_bayes(read_table(spark, data_dir, "categorical_observations"))
+    """Fits the count table, saves it below the checkpoint folder and returns it as saved."""
+    path = scratch_path(spark, "naive-bayes")
+    save_naive_bayes(fit_naive_bayes(read_table(spark, data_dir, "categorical_observations")), path)
+    return load_naive_bayes(spark, path)
 
 
 def naive_bayes_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:

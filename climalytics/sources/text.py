@@ -13,7 +13,7 @@ job runs on them unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,12 +77,19 @@ def read_points(spark: SparkSession, path: str, label_index: int | None = None,
                 sep: str = ";") -> DataFrame:
     """Numeric vectors, one per line; ``label_index`` (0 or -1) names the label field.
 
-    Returns ``point_id`` (the line's position), optionally ``label``, and
-    ``features`` as ``array<double>``.
+    Returns ``point_id``, optionally ``label``, and ``features`` as ``array<double>``.  The id
+    is the line's position from 0, files in order of their paths, however Spark splits them.
     """
     values = F.split(F.trim(F.col("value")), sep).cast("array<double>")
-    df = spark.read.text(path).where(F.trim("value") != "").select(
-        F.monotonically_increasing_id().alias("point_id"), values.alias("v"))
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"))
+    # Lines are numbered within a block by their place; one row per block tells how many lines precede it.
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    df = lines.where(F.trim("value") != "").join(blocks, ["file", "block"]).select(
+        (F.col("place") + F.col("shift")).alias("point_id"), values.alias("v"))
     if label_index is None:
         return df.select("point_id", F.col("v").alias("features"))
     if label_index == 0:

@@ -12,7 +12,7 @@ from climalytics.ml import kmeans as K
 from climalytics.ml import linear as L
 from climalytics.ml import naive_bayes as NB
 from climalytics.ml import neighbours as NN
-from climalytics.ml.common import training_points
+from climalytics.ml.common import first_distinct_features, training_points
 from conftest import assert_same_rows, duck_for
 
 SQL_CASES = [
@@ -121,8 +121,25 @@ def test_gmm_matches_numpy(spark, sf_small):
     np.testing.assert_allclose([r.covariance for r in rows], covs, rtol=1e-6, atol=1e-7)
     resp = G.gmm_responsibilities_job(spark, sf_small).collect()
     assert all(math.isclose(sum(r.responsibilities), 1.0) for r in resp)
+    logp = np.column_stack([
+        np.log(w[j]) - 0.5 * (5 * np.log(2 * np.pi) + np.linalg.slogdet(covs[j])[1]
+                              + np.einsum("ni,ij,nj->n", x - means[j], np.linalg.inv(covs[j]), x - means[j]))
+        for j in range(3)])
+    top = logp.max(axis=1, keepdims=True)
+    total = np.exp(logp - top).sum(axis=1, keepdims=True)
+    ids = _numpy_points(sf_small)[0]
+    expected = dict(zip(ids, np.exp(logp - top) / total))
+    for r in resp:
+        np.testing.assert_allclose(r.responsibilities, expected[r.point_id], atol=1e-6)
     ll = G.gmm_log_likelihood_job(spark, sf_small).first()
-    assert math.isfinite(ll.log_likelihood) and ll.n_points == len(x)
+    assert math.isclose(ll.log_likelihood, (top + np.log(total)).sum(), rel_tol=1e-8) and ll.n_points == len(x)
+
+
+def test_mixture_starts_from_distinct_points(spark):
+    pts = spark.range(5_000).selectExpr("id as point_id", "array(if(id < 4000, 1D, double(id % 3))) as features")
+    assert first_distinct_features(training_points(pts, dim=1), 3, dim=1).ravel().tolist() == [1.0, 2.0, 0.0]
+    with pytest.raises(ValueError):
+        first_distinct_features(training_points(pts, dim=1), 4, dim=1)
 
 
 def test_gmm_hand_case(spark):
@@ -163,13 +180,14 @@ def test_svm_matches_numpy(spark, sf_small):
     t = np.where(lab == 1, 1.0, -1.0)
     w = np.zeros(5)
     n = len(x)
-    steps = 50
+    steps = 1000
     for _ in range(steps):
         s = x @ w
         v = t * s < 1
         w = w - 0.01 * (w + 2 * ((s[v] - t[v]) @ x[v]) / n)
     pts = training_points(L.read_table(spark, sf_small, "feature_points"), labelled=True)
     model = L.fit_svm(pts, iterations=steps)
+    assert model.passes < 100
     np.testing.assert_allclose(model.weights, w, rtol=1e-9, atol=1e-12)
     grad = L.svm_gradient_job(spark, sf_small).first()
     np.testing.assert_allclose(grad.gradient, -2 * (t @ x), rtol=1e-9)
@@ -230,3 +248,38 @@ def test_holdout_accuracy(spark, sf_small):
         right += pred == t.label
     assert rows["naive_bayes"].n_test == total
     assert math.isclose(rows["naive_bayes"].accuracy, right / total)
+
+
+def test_saved_models_score_as_before(spark, sf_tiny, scratch_dir):
+    labelled = training_points(L.read_table(spark, sf_tiny, "feature_points"), labelled=True)
+    probes = L.read_table(spark, sf_tiny, "query_points")
+    for name, model in (("logistic", L.fit_logistic(labelled)), ("svm", L.fit_svm(labelled, iterations=20))):
+        model.save(spark, f"{scratch_dir}/{name}")
+        back = L.LinearModel.load(spark, f"{scratch_dir}/{name}")
+        assert back.score(probes).collect() == model.score(probes).collect()
+    mixture = G.fit_gmm(labelled, max_iter=2)
+    mixture.save(spark, f"{scratch_dir}/mixture")
+    back = G.GaussianMixture.load(spark, f"{scratch_dir}/mixture")
+    assert back.responsibilities(labelled).collect() == mixture.responsibilities(labelled).collect()
+    centres = K.fit_kmeans(labelled, k=2)
+    centres.save(spark, f"{scratch_dir}/kmeans")
+    np.testing.assert_array_equal(K.KMeansModel.load(spark, f"{scratch_dir}/kmeans").centres, centres.centres)
+    counts = NB.fit_naive_bayes(NB.read_table(spark, sf_tiny, "categorical_observations"))
+    NB.save_naive_bayes(counts, f"{scratch_dir}/bayes")
+    assert_same_rows(NB.load_naive_bayes(spark, f"{scratch_dir}/bayes").toPandas(), counts.toPandas())
+
+
+def test_linear_predictions_match_numpy(spark, sf_small):
+    points = np.array([r.features for r in L.read_table(spark, sf_small, "query_points").orderBy("probe_id").collect()])
+    for job, fit in ((L.linear_predict_job, L.svm_fit_job), (L.logistic_predict_job, L.logistic_fit_job)):
+        score = points @ np.array(fit(spark, sf_small).first().weights)
+        rows = job(spark, sf_small).orderBy("probe_id").collect()
+        np.testing.assert_allclose([r.score for r in rows], score, rtol=1e-9)
+        assert [r.label for r in rows] == (score > 0).astype(int).tolist()
+        if "probability" in rows[0]:
+            np.testing.assert_allclose([r.probability for r in rows], _sigmoid(score), rtol=1e-9)
+
+
+def test_sampled_start_is_repeatable_and_uses_points(spark, sf_small):
+    first, second = (K.kmeans_fit_sampled_start_job(spark, sf_small).orderBy("cluster").collect() for _ in range(2))
+    assert first == second and len(first) == 2

@@ -58,3 +58,27 @@ def test_bad_line_fails_fast(spark, scratch_dir):
     with pytest.raises(Exception):
         TX.read_temperatures(spark, path).collect()
     assert len(TX.read_temperatures(spark, path, mode="DROPMALFORMED").collect()) == 1
+
+
+def test_point_ids_do_not_depend_on_how_files_are_split(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "points")
+    os.makedirs(folder)
+    for name, first in (("a.txt", 0), ("b.txt", 500)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.writelines(f"{i};{i}.5\n" if i % 7 else "\n" for i in range(first, first + 500))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("700", "2000", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = TX.read_points(spark, folder).collect()
+            assert {r.point_id: r.features[0] for r in rows} == {i: float(i) for i in range(1000) if i % 7}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_registered_views_can_be_queried_together(spark, sf_tiny):
+    tables = {n: TB.read_table(spark, sf_tiny, n) for n in ("temperature_readings", "region_stations")}
+    TX.register_views(spark, **tables)
+    found = spark.sql("""SELECT count(*) AS n FROM temperature_readings t
+                         WHERE EXISTS (SELECT 1 FROM region_stations r WHERE r.station = t.station)""").first().n
+    assert found == tables["temperature_readings"].join(tables["region_stations"], "station", "left_semi").count() > 0
