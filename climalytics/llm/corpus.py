@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from climalytics.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ROW_GROUP_BYTES = 1 << 24
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,14 +26,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     The written copy cuts the lineage: losing an executor later costs a re-read,
-    not a recomputation, and each expensive step runs once.
+    not a recomputation, and each expensive step runs once.  Row groups are small, as
+    every writing task holds one in memory.
     """
     path = scratch_path(df.sparkSession, name)
     schema = df.schema
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 # Size of the tables of bits that tell tasks which rows a later join can use (2 MB).
 TABLE_BITS = 24
 

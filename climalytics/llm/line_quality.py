@@ -12,9 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from climalytics.llm.corpus import documents, read_corpus_table, remainder
 from climalytics.llm.text import Hasher, is_space, text_pieces, word_ranges
@@ -25,7 +24,6 @@ ACCEPTED = 0.7
 FIT_DOCUMENTS = 1500
 CHAIN_LINES = 64
 FIT_STEPS = 120
-PIECE = 1 << 22
 
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#*$%&|<>", b"0123456789", b"!?", b".,;:'\"()-"]
 
@@ -144,7 +142,7 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame) -> dict | None:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for row, data, offsets in text_pieces(batch.column(1), PIECE):
+            for row, data, offsets in text_pieces(batch.column(1)):
                 x, _, first = line_features(data, offsets, hasher)
                 yield pa.record_batch([
                     batch.column(0).slice(row, len(offsets) - 1),
@@ -159,29 +157,32 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame) -> dict | None:
     return fit([(np.frombuffer(r[1], np.float32).reshape(-1, width), r[0]) for r in rows])
 
 
-def with_line_quality(docs: DataFrame, model: dict | None, name: str = "line_quality") -> DataFrame:
-    """``docs`` with one more column: the length-weighted share of good lines, 0 to 1.
+def line_quality(text: Column, model: dict | None) -> Column:
+    """The length-weighted share of good lines of a text, 0 to 1.
 
-    Only ``text`` is read; null texts count as empty and are scored as one empty line.
-    Without a model every score is 0.5.  A column called ``name`` is replaced.
+    A null text counts as empty and is scored as one empty line.  Without a model every score is 0.5.
     """
-    docs = docs.drop(name)
-    place = docs.columns.index("text")
+    if not model:
+        return F.lit(0.5)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            out = np.full(batch.num_rows, 0.5)
-            for row, data, offsets in text_pieces(batch.column(place), PIECE) if model else ():
-                x, length, first = line_features(data, offsets, hasher)
-                odds = (x - model["mean"]) / model["scale"] @ model["weights"][:-1] + model["weights"][-1]
-                good, _ = forward_backward(odds.clip(-30, 30), first, model["chain"])
-                weight = length + 1.0
-                out[row:row + len(offsets) - 1] = np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(
-                    weight, first[:-1])
-            yield pa.record_batch([*batch.columns, pa.array(out.clip(0, 1))], [*batch.schema.names, name])
-
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        hasher, out = Hasher(), np.empty(len(texts))
+        for row, data, offsets in text_pieces(texts):
+            x, length, first = line_features(data, offsets, hasher)
+            odds = (x - model["mean"]) / model["scale"] @ model["weights"][:-1] + model["weights"][-1]
+            good, _ = forward_backward(odds.clip(-30, 30), first, model["chain"])
+            weight = length + 1.0
+            out[row:row + len(offsets) - 1] = np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(
+                weight, first[:-1])
+        return pa.array(out.clip(0, 1))
+
+    return score(text.cast("string"))
+
+
+def with_line_quality(docs: DataFrame, model: dict | None, name: str = "line_quality") -> DataFrame:
+    """``docs`` with one more column, the :func:`line_quality` of ``text``; a column called ``name`` is replaced."""
+    return docs.withColumn(name, line_quality(F.col("text"), model))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A given rule names a host with its subdomains and the start of a path; the longest that
 fits decides.  Other URLs are judged by association rules: FP-growth finds combinations of
-URL parts that go with pages labelled bad, and those with enough support and confidence
-block a URL that has all their parts.  They are matched through an index from part to rules.
+URL parts that go with blocked pages, and those with enough support and confidence block a
+URL that has all their parts.  They are matched through an index from part to rules.  Without
+other labels, the given rules' own verdicts are what the mined rules learn from.
 """
 
 from __future__ import annotations
@@ -60,36 +61,54 @@ def url_parts():
 
 def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                 min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(rule_id, size, part): each part of each mined rule; ``labelled`` has parts and bad."""
-    items = labelled.where("bad is not null and size(parts) > 0").select(
-        F.when(F.col("bad"), F.array_append("parts", F.lit(_BAD))).otherwise(F.col("parts")).alias("items"))
-    min_support = max(min_support, MIN_PAGES / max(items.count(), MIN_PAGES))
+    """(rule_id, size, part): each part of each mined rule; ``labelled`` has page_id, parts and bad.
+
+    Parts that always occur together count as one while rules are mined, so a long path on many
+    pages is a single item and not a set with countless subsets.  Rare parts are left out first.
+    """
+    labelled = labelled.where("bad is not null and size(parts) > 0")
+    pages = labelled.count()
+    min_support = max(min_support, MIN_PAGES / max(pages, MIN_PAGES))
+    split = labelled.select("page_id", "bad", "parts", F.explode("parts").alias("part"))
+    # Two parts are on the same pages if these agree in number and in a hash over all of them.
+    page = F.xxhash64("page_id", "parts")
+    together = (split.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum(page.cast("decimal(38,0)")).alias("pages"))
+                .where(F.col("n") >= min_support * pages))
+    leaders = together.groupBy("n", "pages").agg(F.min("part").alias("leader"))
+    members = together.join(leaders, ["n", "pages"]).select("part", "leader")
+    items = (split.join(leaders.select(F.col("leader").alias("part")), "part").groupBy("page_id", "parts", "bad")
+             .agg(F.collect_set("part").alias("items"))
+             .select(F.when(F.col("bad"), F.array_append("items", F.lit(_BAD))).otherwise(F.col("items")).alias("items")))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    return (model.associationRules.where(F.array_contains("consequent", _BAD))
-            .select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.size("antecedent").alias("size"),
-                    F.explode("antecedent").alias("part")))
+    found = model.associationRules.where(F.array_contains("consequent", _BAD)).select(
+        F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.explode("antecedent").alias("leader"))
+    parts = found.join(members, "leader").select("rule_id", "part")
+    return parts.join(parts.groupBy("rule_id").agg(F.count(F.lit(1)).alias("size")), "rule_id").select("rule_id", "size", "part")
+
+
+def blocked_urls(urls: DataFrame, index: DataFrame) -> DataFrame:
+    """The distinct ``url`` of ``urls`` (url, host, path) that have all parts of a rule in ``index``."""
+    return (urls.select("url", "host", "path").distinct().select("url", F.explode(url_parts()).alias("part"))
+            .join(index, "part").groupBy("url", "rule_id", "size").count().where("count = size").select("url").distinct())
 
 
-def judged_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]] = SITE_RULES,
+def judged_urls(pages: DataFrame, labels: DataFrame | None = None, rules: list[tuple[str, str, str]] = SITE_RULES,
                 min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(page_id, host, path, rule, verdict) of every row of ``pages``.
 
-    ``labels`` has page_id and bad (boolean, null unknown).  URLs that no rule of either
-    kind fits are allowed, null and empty ones too.
+    ``labels`` has page_id and bad (boolean, null unknown); without it, pages that a given rule
+    decides are the labelled ones.  URLs that no rule of either kind fits are allowed, null and
+    empty ones too.  Rows that repeat a page are all judged and count once in mining.
     """
     sites = with_site(pages).withColumn("site", site_rule(rules))
-    labelled = sites.join(labels.select("page_id", "bad"), "page_id").select(url_parts().alias("parts"), "bad")
-    index = mined_rules(labelled, min_support, min_confidence)
-    open_urls = sites.where("site is null and url is not null").select("url", "host", "path").distinct()
-    blocked = (open_urls.select("url", F.explode(url_parts()).alias("part")).join(index, "part")
-               .groupBy("url", "rule_id", "size").count().where("count = size")
-               .select("url").distinct().withColumn("mined", F.lit("block")))
+    labelled = (sites.join(labels.select("page_id", "bad"), "page_id") if labels is not None else
+                sites.where("site is not null").withColumn("bad", F.col("site.verdict") == "block"))
+    index = mined_rules(labelled.select("page_id", url_parts().alias("parts"), "bad").distinct(), min_support, min_confidence)
+    blocked = blocked_urls(sites.where("site is null and url is not null"), index).withColumn("mined", F.lit("block"))
     return sites.join(blocked, "url", "left").select(
         "page_id", "host", "path", "site.rule", F.coalesce("site.verdict", "mined", F.lit("allow")).alias("verdict"))
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page's URL; pages whose label says low quality teach the mined rules."""
-    labels = read_corpus_table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
-    return judged_urls(read_corpus_table(spark, data_dir, "pages"), labels)
+    """Judge every page's URL by the given rules and by what else marks the sites that they block."""
+    return judged_urls(read_corpus_table(spark, data_dir, "pages"))

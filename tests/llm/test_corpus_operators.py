@@ -207,6 +207,44 @@ def test_url_rules_longest_fit_and_mined_combination(spark):
     assert all(found[200 + i][3] == "allow" for i in range(40))
 
 
+def test_rules_learned_from_site_verdicts_hold_for_other_pages(spark):
+    pages = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/pages.parquet")
+    sites = url_rules.with_site(pages).withColumn("site", url_rules.site_rule(url_rules.SITE_RULES)).where(
+        "site is not null").selectExpr("*", "site.verdict = 'block' as bad", "page_id % 4 = 2 as held_out")
+    index = url_rules.mined_rules(sites.where("not held_out").select("page_id", url_rules.url_parts().alias("parts"), "bad"))
+    held_out = sites.where("held_out")
+    found = held_out.join(url_rules.blocked_urls(held_out, index), "url", "left_semi")
+    right, n, bad = found.where("bad").count(), found.count(), held_out.where("bad").count()
+    assert right / n > 0.9 and right / bad > 0.5
+    verdicts = {r.verdict for r in url_rules.judged_urls(pages).where("rule is null").collect()}
+    assert verdicts == {"allow", "block"}
+
+
+def test_one_long_path_on_many_pages_is_mined_as_a_whole(spark):
+    long = "/".join(f"folder{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    rows = [(i, f"http://s{i}.info/{long}/{i}" if i % 2 else f"http://s{i}.info/page/{i}") for i in range(80)]
+    rows += [(100, f"http://new.info/{long}"), (101, "http://new.info/folderaa/folderba")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(80)], "page_id long, bad boolean")
+    found = {r.page_id: r.verdict for r in url_rules.judged_urls(pages, labels).collect()}
+    assert found[100] == "block" and found[101] == "allow" and found[0] == "allow"
+
+
+def test_pipeline_keeps_columns_whatever_they_are_called(spark, scratch_dir):
+    """All stages on the smallest tables, with columns named like helpers and rows without id or text."""
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    odd = spark.createDataFrame([(None, "a text without an id " * 20), (10 ** 9, None), (10 ** 9 + 1, "")], "doc_id long, text string")
+    docs = docs.unionByName(odd, allowMissingColumns=True).selectExpr(
+        "*", "'r' as row", "'k' as kept", "'q' as line_quality", "doc_id as component_id", "1 as times")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs, corpus_pipeline.stored(stage(spark, docs, source), "stage")
+        assert docs.schema.names == before.schema.names and 0 < docs.count() <= before.count()
+        assert docs.where("row != 'r' or kept != 'k' or line_quality != 'q'").isEmpty()
+    packed = corpus_pipeline.training_sequences(spark, docs, source)
+    assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
 def test_benchmark_is_found_reworded_but_only_consistently(spark):
     item = "Once Sam has 4 red apples and 6 green pears in 1 kg bags so how many fruits does Sam own now?"
     texts = [f"Before this. {item} After it.", item.replace("Sam", "Ann").replace("4", "9").replace("kg", "lb"),
