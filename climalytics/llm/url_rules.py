@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalytics.llm.corpus import read_corpus_table
+from climalytics.llm.corpus import read_corpus_table, stored
 
 # (host, start of the path, verdict)
 SITE_RULES = [
@@ -80,10 +80,16 @@ def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
              .agg(F.collect_set("part").alias("items"))
              .select(F.when(F.col("bad"), F.array_append("items", F.lit(_BAD))).otherwise(F.col("items")).alias("items")))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    found = model.associationRules.where(F.array_contains("consequent", _BAD)).select(
-        F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.explode("antecedent").alias("leader"))
-    parts = found.join(members, "leader").select("rule_id", "part")
-    return parts.join(parts.groupBy("rule_id").agg(F.count(F.lit(1)).alias("size")), "rule_id").select("rule_id", "size", "part")
+    found = stored(model.associationRules.where(F.array_contains("consequent", _BAD)).select(
+        F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.size("antecedent").alias("size"),
+        F.explode("antecedent").alias("leader")), "rules")
+    # A rule with all parts of a shorter one adds nothing.
+    shorter = found.selectExpr("rule_id as other", "size as other_size", "leader")
+    idle = (found.join(shorter, "leader").where("other_size < size").groupBy("rule_id", "other", "other_size").count()
+            .where("count = other_size").select("rule_id").distinct())
+    parts = found.join(idle, "rule_id", "left_anti").join(members, "leader").select("rule_id", "part")
+    return stored(parts.join(parts.groupBy("rule_id").agg(F.count(F.lit(1)).alias("size")), "rule_id")
+                  .select("rule_id", "size", "part"), "rule-parts")
 
 
 def blocked_urls(urls: DataFrame, index: DataFrame) -> DataFrame:
