@@ -12,6 +12,7 @@ from climalytics.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 ROW_GROUP_BYTES = 1 << 24
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,12 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     The written copy cuts the lineage: losing an executor later costs a re-read,
     not a recomputation, and each expensive step runs once.  Row groups are small, as
-    every writing task holds one in memory.
+    every writing task holds one in memory.  The shuffle files of the step are removed as soon
+    as it is written, so long jobs do not fill the disks.
     """
-    path = scratch_path(df.sparkSession, name)
-    schema = df.schema
-    df.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path)
+    spark, schema = df.sparkSession, df.schema
+    path, before = scratch_path(spark, name), spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(schema).parquet(path)
 
 
 def free_name(docs: DataFrame, name: str) -> str:
