@@ -6,8 +6,8 @@ Subpackages:
 * ``functions``  column expressions (dates, clock times, great-circle distance,
                  kernels, small dense vectors)
 * ``operators``  reusable DataFrame -> DataFrame building blocks (current
-                 readings, extremes, period totals, sampling, merges)
-* ``plans``      the climate, forecast and data-quality jobs
+                 readings, extremes, period totals, sampling, stored loads)
+* ``plans``      the climate, station network, forecast and data-quality jobs
 * ``ml``         k-means, Gaussian mixtures, linear models, neighbour
                  classifiers and naive Bayes over DataFrames
 * ``streaming``  Structured Streaming versions of the ingest and climate jobs

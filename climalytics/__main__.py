@@ -15,12 +15,10 @@ import importlib
 from climalytics.session import build_session
 from climalytics.sources.sinks import write_csv
 
-MODULES = [
-    "climalytics.plans.climate", "climalytics.plans.stations", "climalytics.plans.forecast",
-    "climalytics.plans.storage", "climalytics.sources.feeds", "climalytics.ml.kmeans",
-    "climalytics.ml.gmm", "climalytics.ml.linear", "climalytics.ml.neighbours",
-    "climalytics.ml.naive_bayes", "climalytics.streaming.jobs",
-]
+MODULES = [f"climalytics.{m}" for m in (
+    "plans.climate", "plans.stations", "plans.forecast", "plans.bandwidths", "plans.series", "plans.network",
+    "plans.screening", "plans.storage", "sources.feeds", "ml.kmeans", "ml.gmm", "ml.linear", "ml.neighbours",
+    "ml.naive_bayes", "ml.evaluation", "streaming.jobs")]
 
 
 def find_job(name: str):

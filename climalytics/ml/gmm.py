@@ -192,3 +192,31 @@ def gmm_responsibilities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmm_log_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     points = _training(spark, data_dir)
     return fit_gmm(points).log_likelihood_frame(points)
+
+
+def mixture_sizes(points: DataFrame, largest: int = 6, dim: int = DIM) -> DataFrame:
+    """Mixtures of 1 to ``largest`` components compared by the Bayesian information criterion.
+
+    Sizes for which there are too few distinct points are absent; the least criterion is ``selected``.
+    """
+    data, rows = persisted(points), []
+    try:
+        for k in range(1, largest + 1):
+            try:
+                model = fit_gmm(data, k, dim=dim)
+            except ValueError:  # fewer than k distinct points
+                break
+            fit = model.log_likelihood_frame(data).first()
+            n_parameters = k * (1 + dim + dim * (dim + 1) // 2) - 1
+            rows.append((k, model.iterations, fit.log_likelihood, n_parameters,
+                         n_parameters * float(np.log(fit.n_points)) - 2 * fit.log_likelihood))
+    finally:
+        data.unpersist()
+    best = min(rows, key=lambda r: r[-1], default=None)
+    return points.sparkSession.createDataFrame(
+        [(*r, r is best) for r in rows],
+        "n_components int, iterations int, log_likelihood double, n_parameters int, bic double, selected boolean")
+
+
+def mixture_size_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mixture_sizes(_training(spark, data_dir))

@@ -33,11 +33,6 @@ def within(col: str | Column, low: float, high: float) -> Column:
     return c.between(F.lit(float(low)), F.lit(float(high)))
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True if ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def restrict_to(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys`` (a semi-join: a key listed
     twice still keeps each row once)."""

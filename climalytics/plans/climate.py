@@ -11,7 +11,7 @@ constant beside the function; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climalytics.operators.aggregates import (
@@ -481,15 +481,15 @@ def monthly_temperature_anomaly(temps: DataFrame, base: tuple[int, int] = (1961,
     normal for that calendar month (mean of its monthly means over the base
     years) and their difference.  Months of stations without a normal are absent.
 
-    The normals table has at most 12 rows per station, so the join back is
-    small on one side; a busy station adds only its own 12 normals.
+    The normals are window means over the few years of each station and month
+    name, so the readings are selected once.
     """
     days = daily_midrange(temps)
     monthly = (with_year_month(days).groupBy("station", "year", "month")
                .agg(F.avg("midrange").alias("mean_temperature")))
-    normals = (monthly.where(F.col("year").between(base[0], base[1]))
-               .groupBy("station", "month").agg(F.avg("mean_temperature").alias("normal_temperature")))
-    return (monthly.join(normals, ["station", "month"], "inner")
+    in_base = F.when(F.col("year").between(base[0], base[1]), F.col("mean_temperature"))
+    return (monthly.withColumn("normal_temperature", F.avg(in_base).over(Window.partitionBy("station", "month")))
+            .where("normal_temperature is not null")
             .select("station", "year", "month", "mean_temperature", "normal_temperature",
                     (F.col("mean_temperature") - F.col("normal_temperature")).alias("anomaly")))
 

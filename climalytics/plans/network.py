@@ -123,3 +123,50 @@ SELECT year, month, latitude, longitude,
        min(km) AS nearest_km, count(*) AS n_stations
 FROM m JOIN k ON m.station = k.station GROUP BY ALL
 """
+
+
+def complete_daily_temperature(temps: DataFrame, stations: DataFrame, within_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """A temperature and its ``source`` for every day from a station's first to its last midrange.
+
+    Days without a midrange take the station's normal of the month name plus the mean anomaly of
+    the neighbours that day (``neighbours``), or the normal alone (``normal``); without a normal
+    the temperature is null (``none``).
+    """
+    days = daily_midrange(temps).select("station", "reading_date", F.month("reading_date").alias("month"), "midrange")
+    normals = days.groupBy("station", "month").agg(F.avg("midrange").alias("normal"))
+    anomalies = days.join(normals, ["station", "month"]).select(
+        F.col("station").alias("neighbour"), "reading_date", (F.col("midrange") - F.col("normal")).alias("anomaly"))
+    around = (anomalies.repartition("reading_date").join(neighbour_pairs(stations, within_km), "neighbour")
+              .groupBy("station", "reading_date").agg(F.avg("anomaly").alias("anomaly")))
+    calendar = (days.groupBy("station").agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last"))
+                .select("station", F.explode(F.sequence("first", "last")).alias("reading_date")))
+    joined = (calendar.join(days.drop("month"), ["station", "reading_date"], "left")
+              .join(around, ["station", "reading_date"], "left").withColumn("month", F.month("reading_date"))
+              .join(normals, ["station", "month"], "left"))
+    source = (F.when(F.col("midrange").isNotNull(), "observed").when(F.col("normal").isNull(), "none")
+              .when(F.col("anomaly").isNotNull(), "neighbours").otherwise("normal"))
+    return joined.select(
+        "station", "reading_date",
+        F.coalesce("midrange", F.col("normal") + F.coalesce("anomaly", F.lit(0.0))).alias("temperature"), source.alias("source"))
+
+
+def complete_daily_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complete_daily_temperature(read_table(spark, data_dir, "temperature_readings"),
+                                      read_table(spark, data_dir, "weather_stations"))
+
+
+COMPLETE_DAILY_TEMPERATURE_SQL = f"""
+WITH {_PLACES_CTE},
+pairs AS (SELECT a.station, b.station AS other FROM reg a, reg b WHERE a.station <> b.station AND {_KM} <= 100),
+n AS (SELECT station, month(reading_date) AS m, avg(mid) AS normal FROM d GROUP BY ALL),
+c AS (SELECT station, CAST(unnest(generate_series(min(reading_date)::TIMESTAMP, max(reading_date)::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM d GROUP BY station),
+x AS (SELECT pairs.station, o.reading_date, avg(o.mid - n.normal) AS anomaly
+      FROM pairs JOIN d o ON o.station = pairs.other JOIN n ON n.station = o.station AND n.m = month(o.reading_date) GROUP BY ALL)
+SELECT c.station, c.day AS reading_date, coalesce(d.mid, n.normal + coalesce(x.anomaly, 0)) AS temperature,
+       CASE WHEN d.mid IS NOT NULL THEN 'observed' WHEN n.normal IS NULL THEN 'none'
+            WHEN x.anomaly IS NOT NULL THEN 'neighbours' ELSE 'normal' END AS source
+FROM c LEFT JOIN d ON d.station = c.station AND d.reading_date = c.day
+LEFT JOIN n ON n.station = c.station AND n.m = month(c.day)
+LEFT JOIN x ON x.station = c.station AND x.reading_date = c.day
+"""

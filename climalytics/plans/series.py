@@ -1,10 +1,11 @@
-"""Long series of single stations: warming trends and yearly climate indices."""
+"""Long series of single stations: warming trends, yearly climate indices and design rainfall."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from climalytics.functions.calendar import observation_instant
 from climalytics.operators.aggregates import VALUE_SCALE, daily_totals, with_year_month
 from climalytics.operators.readings import current_values
 from climalytics.plans.climate import (
@@ -132,3 +133,56 @@ SELECT coalesce(t.station, p.station) AS station, coalesce(t.year, p.year) AS ye
   longest_dry_spell, longest_wet_spell
 FROM t FULL JOIN p ON t.station = p.station AND t.year = p.year
 """
+
+
+DURATIONS_HOURS = (1, 3, 6, 12, 24)
+RETURN_YEARS = (10, 50, 100)
+EULER_GAMMA = 0.5772156649
+
+
+def design_rainfall(rain: DataFrame, durations: tuple[int, ...] = DURATIONS_HOURS,
+                    returns: tuple[int, ...] = RETURN_YEARS) -> DataFrame:
+    """Rain of a duration to expect once in so many years, from a Gumbel distribution per station.
+
+    The wettest span of each year is found by sums over a moving range of time; the
+    distribution is fitted to the yearly maxima by their L-moments.  Null with a single year.
+    """
+    rows = current_values(rain, P_VALUE).select(
+        "station", F.year("reading_date").alias("year"), F.round(F.col(P_VALUE) * VALUE_SCALE).cast("long").alias("tenths"),
+        F.unix_timestamp(observation_instant("reading_date", "reading_time")).alias("at"))
+    time = Window.partitionBy("station", "year").orderBy("at")
+    spans = rows.select("station", "year", *(
+        F.sum("tenths").over(time.rangeBetween(0, 3600 * d - 1)).alias(str(d)) for d in durations))
+    maxima = spans.groupBy("station", "year").agg(*(F.max(str(d)).alias(str(d)) for d in durations)).select(
+        "station", F.explode(F.array(*(F.struct(F.lit(d).alias("duration_hours"), (F.col(str(d)) / VALUE_SCALE).alias("x"))
+                                       for d in durations))).alias("m")).select("station", "m.*")
+    rank = F.row_number().over(Window.partitionBy("station", "duration_hours").orderBy("x"))
+    fits = maxima.withColumn("above", (rank - 1) * F.col("x")).groupBy("station", "duration_hours").agg(
+        F.count(F.lit(1)).alias("n_years"), F.avg("x").alias("mean"), F.sum("above").alias("above"))
+    n = F.col("n_years")
+    scale = (F.try_divide(2 * F.col("above"), n * (n - 1)) - F.col("mean")) / F.log(F.lit(2.0))
+    reached = -F.log(-F.log(1 - 1 / F.col("return_years")))
+    return fits.withColumn("return_years", F.explode(F.array(*(F.lit(r) for r in returns)))).select(
+        "station", "duration_hours", "return_years", "n_years",
+        (F.col("mean") - EULER_GAMMA * scale + scale * reached).alias("rainfall"))
+
+
+def design_rainfall_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return design_rainfall(read_table(spark, data_dir, "precipitation_readings"))
+
+
+DESIGN_RAINFALL_SQL = f"""
+WITH {CURRENT_PRECIPITATION_CTE},
+r AS (SELECT station, year(reading_date) AS y, reading_date + CAST(reading_time AS INTERVAL) AS t,
+             CAST(value AS DECIMAL(18, 1)) AS v FROM pcur),
+h AS (SELECT unnest([1, 3, 6, 12, 24]) AS d),
+s AS (SELECT a.station, a.y, d, a.t, sum(b.v) AS total FROM r a, h, r b
+      WHERE b.station = a.station AND b.y = a.y AND b.t >= a.t AND b.t < a.t + to_hours(d) GROUP BY ALL),
+m AS (SELECT station, y, d, CAST(max(total) AS DOUBLE) AS x FROM s GROUP BY ALL),
+i AS (SELECT *, row_number() OVER (PARTITION BY station, d ORDER BY x) AS i FROM m),
+l AS (SELECT station, d, count(*) AS n, avg(x) AS mean,
+             (2 * sum((i - 1) * x) / nullif(count(*) * (count(*) - 1), 0) - avg(x)) / ln(2) AS scale FROM i GROUP BY ALL)
+SELECT station, CAST(d AS INTEGER) AS duration_hours, CAST(k AS INTEGER) AS return_years, n AS n_years,
+       mean - 0.5772156649 * scale - scale * ln(-ln(1 - 1 / k)) AS rainfall
+FROM l, (SELECT unnest([10, 50, 100]) AS k)
+"""

@@ -283,3 +283,18 @@ def test_linear_predictions_match_numpy(spark, sf_small):
 def test_sampled_start_is_repeatable_and_uses_points(spark, sf_small):
     first, second = (K.kmeans_fit_sampled_start_job(spark, sf_small).orderBy("cluster").collect() for _ in range(2))
     assert first == second and len(first) == 2
+
+
+def test_mixture_sizes_match_numpy(spark, sf_tiny):
+    _, _, x = _numpy_points(sf_tiny)
+    rows = G.mixture_sizes(training_points(G.read_table(spark, sf_tiny, "feature_points")), largest=3).collect()
+    for k, r in enumerate(rows, 1):
+        w, means, covs, it = _numpy_gmm(x, k)
+        density = sum(w[j] * np.exp(-0.5 * np.einsum("ni,ij,nj->n", x - means[j], np.linalg.inv(covs[j]), x - means[j]))
+                      / np.sqrt((2 * np.pi) ** 5 * np.linalg.det(covs[j])) for j in range(k))
+        assert (r.n_components, r.iterations, r.n_parameters) == (k, it, 21 * k - 1)
+        assert math.isclose(r.log_likelihood, np.log(density).sum(), rel_tol=1e-6)
+        assert math.isclose(r.bic, (21 * k - 1) * math.log(len(x)) - 2 * r.log_likelihood)
+    assert [r.selected for r in rows] == [r.bic == min(q.bic for q in rows) for r in rows]
+    few = spark.createDataFrame([(1, [0.0]), (2, [0.0]), (3, [1.0])], "point_id long, features array<double>")
+    assert [r.n_components for r in G.mixture_sizes(training_points(few, dim=1), dim=1).collect()] == [1, 2]

@@ -13,6 +13,7 @@ import pytest
 from climalytics.ml import evaluation as E
 from climalytics.plans import climate as C
 from climalytics.plans import network as N
+from climalytics.plans import screening as Q
 from climalytics.plans import series as S
 from conftest import assert_same_rows, duck_for
 
@@ -20,6 +21,9 @@ CASES = [
     (S.station_climate_indices_job, S.STATION_CLIMATE_INDICES_SQL),
     (N.station_neighbour_bias_job, N.STATION_NEIGHBOUR_BIAS_SQL),
     (N.gridded_monthly_temperature_job, N.GRIDDED_MONTHLY_TEMPERATURE_SQL),
+    (N.complete_daily_temperature_job, N.COMPLETE_DAILY_TEMPERATURE_SQL),
+    (S.design_rainfall_job, S.DESIGN_RAINFALL_SQL),
+    (Q.suspect_readings_job, Q.SUSPECT_READINGS_SQL),
     (E.knn_holdout_accuracy_job, E.KNN_HOLDOUT_ACCURACY_SQL),
 ]
 
