@@ -40,14 +40,15 @@ def first_rows(df: DataFrame, n: int, order: str = "point_id") -> list:
     return df.orderBy(order).limit(n).collect()
 
 
-def first_distinct_features(df: DataFrame, n: int, dim: int = DIM) -> np.ndarray:
-    """Features of the lowest-id rows whose features differ pairwise, in id order.
+def first_distinct_features(df: DataFrame, n: int, dim: int = DIM, fewer: bool = False) -> np.ndarray:
+    """Features of the ``n`` lowest-id rows whose features differ pairwise, in id order.
 
+    If there are not as many, this fails, or returns those there are if ``fewer`` will do.
     Equal features are reduced to their lowest id in Spark, so each task sends n rows at most.
     """
     xs = coords(dim)
     rows = df.groupBy(*xs).agg(F.min("point_id").alias("point_id")).orderBy("point_id").limit(n).collect()
-    if len(rows) < n:
+    if len(rows) < n and not fewer:
         raise ValueError(f"fewer than {n} distinct points")
     return np.array([[float(r[f"x{i}"]) for i in range(dim)] for r in rows])
 

@@ -14,7 +14,9 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climalytics.functions.vectors import coords
 from climalytics.ml.common import (DIM, first_distinct_features, load_json, persisted, save_json,
@@ -194,24 +196,78 @@ def gmm_log_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_gmm(points).log_likelihood_frame(points)
 
 
-def mixture_sizes(points: DataFrame, largest: int = 6, dim: int = DIM) -> DataFrame:
+def _moments(data: DataFrame, models: list[GaussianMixture], shift: np.ndarray) -> list[tuple]:
+    """Per model, from one pass: log-likelihood, and the responsibilities' sums of 1, y and y y^T.
+
+    y is a point minus ``shift``.  Each task folds its batches with NumPy into one number per sum.
+    """
+    dim = len(shift)
+    names = [f"x{i}" for i in range(dim)]
+    sizes = [1 + m.k * (1 + dim + dim * dim) for m in models]
+    terms = [(np.log(m.weights) - 0.5 * (dim * np.log(2 * np.pi) + np.linalg.slogdet(m.covariances)[1]),
+              m.means, np.linalg.inv(np.linalg.cholesky(m.covariances))) for m in models]
+
+    def fold(batches):
+        total = np.zeros(sum(sizes))
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float)
+            y, parts = x - shift, []
+            for constant, means, roots in terms:
+                logs = constant - 0.5 * np.stack(
+                    [(((x - mean) @ root.T) ** 2).sum(axis=1) for mean, root in zip(means, roots)], axis=1)
+                top = logs.max(axis=1, keepdims=True)
+                r = np.exp(logs - top)
+                whole = r.sum(axis=1, keepdims=True)
+                r /= whole
+                parts += [(top + np.log(whole)).sum(keepdims=True).ravel(), r.sum(axis=0), (r.T @ y).ravel(),
+                          *(((r[:, j, None] * y).T @ y).ravel() for j in range(len(means)))]
+            total += np.concatenate(parts)
+        yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+
+    sums = np.zeros(sum(sizes))
+    for r in data.mapInPandas(fold, "place long, value double").groupBy("place").agg(F.sum("value")).collect():
+        sums[r[0]] = r[1]
+    out = []
+    for model, own in zip(models, np.split(sums, np.cumsum(sizes)[:-1])):
+        s0, s1, s2 = np.split(own[1:], [model.k, model.k * (1 + dim)])
+        out.append((own[0], s0, s1.reshape(-1, dim), s2.reshape(-1, dim, dim)))
+    return out
+
+
+def mixture_sizes(points: DataFrame, largest: int = 6, dim: int = DIM, tol: float = 1e-3, max_iter: int = 100,
+                  reg: float = 1e-6) -> DataFrame:
     """Mixtures of 1 to ``largest`` components compared by the Bayesian information criterion.
 
+    All sizes are fitted side by side as :func:`fit_gmm` fits one, a pass over the data for each step.
     Sizes for which there are too few distinct points are absent; the least criterion is ``selected``.
     """
-    data, rows = persisted(points), []
+    data, models = persisted(points.select("point_id", *coords(dim))), []
     try:
-        for k in range(1, largest + 1):
-            try:
-                model = fit_gmm(data, k, dim=dim)
-            except ValueError:  # fewer than k distinct points
-                break
-            fit = model.log_likelihood_frame(data).first()
-            n_parameters = k * (1 + dim + dim * (dim + 1) // 2) - 1
-            rows.append((k, model.iterations, fit.log_likelihood, n_parameters,
-                         n_parameters * float(np.log(fit.n_points)) - 2 * fit.log_likelihood))
+        n = data.count()
+        starts = first_distinct_features(data, largest, dim, fewer=True)
+        for k in range(1, len(starts) + 1):
+            models.append(GaussianMixture(np.full(k, 1.0 / k), starts[:k], np.array([np.eye(dim)] * k), 0, dim))
+        x, active = data.select(*coords(dim)), list(range(len(models)))
+        while active:
+            left = []
+            for i, (_, s0, s1, s2) in zip(active, _moments(x, [models[i] for i in active], starts[0])):
+                old, mean = models[i], s1 / s0[:, None]
+                new = GaussianMixture(
+                    s0 / n, mean + starts[0],
+                    s2 / s0[:, None, None] - mean[:, :, None] * mean[:, None, :] + reg * np.eye(dim), old.iterations + 1, dim)
+                models[i] = new
+                change = sum(np.abs(getattr(new, f) - getattr(old, f)).sum() for f in ("weights", "means", "covariances"))
+                if change > tol and new.iterations < max_iter:
+                    left.append(i)
+            active = left
+        fits = [m[0] for m in _moments(x, models, starts[0])] if models else []
     finally:
         data.unpersist()
+    rows = []
+    for model, likelihood in zip(models, fits):
+        n_parameters = model.k * (1 + dim + dim * (dim + 1) // 2) - 1
+        rows.append((model.k, model.iterations, float(likelihood), n_parameters,
+                     n_parameters * float(np.log(n)) - 2 * float(likelihood)))
     best = min(rows, key=lambda r: r[-1], default=None)
     return points.sparkSession.createDataFrame(
         [(*r, r is best) for r in rows],
