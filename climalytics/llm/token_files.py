@@ -95,7 +95,8 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
                     pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(own[:-1], own[1:])], pa.binary())],
                     ["doc_id", "start", "ids"])
 
-    return shards.repartition("shard").mapInArrow(read, "doc_id long, start long, ids binary")
+    # The list is short and each row stands for a large file, so the number of tasks is set by hand.
+    return shards.repartition(max(shards.count(), 1), "shard").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
