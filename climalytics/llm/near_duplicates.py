@@ -6,8 +6,9 @@ linked documents form components.  The search is exact.
 1. Every text becomes the set of its shingle hashes.  Documents with equal sets are
    one node, named by the smallest doc_id.
 2. Sets that reach 0.8 share a member among the first fifth of each in any common order
-   of hashes, so nodes meet in blocks named by those members.  The order puts the most
-   common shingles last: a passage that millions of documents share makes no block.
+   of hashes, so nodes meet at those members.  The order puts common shingles last: a
+   passage that millions of documents share brings none of them together.  Near copies
+   meet at many members; all members with the same smallest node form one block.
 3. In each block every node is compared with the block's first one, and the links found
    join nodes into components.  A group of thousands of near copies closes here, with a
    number of comparisons that grows with its size and not with its square.
@@ -33,12 +34,9 @@ from climalytics.llm.count_tree import (
     CountTree, fine_counts, group_counts, most_shared, most_shared_fine, read_counts)
 from climalytics.llm.text import Hasher, mix, shingle_sets
 
-# Shingles counted as common: the most frequent ones among the LEADING smallest hashes of
-# every node, if at least COMMON_NODES nodes hold them there; at most COMMON_KEPT, which
-# bounds what is sent to the tasks to a megabyte.  The choice only orders the search.
-LEADING = 16
-COMMON_NODES = 3
-COMMON_KEPT = 1 << 17
+# A shingle counts as common if at least COMMON_DOCUMENTS documents hold it in the first third of
+# their hashes; that third is what the search can come to order by.
+COMMON_DOCUMENTS = 4
 
 # Blocks of more nodes than this are searched in pages of about this size.
 PAGE_NODES = 4096
@@ -52,25 +50,23 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def shingle_profiles(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, fingerprint, counts, leading) of every row of (doc_id, text)."""
+    """(doc_id, n_shingles, fingerprint, counts) of every row of (doc_id, text)."""
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            size, print_, counts, leading = [], [], [], []
+            size, print_, counts = [], [], []
             for own in shingle_sets(batch.column(1), hasher):
                 size.append(len(own))
                 print_.append(np.add.reduce(mix(own + np.uint64(len(own)))))
                 counts.append(group_counts(own).tobytes())
-                leading.append(own[:LEADING])
             yield pa.record_batch([
                 batch.column(0), pa.array(size, pa.int64()),
                 pa.array(np.array(print_, np.uint64).view(np.int64)),
-                pa.array(counts, pa.binary()), _lists(leading)],
-                ["doc_id", "n_shingles", "fingerprint", "counts", "leading"])
+                pa.array(counts, pa.binary())], ["doc_id", "n_shingles", "fingerprint", "counts"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        profiles, "doc_id long, n_shingles long, fingerprint long, counts binary, leading array<long>")
+        profiles, "doc_id long, n_shingles long, fingerprint long, counts binary")
 
 
 def _block_keys(docs: DataFrame, common: np.ndarray) -> DataFrame:
@@ -82,11 +78,8 @@ def _block_keys(docs: DataFrame, common: np.ndarray) -> DataFrame:
             found = []
             for own in shingle_sets(batch.column(1), hasher):
                 length = len(own) - -(-4 * len(own) // 5) + 1 if len(own) else 0
-                if len(common) and len(own):
-                    at = np.minimum(np.searchsorted(common, own), len(common) - 1)
-                    last = common[at] == own
-                    own = np.concatenate([own[~last], own[last]])
-                found.append(own[:length])
+                last = hits(common, mix(own))
+                found.append(np.concatenate([own[~last], own[last]])[:length])
             yield pa.record_batch([batch.column(0), _lists(found)], ["doc_id", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -110,11 +103,23 @@ def _shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         sets, "doc_id long, fine binary, shingles array<long>").join(wanted, "doc_id", "left_semi")
 
 
-def _common_shingles(nodes: DataFrame) -> np.ndarray:
-    rows = (nodes.select(F.explode("leading").alias("key")).groupBy("key").count()
-            .where(F.col("count") >= COMMON_NODES).orderBy(F.desc("count"), "key")
-            .limit(COMMON_KEPT).select("key").toPandas())
-    return np.sort(rows["key"].to_numpy(np.int64).view(np.uint64))
+def _common_shingles(docs: DataFrame) -> np.ndarray:
+    """Table of bits that marks the common shingles.
+
+    Some others share a bit with a common one and are ordered as common too.  That is harmless,
+    as the order is still the same for all documents.
+    """
+
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            own = [x[:len(x) // 3 + 1] for x in shingle_sets(batch.column(0), hasher)]
+            keys = mix(np.concatenate(own)) if own else np.empty(0, np.uint64)
+            yield pa.record_batch([pa.array(keys.view(np.int64))], ["hash"])
+
+    keys = docs.select(F.col("text").cast("string")).mapInArrow(leading, "hash long")
+    common = keys.groupBy("hash").count().where(F.col("count") >= COMMON_DOCUMENTS).select("hash")
+    return bit_table(stored(common, "common"), "hash")
 
 
 def _within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -165,20 +170,20 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 def _across_components(shared: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs of one block and two components that the count-vector tree lets through."""
     member = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "hub", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     # Blocks with the same members are searched once.
-    blocks = (member.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+    blocks = (member.groupBy("hub").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("who"),
                                         F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low < high").groupBy("members", "who").agg(F.min("key").alias("key"))
-              .select("key", F.ceil(F.col("members") / PAGE_NODES).alias("pages")))
-    rows = member.join(blocks, "key").join(nodes.select("doc_id", "n_shingles", "counts"), "doc_id")
+              .where("low < high").groupBy("members", "who").agg(F.min("hub").alias("hub"))
+              .select("hub", F.ceil(F.col("members") / PAGE_NODES).alias("pages")))
+    rows = member.join(blocks, "hub").join(nodes.select("doc_id", "n_shingles", "counts"), "doc_id")
     # Similar sizes lie in the same or the next band, as each band spans a factor of 1.26.
     rows = rows.withColumn("band", F.floor(F.log("n_shingles") / F.log(F.lit(1.26))))
     points = rows.withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages")).withColumn("query", F.lit(False))
     queries = (rows.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
                .withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
                .withColumn("query", F.lit(True)))
-    columns = [F.xxhash64("key", "band", "page").alias("block"), "doc_id", "n_shingles", "component", "counts", "query"]
+    columns = [F.xxhash64("hub", "band", "page").alias("block"), "doc_id", "n_shingles", "component", "counts", "query"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
@@ -213,16 +218,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(named.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("first_id")), "classes")
     nodes = (named.join(classes.select(F.col("first_id").alias("doc_id"), "fingerprint", "n_shingles"),
                         ["doc_id", "fingerprint", "n_shingles"], "left_semi").dropDuplicates(["doc_id"]))
-    nodes = stored(nodes.select("doc_id", "n_shingles", "counts", "leading"), "nodes")
+    nodes = stored(nodes.select("doc_id", "n_shingles", "counts"), "nodes")
 
-    keyed = (_block_keys(docs, _common_shingles(nodes)).join(nodes.select("doc_id"), "doc_id", "left_semi")
+    keyed = (_block_keys(docs, _common_shingles(docs)).join(nodes.select("doc_id"), "doc_id", "left_semi")
              .select("doc_id", F.explode("keys").alias("key")))
     shared = stored(keyed.selectExpr(
-        "key", "doc_id", "min(doc_id) over (partition by key) as hub",
-        "max(doc_id) over (partition by key) as other").where("hub < other").drop("other")
-        .distinct(), "blocks")  # repeated rows enter a block once
+        "doc_id", "min(doc_id) over (partition by key) as hub",
+        "max(doc_id) over (partition by key) as other").where("hub < other").drop("other").distinct(), "blocks")
 
-    starts = shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    starts = shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
     links = stored(_verified(starts, nodes, docs), "links")
     across = _verified(_across_components(shared, nodes, components(links)), nodes, docs)
     reached = components(links.unionAll(across))
