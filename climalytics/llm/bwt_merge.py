@@ -4,7 +4,8 @@ Each shard of short texts is sorted alone.  The merged order of all suffixes is
 without comparing any: starting from the shards laid end to end, every pass deals the
 positions out by the character in front of them, which settles one more leading character
 of every suffix.  The passes also carry which neighbours still agree, so after ``depth``
-passes the intervals of suffixes with a common prefix of that length are known.
+passes the intervals of suffixes with a common prefix of that length are known.  Suffixes that
+agree with no other leave the passes.
 """
 
 from __future__ import annotations
@@ -39,30 +40,31 @@ def shard_transform(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def common_prefix_groups(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """(group, place) over all suffixes in merged order.
+    """(group, place) in merged order of the suffixes that share their first ``depth`` bytes.
 
-    ``place`` is the suffix's position in the shards laid end to end; suffixes share a group
-    if their first ``depth`` bytes agree and no text ends before.
+    ``place`` is the suffix's position in the shards laid end to end.  Suffixes that no other
+    one agrees with are absent.  They leave as soon as they stand alone, since whatever is
+    longer by characters in front stands alone too; later passes only deal out the repeats.
     """
-    symbols = np.concatenate(transforms)
+    symbols, longer, base = np.concatenate(transforms), [], 0
     used = np.unique(symbols)
     if len(used) <= 256:  # one-byte symbols sort in one counting pass
         symbols = np.searchsorted(used, symbols).astype(np.uint8)
-    small = np.uint8 if len(transforms) <= 256 else np.uint16
-    shard = np.repeat(np.arange(len(transforms), dtype=small), [len(t) for t in transforms])
-    marks = np.concatenate([np.full(int((t == 0).sum()), i, small) for i, t in enumerate(transforms)])
-    n, place = len(marks), np.empty(len(symbols), np.int32)
-    counted = np.arange(len(symbols), dtype=np.int32)
-    group = np.zeros(len(symbols), np.int32)
+    for size in map(len, transforms):  # where the suffix with one more character stands in its shard
+        own = np.empty(size, np.int32)
+        own[np.argsort(symbols[base:base + size], kind="stable")] = np.arange(base, base + size, dtype=np.int32)
+        longer.append(own)
+        base += size
+    longer = np.concatenate(longer)
+    place, group = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
     for _ in range(depth):
-        place[np.argsort(shard, kind="stable")] = counted
         front = symbols[place]
-        order = np.argsort(front, kind="stable")[n:]  # suffixes that are only a mark come first, as dealt
+        order = np.argsort(front, kind="stable")[np.count_nonzero(front == 0):]  # no text goes on before its start
         front, before = front[order], group[order]
-        shard = np.concatenate([marks, shard[order]])
-        differs = np.append(True, (front[1:] != front[:-1]) | (before[1:] != before[:-1]))
-        group = np.concatenate([counted[:n], n - 1 + np.cumsum(differs, dtype=np.int32)])
-    place[np.argsort(shard, kind="stable")] = counted
+        fresh = np.ones(len(order) + 1, bool)
+        fresh[1:-1] = (front[1:] != front[:-1]) | (before[1:] != before[:-1])
+        repeats = ~(fresh[:-1] & fresh[1:])
+        place, group = longer[place[order[repeats]]], np.cumsum(fresh[:-1], dtype=np.int32)[repeats]
     return group, place
 
 
@@ -81,11 +83,11 @@ def smallest_owner(texts: list[bytes], owner: np.ndarray, depth: int, shard_byte
     if not arrays:
         return []
     group, place = common_prefix_groups(transforms, depth)
+    by_position = np.repeat(owner, sizes + 1)
     position = np.concatenate(arrays)[place]
     text_start = np.concatenate(spans)
-    owners = np.repeat(owner, sizes + 1)[position]
-    cut = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-    least = np.repeat(np.minimum.reduceat(owners, cut), np.diff(np.append(cut, len(group))))
-    by_position = np.empty(len(least), np.int64)
-    by_position[position] = least
+    if len(group):
+        cut = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        least = np.minimum.reduceat(by_position[position], cut)
+        by_position[position] = np.repeat(least, np.diff(np.append(cut, len(group))))
     return [by_position[s:s + max(n - depth + 1, 0)] for s, n in zip(text_start.tolist(), sizes.tolist())]

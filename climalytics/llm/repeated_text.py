@@ -52,10 +52,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray, hasher: Hasher) -> tuple[np.n
 
 
 def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """(doc_id, anchors): per document and bucket, packed anchors that another document has.
+    """(doc_id, anchors): per document, packed anchors that another document has.
 
-    Anchors travel packed in arrays, one row per batch and bucket.  Those that repeat inside
-    a batch are settled there and travel once, so a passage in every document is no hot key.
+    Anchors travel packed in arrays, to their buckets with one row per batch and bucket and back
+    with one per bucket and part of the documents.  Those that repeat inside a batch are settled
+    there and travel once, so a passage in every document is no hot key.
     """
 
     def packed(found: np.ndarray, ids: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
@@ -111,6 +112,20 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         shared[1:] |= same
         shared[:-1] |= same
         found, ids = found[shared], ids[shared]
+        part = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        found, ids, part = found[order], ids[order], part[order]
+        begin = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+        for a, b in zip(begin.tolist(), np.append(begin[1:], len(part)).tolist()):
+            yield pa.record_batch([pa.array(part[a:a + 1]), pa.array([found[a:b].tobytes()], pa.binary()),
+                                   pa.array([ids[a:b].tobytes()], pa.binary())], ["part", "found", "ids"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(np.frombuffer(f.as_py(), np.uint64), np.frombuffer(i.as_py(), np.int64))
+                for batch in batches for f, i in zip(batch.column(1), batch.column(2))]
+        if not rows:
+            return
+        found, ids = (np.concatenate(x) for x in zip(*rows))
         order = np.argsort(ids, kind="stable")
         found, ids = found[order], ids[order]
         cut = np.append(np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[:len(ids)]), len(ids))
@@ -122,7 +137,8 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
 
     return (docs.select("doc_id", "text")
             .mapInArrow(send, "bucket int, settled boolean, found binary, ids binary")
-            .repartition(buckets, "bucket").mapInArrow(match, "doc_id long, anchors binary"))
+            .repartition(buckets, "bucket").mapInArrow(match, "part int, found binary, ids binary")
+            .repartition(buckets, "part").mapInArrow(gather, "doc_id long, anchors binary"))
 
 
 def _stretches(candidates: DataFrame, buckets: int, parts: int) -> DataFrame:
@@ -161,7 +177,7 @@ def _stretches(candidates: DataFrame, buckets: int, parts: int) -> DataFrame:
                     if b <= a:
                         continue
                     mine = key[a:b]
-                    hit = np.isin(mine, np.frombuffer(b"".join(lists[row + i]), np.uint64))
+                    hit = np.isin(mine, np.frombuffer(lists[row + i], np.uint64))
                     new = np.append(True, mine[1:] != mine[:-1])
                     begin = np.flatnonzero(new)
                     stop = np.append(begin[1:], len(mine))
@@ -251,11 +267,9 @@ def changed_texts(docs: DataFrame) -> DataFrame:
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     copies = prints.join(firsts, "print").where("doc_id > first_id").select("doc_id", "n_bytes").dropDuplicates(["doc_id"])
     copies = stored(copies, "copies")
-    lists = (_shared_anchors(long, buckets).join(copies, "doc_id", "left_anti")
-             .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")))
+    lists = _shared_anchors(long, buckets).join(copies, "doc_id", "left_anti")
     candidates = stored(long.join(lists, "doc_id"), "candidates")
-    count = F.aggregate("anchors", F.lit(0), lambda n, x: n + F.length(x)) / 8
-    pieces = candidates.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    pieces = candidates.agg(F.coalesce(F.sum(F.length("anchors")), F.lit(0))).first()[0] / 8
     tasks = int(pieces * PIECE_BYTES // TASK_BYTES) + 1
     ranges = _repeated_ranges(_stretches(candidates, buckets, 4 * tasks), tasks)
     spans = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
