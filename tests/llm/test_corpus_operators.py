@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -290,8 +291,9 @@ def test_context_tree_is_a_distribution_and_prefers_its_corpus():
 
 
 def test_scores_use_every_counted_sequence(docs, monkeypatch):
-    """However few scores are sent to the tasks, texts score as under one tree of all counts."""
-    monkeypatch.setattr(context_tree, "TREE_SEQUENCES", 50)
+    """In however many pieces and copies of the model, texts score as under one tree of all counts."""
+    monkeypatch.setattr(context_tree, "SCORED_BYTES", 3000)
+    monkeypatch.setattr(context_tree, "PIECES_A_COPY", 4)
     known = docs.where("doc_id % 4 != 0")
     counts = context_tree.corpus_counts(known)
     rows = counts.where("kind = 1").toPandas()
@@ -300,8 +302,15 @@ def test_scores_use_every_counted_sequence(docs, monkeypatch):
         own, back = np.unique(items & np.uint64((1 << 8 * (d + 1)) - 1), return_inverse=True)
         depths.append((own, np.bincount(back, rows["n"])))
     tree = context_tree.build_tree(depths)
-    found = {r.doc_id: r.score for r in context_tree.text_scores(docs, counts).collect()}
+    scored = {r.doc_id: r for r in context_tree.text_scores(docs, counts).collect()}
+    found = {i: r.score for i, r in scored.items()}
+    seen = Counter(w for r in known.collect() for w in [*re.findall(WORD, lower(r.text or "")), None])
+    size = sum(seen.values()) + len(seen) + 1
     for r in docs.collect():
+        own = [seen[w] for w in [*re.findall(WORD, lower(r.text or "")), None]]
+        row = scored[r.doc_id]
+        assert (row.n_tokens, row.n_known) == (len(own), sum(c > 0 for c in own))
+        assert np.isclose(row.base_score, sum(np.log10((c + 1) / size) for c in own))
         data = np.frombuffer((r.text or "").encode(), np.uint8)
         packed, _ = context_tree.byte_sequences(data, np.array([0, len(data)]))
         assert np.isclose(found[r.doc_id], tree.log10(packed).sum(), rtol=1e-6)
