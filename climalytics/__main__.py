@@ -17,7 +17,7 @@ from climalytics.sources.sinks import write_csv
 
 MODULES = [f"climalytics.{m}" for m in (
     "plans.climate", "plans.stations", "plans.forecast", "plans.bandwidths", "plans.series", "plans.network",
-    "plans.screening", "plans.storage", "sources.feeds", "ml.kmeans", "ml.gmm", "ml.linear", "ml.neighbours",
+    "plans.revisions", "plans.heat_waves", "plans.screening", "plans.storage", "sources.feeds", "ml.kmeans", "ml.gmm", "ml.linear", "ml.neighbours",
     "ml.naive_bayes", "ml.evaluation", "streaming.jobs")]
 
 
