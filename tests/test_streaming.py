@@ -146,6 +146,22 @@ def test_correction_can_clear_a_month(spark, scratch_dir):
     assert counts == [[(2000, 1, 1)], [], []]
 
 
+def test_late_rows_join_storms_and_corrections_split_them(spark, scratch_dir):
+    """Readings made up for the test, delivered one file at a time to a job that restarts each time."""
+    source, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "job")
+    storms = []
+    loads = [[("2000-01-05", "20:00:00", 1.0), ("2000-01-06", "06:00:00", 2.5), ("2000-01-06", "03:00:00", 0.0)],
+             [("2000-01-06", "00:30:00", 0.3)], [("2000-01-06", "00:30:00", 0.0)], [("2000-01-05", "20:00:00", 0.0)]]
+    for i, rows in enumerate(loads):
+        spark.createDataFrame([(1, *r, f"2000-02-{i + 1:02d}") for r in rows],
+                              "station long, d string, reading_time string, precipitation double, r string").selectExpr(
+            "station", "date(d) as reading_date", "reading_time", "precipitation", "'G' as quality",
+            "timestamp(r) as received_at").coalesce(1).write.mode("append").parquet(f"{source}/precipitation_readings.parquet")
+        found = SJ.stream_rain_storms(spark, source, root).orderBy("storm_start").collect()
+        storms.append([(r.n_readings, r.total, r.peak) for r in found])
+    assert storms == [[(1, 1.0, 1.0), (1, 2.5, 2.5)], [(3, 3.8, 2.5)], [(1, 1.0, 1.0), (1, 2.5, 2.5)], [(1, 2.5, 2.5)]]
+
+
 def test_stream_results_match_sql(spark, sf_tiny):
     from climalytics.plans import storage as ST
     from conftest import duck_for
@@ -154,6 +170,7 @@ def test_stream_results_match_sql(spark, sf_tiny):
     cases = [
         (SJ.stream_late_readings_job, SJ.STREAM_LATE_READINGS_SQL),
         (SJ.stream_daily_station_extremes_job, SJ.STREAM_DAILY_STATION_EXTREMES_SQL),
+        (SJ.stream_rain_storms_job, SJ.STREAM_RAIN_STORMS_SQL),
         (ST.write_readings_by_year_job, ST.WRITE_READINGS_BY_YEAR_SQL),
     ]
     for job, sql in cases:
