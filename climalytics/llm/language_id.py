@@ -58,15 +58,22 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def fit_language_codes(docs: DataFrame) -> dict | None:
-    """Fit on the rows of ``docs`` (doc_id, text, lang) with a text and a language."""
+    """Fit on the rows of ``docs`` (doc_id, text, lang) with a text and a language.
+
+    Rows that repeat a doc_id within a language count once, by their smallest text.
+    """
     known = docs.where("lang is not null and text is not null").select(
         F.col("lang").cast("string").alias("lang"), "doc_id", F.col("text").cast("string").alias("text"))
     names = sorted(r[0] for r in known.select("lang").distinct().collect())
     if not names:
         return None
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (known.select("lang", "doc_id").withColumn("place", F.row_number().over(drawn))
-           .where(F.col("place") <= max(FIT_DOCUMENTS // len(names), 1)).select("lang", "doc_id"))
+    # A threshold on the hash leaves a few times the wanted documents, so ranking them is cheap.
+    wanted, place = max(FIT_DOCUMENTS // len(names), 1), F.xxhash64("doc_id")
+    shares = known.groupBy("lang").agg((4.0 * wanted / F.greatest(F.approx_count_distinct("doc_id"), F.lit(1))).alias("share"))
+    drawn = (known.join(F.broadcast(shares), "lang").where(place / 2.0 ** 64 + 0.5 < F.col("share"))
+             .groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
+             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id")))
+             .where(F.col("place") <= wanted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +84,7 @@ def fit_language_codes(docs: DataFrame) -> dict | None:
                 yield pa.record_batch([batch.column(0).slice(row, 1), pa.array([share.tobytes()], pa.binary())],
                                       ["lang", "shares"])
 
-    rows = known.join(ids, ["lang", "doc_id"]).select("lang", "text").mapInArrow(
+    rows = drawn.select("lang", "text").mapInArrow(
         count, "lang string, shares binary").collect()
     x = np.stack([np.frombuffer(r[1], np.float32) for r in rows])
     scale = 1 / np.sqrt(x.mean(axis=0) + 1e-6)

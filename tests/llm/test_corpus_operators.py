@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from climalytics.llm import (
@@ -316,6 +317,12 @@ def test_scores_use_every_counted_sequence(docs, monkeypatch):
         assert np.isclose(found[r.doc_id], tree.log10(packed).sum(), rtol=1e-6)
 
 
+def test_repeated_rows_do_not_change_the_language_model(docs):
+    known = docs.where("length(text) > 50").withColumn("lang", F.expr("if(doc_id % 2 = 0, 'a', 'b')"))
+    once, often = (language_id.fit_language_codes(d) for d in (known, known.union(known).union(known.where("doc_id < 30"))))
+    assert np.allclose(once["bits"], often["bits"], atol=1e-3) and np.allclose(once["bias"], often["bias"])
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicates(none).count() == 0
