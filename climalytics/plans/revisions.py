@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climalytics.operators.aggregates import VALUE_SCALE, with_year_month
-from climalytics.operators.readings import DAY_KEY, READING_KEY
+from climalytics.operators.readings import DAY_KEY, READING_KEY, day_partitions
 from climalytics.plans.climate import daily_midrange
 from climalytics.plans.network import station_neighbour_bias
 from climalytics.session import scratch_path
@@ -31,7 +31,7 @@ def monthly_temperature_revisions(temps: DataFrame) -> DataFrame:
     first_seen = F.add_months(F.greatest(F.trunc("received_at", "month"), F.trunc("reading_date", "month")), 1)
     arrived = F.struct("received_at", F.round(F.col("air_temperature") * VALUE_SCALE).cast("long").alias("tenths"))
     reading = Window.partitionBy(*READING_KEY).orderBy("since")
-    values = (temps.where("air_temperature is not null").repartition(*DAY_KEY)
+    values = (temps.where("air_temperature is not null").repartition(day_partitions(temps), *DAY_KEY)
               .groupBy(*READING_KEY, first_seen.alias("since")).agg(F.max(arrived).alias("last"))
               .select(*READING_KEY, "since", F.lead("since").over(reading).alias("until"), "last.tenths"))
     editions = values.select(*DAY_KEY, F.col("since").alias("edition")).distinct()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from climalytics.functions.calendar import observation_instant
 from climalytics.operators.loads import Loads
-from climalytics.operators.readings import READING_KEY, current_rows, current_values, distinct_readings
+from climalytics.operators.readings import (
+    READING_KEY, current_rows, current_values, day_partitions, distinct_readings)
 from climalytics.session import scratch_path
 from climalytics.sources.tables import VALUE_COLUMN, read_table
 
@@ -214,7 +215,7 @@ def quality_report(readings: DataFrame, value: str, source: str, stations: DataF
             observation_instant("reading_date", "reading_time") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS"))
     # One exchange on (station, reading_date) serves both the identical-row and
     # the per-reading aggregates, whose keys both start with it.
-    identical = (readings.repartition("station", "reading_date")
+    identical = (readings.repartition(day_partitions(readings), "station", "reading_date")
                  .groupBy(*READING_KEY, value, "quality", "received_at")
                  .agg(F.count(F.lit(1)).alias("c")))
     per_reading = (identical.groupBy(*READING_KEY)
