@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalytics.functions.geo import EARTH_RADIUS_KM, haversine_km
+from climalytics.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_km_array
 from climalytics.functions.kernels import gaussian_kernel
 from climalytics.plans.climate import CURRENT_TEMPERATURE_CTE, daily_midrange, monthly_mean_temperature
 from climalytics.plans.forecast import H_DISTANCE_KM
@@ -13,6 +15,10 @@ from climalytics.plans.stations import STATION_REGISTER_SQL, station_register
 from climalytics.sources.tables import read_table
 
 NEIGHBOUR_KM = 100.0
+# Regions in which stations meet their neighbours are this many times as wide as the radius.
+REGION_WIDTHS = 4
+# Stations whose distances to all others of their region are held at a time.
+STATIONS_AT_ONCE = 256
 
 
 def located_stations(stations: DataFrame) -> DataFrame:
@@ -39,21 +45,87 @@ def neighbour_pairs(stations: DataFrame, within_km: float = NEIGHBOUR_KM) -> Dat
             .where(F.col("km") <= within_km))
 
 
+def _regions(stations: DataFrame, within_km: float) -> DataFrame:
+    """``station, latitude, longitude, region, home``: a station's own region and those it is a neighbour to.
+
+    Regions are cubes, as in ``neighbour_pairs``, and only those that hold stations.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = dict(zip("xyz", (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))))
+    cube = lambda a, km: F.floor((a * EARTH_RADIUS_KM + km) / (REGION_WIDTHS * within_km))
+    placed = located_stations(stations).withColumn("own", F.concat_ws(" ", *(cube(a, 0) for a in axes.values())))
+    reached = placed
+    for name, a in axes.items():
+        reached = reached.withColumn(name, F.explode(F.sequence(cube(a, -within_km), cube(a, within_km))))
+    return (reached.withColumn("region", F.concat_ws(" ", *axes))
+            .join(placed.select(F.col("own").alias("region")).distinct(), "region", "left_semi")
+            .select("station", "latitude", "longitude", "region", (F.col("own") == F.col("region")).alias("home")))
+
+
+def with_neighbour_means(days: DataFrame, stations: DataFrame, within_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """``days`` (station, reading_date, value) with ``around``, the mean value of the neighbours that day.
+
+    A value may be null, a station has one row a day, and ``around`` is null where no neighbour
+    has a value.  The days of a region and year meet in one task, which adds up the neighbours of
+    all its stations as a matrix product.  So what is shuffled follows the number of days, not
+    that of neighbours, which rises with the square of the stations.
+    """
+
+    def means(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        station, lat, lon = (rows[c].to_numpy() for c in ("station", "latitude", "longitude"))
+        days = rows["days"].chunk(0)
+        row = np.repeat(np.arange(len(rows)), days.value_lengths().to_numpy())
+        day, value = (days.flatten().field(i) for i in range(2))
+        known, day = value.is_valid().to_numpy(zero_copy_only=False), day.to_numpy()
+        value, first = value.to_numpy(zero_copy_only=False), day.min()
+        shape = len(rows), day.max() - first + 1
+        listed, there, total, broken = (np.zeros(shape, t) for t in (bool, float, float, float))
+        listed[row, day - first] = True
+        row, at, held = row[known], day[known] - first, value[known]
+        finite = np.isfinite(held)
+        there[row, at], total[row, at], broken[row, at] = 1, np.where(finite, held, 0), ~finite
+        own = np.full(shape, np.nan)
+        own[row, at] = held
+        home, parts = np.flatnonzero(rows["home"].to_numpy()), []
+        for i in range(0, len(home), STATIONS_AT_ONCE):
+            mine = home[i:i + STATIONS_AT_ONCE]
+            near = haversine_km_array(lat[mine, None], lon[mine, None], lat, lon) <= within_km
+            near[np.arange(len(mine)), mine] = False
+            near = near.astype(float)
+            n, added = near @ there, near @ total
+            if not finite.all():
+                added[near @ broken > 0] = np.nan
+            s, d = np.nonzero(listed[mine])
+            at, n = mine[s], n[s, d]
+            parts.append(pa.table({
+                "station": station[at], "reading_date": pa.array((d + first).astype(np.int32)).cast(pa.date32()),
+                "value": pa.array(own[at, d], mask=there[at, d] == 0),
+                "around": pa.array(added[s, d] / np.maximum(n, 1), mask=n == 0)}))
+        return pa.concat_tables(parts) if parts else pa.table({
+            "station": pa.array([], pa.int64()), "reading_date": pa.array([], pa.date32()),
+            "value": pa.array([], pa.float64()), "around": pa.array([], pa.float64())})
+
+    day = F.struct(F.unix_date("reading_date").alias("day"), F.col("value").cast("double").alias("value"))
+    years = (days.select("station", F.year("reading_date").alias("year"), day.alias("day")).repartition("station", "year")
+             .groupBy("station", "year").agg(F.collect_list("day").alias("days")))
+    # Stations without a place have no neighbours and meet nobody.
+    nowhere = F.lit(float("nan"))
+    return (years.join(_regions(stations, within_km), "station", "left")
+            .select("station", "year", "days", F.coalesce("region", F.col("station").cast("string")).alias("region"),
+                    F.coalesce("latitude", nowhere).alias("latitude"), F.coalesce("longitude", nowhere).alias("longitude"),
+                    F.coalesce("home", F.lit(True)).alias("home"))
+            .groupBy("region", "year").applyInArrow(means, "station long, reading_date date, value double, around double"))
+
+
 def station_neighbour_bias(temps: DataFrame, stations: DataFrame, within_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Per station and year, how far its daily midranges lie from the mean of its neighbours'.
 
-    A faulty sensor or an unrecorded move shows as a lasting difference.  Every midrange is sent
-    to the stations it is a neighbour of and to its own; as the days are partitioned by date, the
-    means per station and day need no further shuffle where Spark can broadcast the pairs.
+    A faulty sensor or an unrecorded move shows as a lasting difference.
     """
-    days = daily_midrange(temps).select(F.col("station").alias("neighbour"), "reading_date", "midrange")
-    pairs = neighbour_pairs(stations, within_km)
-    itself = pairs.select("station").distinct().select("station", F.col("station").alias("neighbour"))
-    own = F.col("station") == F.col("neighbour")
-    differences = (days.repartition("reading_date").join(pairs.select("station", "neighbour").unionByName(itself), "neighbour")
-                   .groupBy("station", "reading_date")
-                   .agg((F.max(F.when(own, F.col("midrange"))) - F.avg(F.when(~own, F.col("midrange")))).alias("d"))
-                   .where("d is not null"))
+    days = daily_midrange(temps).select("station", "reading_date", F.col("midrange").alias("value"))
+    differences = with_neighbour_means(days, stations, within_km).select(
+        "station", "reading_date", (F.col("value") - F.col("around")).alias("d")).where("d is not null")
     return differences.groupBy("station", F.year("reading_date").alias("year")).agg(
         F.count(F.lit(1)).alias("n_days"), F.avg("d").alias("mean_difference"),
         F.sqrt(F.avg(F.col("d") * F.col("d"))).alias("rms_difference"))
@@ -132,22 +204,20 @@ def complete_daily_temperature(temps: DataFrame, stations: DataFrame, within_km:
     the neighbours that day (``neighbours``), or the normal alone (``normal``); without a normal
     the temperature is null (``none``).
     """
-    days = daily_midrange(temps).select("station", "reading_date", F.month("reading_date").alias("month"), "midrange")
-    normals = days.groupBy("station", "month").agg(F.avg("midrange").alias("normal"))
-    anomalies = days.join(normals, ["station", "month"]).select(
-        F.col("station").alias("neighbour"), "reading_date", (F.col("midrange") - F.col("normal")).alias("anomaly"))
-    around = (anomalies.repartition("reading_date").join(neighbour_pairs(stations, within_km), "neighbour")
-              .groupBy("station", "reading_date").agg(F.avg("anomaly").alias("anomaly")))
+    days = daily_midrange(temps).select("station", "reading_date", "midrange")
+    month = F.month("reading_date").alias("month")
+    normals = days.groupBy("station", month).agg(F.avg("midrange").alias("normal"))
     calendar = (days.groupBy("station").agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last"))
                 .select("station", F.explode(F.sequence("first", "last")).alias("reading_date")))
-    joined = (calendar.join(days.drop("month"), ["station", "reading_date"], "left")
-              .join(around, ["station", "reading_date"], "left").withColumn("month", F.month("reading_date"))
-              .join(normals, ["station", "month"], "left"))
-    source = (F.when(F.col("midrange").isNotNull(), "observed").when(F.col("normal").isNull(), "none")
-              .when(F.col("anomaly").isNotNull(), "neighbours").otherwise("normal"))
-    return joined.select(
-        "station", "reading_date",
-        F.coalesce("midrange", F.col("normal") + F.coalesce("anomaly", F.lit(0.0))).alias("temperature"), source.alias("source"))
+    anomalies = (calendar.join(days, ["station", "reading_date"], "left").select("*", month)
+                 .join(normals, ["station", "month"], "left")
+                 .select("station", "reading_date", (F.col("midrange") - F.col("normal")).alias("value")))
+    missing = (with_neighbour_means(anomalies, stations, within_km).where("value is null").select("*", month)
+               .join(normals, ["station", "month"], "left"))
+    source = F.when(F.col("normal").isNull(), "none").when(F.col("around").isNotNull(), "neighbours").otherwise("normal")
+    return days.select("station", "reading_date", F.col("midrange").alias("temperature"), F.lit("observed").alias("source")).unionByName(
+        missing.select("station", "reading_date", (F.col("normal") + F.coalesce("around", F.lit(0.0))).alias("temperature"),
+                       source.alias("source")))
 
 
 def complete_daily_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,20 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark):
     assert {(r.station, r.neighbour) for r in N.neighbour_pairs(stations).collect()} == {(1, 2), (2, 1), (3, 4), (4, 3)}
 
 
+def test_neighbour_means_skip_missing_values_and_stations_without_a_place(spark):
+    places = [(1, 60.0, 15.0), (2, 60.1, 15.0), (3, 60.2, 15.0), (4, 65.0, 15.0), (5, None, None)]
+    stations = spark.createDataFrame([(s, "x", None, a, b) for s, a, b in places],
+                                     "station long, name string, readings_from timestamp, latitude double, longitude double")
+    first, last = dt.date(1999, 12, 31), dt.date(2000, 1, 1)
+    days = spark.createDataFrame([(1, first, 1.0), (2, first, 3.0), (3, first, None), (4, first, 7.0), (5, first, 9.0),
+                                  (6, first, 9.0), (2, last, 5.0), (3, last, float("nan")), (1, last, None)],
+                                 "station long, reading_date date, value double")
+    found = {(r.station, r.reading_date): r.around for r in N.with_neighbour_means(days, stations).collect()}
+    assert len(found) == 9 and np.isnan(found.pop((1, last))) and np.isnan(found.pop((2, last)))
+    assert found == {(1, first): 3.0, (2, first): 1.0, (3, first): 2.0, (4, first): None, (5, first): None,
+                     (6, first): None, (3, last): 5.0}
+
+
 def test_a_shift_of_all_stations_leaves_the_bias(spark, sf_small):
     stations = spark.read.parquet(f"{sf_small}/weather_stations.parquet")
     temps = spark.read.parquet(f"{sf_small}/temperature_readings.parquet")
