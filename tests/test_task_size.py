@@ -1,4 +1,4 @@
-"""The rows that one task selects current readings from do not grow with the table."""
+"""What one task holds does not grow with the tables."""
 
 from __future__ import annotations
 
@@ -7,18 +7,23 @@ import re
 import pytest
 
 from climalytics.operators import readings
-from climalytics.plans import climate, screening, series, stations
+from climalytics.plans import climate
 from climalytics.sources.tables import read_table
 
 JOBS = [
     climate.daily_midrange_job,
+    climate.monthly_temperature_anomaly_job,
 ]
 
 
+def check_partitions(spark, data_dir, result):
+    least = read_table(spark, data_dir, "precipitation_readings").count() // 100
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(station#\w+, reading_date#\w+, (\d+)\), REPARTITION", plan)
+    assert dealt and least > 8 and min(map(int, dealt)) >= least // 2
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_partitions_follow_the_number_of_readings(spark, sf_tiny, monkeypatch, job):
     monkeypatch.setattr(readings, "TASK_ROWS", 100)
-    least = read_table(spark, sf_tiny, "precipitation_readings").count() // 100
-    plan = job(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
-    dealt = re.findall(r"hashpartitioning\(station#\w+, reading_date#\w+, (\d+)\), REPARTITION", plan)
-    assert dealt and least > 8 and min(map(int, dealt)) >= least // 2
+    check_partitions(spark, sf_tiny, job(spark, sf_tiny))
