@@ -7,13 +7,14 @@ import re
 import pytest
 
 from climalytics.operators import readings
-from climalytics.plans import climate, series
+from climalytics.plans import climate, network, series
 from climalytics.sources.tables import read_table
 
 JOBS = [
     climate.daily_midrange_job,
     climate.monthly_temperature_anomaly_job,
     series.station_temperature_trend_job,
+    network.gridded_monthly_temperature_job,
 ]
 
 
