@@ -15,6 +15,7 @@ JOBS = [
     climate.monthly_temperature_anomaly_job,
     series.station_temperature_trend_job,
     network.gridded_monthly_temperature_job,
+    climate.monthly_mean_temperature_job,
 ]
 
 
