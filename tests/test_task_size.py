@@ -16,6 +16,7 @@ JOBS = [
     series.station_temperature_trend_job,
     network.gridded_monthly_temperature_job,
     climate.monthly_mean_temperature_job,
+    series.station_climate_indices_job,
 ]
 
 
