@@ -17,6 +17,7 @@ JOBS = [
     network.gridded_monthly_temperature_job,
     climate.monthly_mean_temperature_job,
     series.station_climate_indices_job,
+    climate.monthly_mean_temperature_from_1950_job,
 ]
 
 
