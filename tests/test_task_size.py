@@ -18,6 +18,7 @@ JOBS = [
     climate.monthly_mean_temperature_job,
     series.station_climate_indices_job,
     climate.monthly_mean_temperature_from_1950_job,
+    climate.monthly_climate_summary_job,
 ]
 
 
