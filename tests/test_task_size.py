@@ -19,6 +19,7 @@ JOBS = [
     series.station_climate_indices_job,
     climate.monthly_mean_temperature_from_1950_job,
     climate.monthly_climate_summary_job,
+    climate.monthly_reading_counts_job,
 ]
 
 
