@@ -7,7 +7,7 @@ import re
 import pytest
 
 from climalytics.operators import readings
-from climalytics.plans import climate, network, series
+from climalytics.plans import climate, network, series, stations
 from climalytics.sources.tables import read_table
 
 JOBS = [
@@ -20,6 +20,7 @@ JOBS = [
     climate.monthly_mean_temperature_from_1950_job,
     climate.monthly_climate_summary_job,
     climate.monthly_reading_counts_job,
+    stations.reading_quality_report_job,
 ]
 
 
