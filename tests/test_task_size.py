@@ -21,6 +21,7 @@ JOBS = [
     climate.monthly_climate_summary_job,
     climate.monthly_reading_counts_job,
     stations.reading_quality_report_job,
+    stations.readings_with_coordinates_job,
 ]
 
 
