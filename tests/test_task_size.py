@@ -22,6 +22,7 @@ JOBS = [
     climate.monthly_reading_counts_job,
     stations.reading_quality_report_job,
     stations.readings_with_coordinates_job,
+    climate.monthly_warm_readings_strict_job,
 ]
 
 
