@@ -23,6 +23,7 @@ JOBS = [
     stations.reading_quality_report_job,
     stations.readings_with_coordinates_job,
     climate.monthly_warm_readings_strict_job,
+    climate.station_peak_values_job,
 ]
 
 
