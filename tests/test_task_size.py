@@ -24,6 +24,7 @@ JOBS = [
     stations.readings_with_coordinates_job,
     climate.monthly_warm_readings_strict_job,
     climate.station_peak_values_job,
+    climate.stations_in_bands_job,
 ]
 
 
