@@ -26,6 +26,7 @@ JOBS = [
     climate.station_peak_values_job,
     climate.stations_in_bands_job,
     climate.monthly_warm_stations_strict_job,
+    climate.monthly_warm_readings_job,
 ]
 
 
