@@ -7,7 +7,7 @@ import re
 import pytest
 
 from climalytics.operators import readings
-from climalytics.plans import climate, network, series, stations
+from climalytics.plans import climate, network, screening, series, stations
 from climalytics.sources.tables import read_table
 
 JOBS = [
@@ -41,3 +41,14 @@ def check_partitions(spark, data_dir, result):
 def test_partitions_follow_the_number_of_readings(spark, sf_tiny, monkeypatch, job):
     monkeypatch.setattr(readings, "TASK_ROWS", 100)
     check_partitions(spark, sf_tiny, job(spark, sf_tiny))
+
+
+STEPS = [
+    screening.screened_readings,
+]
+
+
+@pytest.mark.parametrize("step", STEPS, ids=[s.__name__ for s in STEPS])
+def test_partitions_of_stored_steps_follow_the_number_of_readings(spark, sf_tiny, monkeypatch, step):
+    monkeypatch.setattr(readings, "TASK_ROWS", 100)
+    check_partitions(spark, sf_tiny, step(read_table(spark, sf_tiny, "temperature_readings")))
