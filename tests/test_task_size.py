@@ -7,7 +7,7 @@ import re
 import pytest
 
 from climalytics.operators import readings
-from climalytics.plans import climate, network, screening, series, stations
+from climalytics.plans import climate, heat_waves, network, screening, series, stations
 from climalytics.sources.tables import read_table
 
 JOBS = [
@@ -45,6 +45,7 @@ def test_partitions_follow_the_number_of_readings(spark, sf_tiny, monkeypatch, j
 
 STEPS = [
     screening.screened_readings,
+    heat_waves.hot_spells,
 ]
 
 
