@@ -53,3 +53,14 @@ STEPS = [
 def test_partitions_of_stored_steps_follow_the_number_of_readings(spark, sf_tiny, monkeypatch, step):
     monkeypatch.setattr(readings, "TASK_ROWS", 100)
     check_partitions(spark, sf_tiny, step(read_table(spark, sf_tiny, "temperature_readings")))
+
+
+NEIGHBOUR_JOBS = [
+    network.complete_daily_temperature_job,
+]
+
+
+@pytest.mark.parametrize("job", NEIGHBOUR_JOBS, ids=[j.__name__ for j in NEIGHBOUR_JOBS])
+def test_days_are_not_copied_to_every_neighbour(spark, sf_tiny, monkeypatch, job):
+    monkeypatch.delattr(network, "neighbour_pairs")
+    assert job(spark, sf_tiny).schema
