@@ -7,7 +7,7 @@ import re
 import pytest
 
 from climalytics.operators import readings
-from climalytics.plans import climate, heat_waves, network, screening, series, stations
+from climalytics.plans import climate, heat_waves, network, revisions, screening, series, stations
 from climalytics.sources.tables import read_table
 
 JOBS = [
@@ -57,6 +57,7 @@ def test_partitions_of_stored_steps_follow_the_number_of_readings(spark, sf_tiny
 
 NEIGHBOUR_JOBS = [
     network.complete_daily_temperature_job,
+    revisions.homogenised_monthly_temperature_job,
 ]
 
 
