@@ -58,6 +58,7 @@ def test_partitions_of_stored_steps_follow_the_number_of_readings(spark, sf_tiny
 NEIGHBOUR_JOBS = [
     network.complete_daily_temperature_job,
     revisions.homogenised_monthly_temperature_job,
+    revisions.station_breaks_job,
 ]
 
 
