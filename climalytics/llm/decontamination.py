@@ -48,7 +48,7 @@ def template(data: np.ndarray, offsets: np.ndarray, hasher: Hasher) -> tuple[np.
     solid = np.flatnonzero(~mark[data]) if len(data) else np.empty(0, np.int64)
     solid = np.append(solid, len(data))
     a = np.minimum(solid[np.searchsorted(solid, start)], end)  # the word without marks around it
-    b = np.maximum(solid[np.searchsorted(solid, end) - 1] + 1, a) if len(start) else end
+    b = np.clip(solid[np.searchsorted(solid, end) - 1] + 1, a, end)
     running = hasher.running(data, lower=True)
     words = hasher.ranges(running, a, b)
     own = np.where(b > a, words, hasher.ranges(running, start, end))  # signs such as + stay apart

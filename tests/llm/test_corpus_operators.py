@@ -279,6 +279,15 @@ def test_benchmark_copies_need_no_plain_words(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(0, 1, False), (1, 2, False), (2, 3, False), (3, 3, False)}
 
 
+def test_benchmark_is_found_in_texts_that_open_with_marks(spark):
+    item = "the old miller carried seven heavy sacks of flour over the narrow bridge"
+    texts = [f"-- {item}", "#", f"... {item} ..."]
+    benchmark = spark.createDataFrame([(3, item)], "item_id int, text string")
+    for i, text in enumerate(texts):  # each opens a piece of its own
+        docs = spark.createDataFrame([(i, text)], "doc_id int, text string")
+        assert [r.item_id for r in decontamination.benchmark_matches(docs, benchmark).collect()] == [3] * (item in text)
+
+
 def test_context_tree_is_a_distribution_and_prefers_its_corpus():
     data = np.frombuffer(b"abracadabra abracadabra", np.uint8)
     packed, _ = context_tree.byte_sequences(data, np.array([0, len(data)]))
