@@ -313,7 +313,7 @@ def test_scores_use_every_counted_sequence(docs, monkeypatch):
         depths.append((own, np.bincount(back, rows["n"])))
     tree = context_tree.build_tree(depths)
     scored = {r.doc_id: r for r in context_tree.text_scores(docs, counts).collect()}
-    found = {i: r.score for i, r in scored.items()}
+    found = {i: r.tree_score for i, r in scored.items()}
     seen = Counter(w for r in known.collect() for w in [*re.findall(WORD, lower(r.text or "")), None])
     size = sum(seen.values()) + len(seen) + 1
     for r in docs.collect():
@@ -324,6 +324,17 @@ def test_scores_use_every_counted_sequence(docs, monkeypatch):
         data = np.frombuffer((r.text or "").encode(), np.uint8)
         packed, _ = context_tree.byte_sequences(data, np.array([0, len(data)]))
         assert np.isclose(found[r.doc_id], tree.log10(packed).sum(), rtol=1e-6)
+        assert found[r.doc_id] - np.log10(3) - 1e-6 <= row.score < 0
+
+
+def test_known_words_in_a_new_order_score_about_as_by_their_frequencies_or_better(spark):
+    draw = random.Random(1)
+    words = ["".join(draw.choices("ab", k=12)) for _ in range(200)]  # four letters say little about the next
+    texts = [" ".join(draw.choices(words, range(1, 201), k=50)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = context_tree.text_scores(docs.where("doc_id < 20"), context_tree.corpus_counts(docs.where("doc_id >= 20")))
+    tree, score, base = scored.selectExpr("sum(tree_score)", "sum(score)", "sum(base_score)").first()
+    assert tree < 1.05 * base and score > 1.01 * base, (tree, score, base)
 
 
 def test_repeated_rows_do_not_change_the_language_model(docs):
