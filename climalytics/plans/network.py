@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +64,51 @@ def _regions(stations: DataFrame, within_km: float) -> DataFrame:
             .select("station", "latitude", "longitude", "region", (F.col("own") == F.col("region")).alias("home")))
 
 
+def _day_lists(days: DataFrame) -> DataFrame:
+    """``station, year, day, value``: the days of each station and year in two plain arrays.
+
+    ``days`` is partitioned by station, and so is the result.
+    """
+    day = F.struct(F.unix_date("reading_date").alias("day"), F.col("value").cast("double").alias("value"))
+    return (days.groupBy("station", F.year("reading_date").alias("year")).agg(F.collect_list(day).alias("days"))
+            .select("station", "year", "days.day", "days.value"))
+
+
+def _placed(rows: DataFrame, stations: DataFrame, within_km: float) -> DataFrame:
+    """``rows`` with ``region, latitude, longitude, home``, once per region that its station reaches."""
+    # Stations without a place have no neighbours and meet nobody.
+    nowhere = F.lit(float("nan"))
+    place = {"region": F.col("station").cast("string"), "latitude": nowhere, "longitude": nowhere, "home": F.lit(True)}
+    return rows.join(_regions(stations, within_km), "station", "left").select(
+        *rows.columns, *(F.coalesce(c, other).alias(c) for c, other in place.items()))
+
+
+def _neighbour_means(rows: pa.Table, row: np.ndarray, at: np.ndarray, value: np.ndarray, width: int,
+                     within_km: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(home stations, number of neighbours per day, their mean) for runs of the home stations among ``rows``.
+
+    ``value`` holds the values of stations ``row`` on days ``at``, counted from 0 to ``width``.
+    """
+    lat, lon = (rows[c].to_numpy() for c in ("latitude", "longitude"))
+    there, total, broken = (np.zeros((len(rows), width)) for _ in range(3))
+    finite = np.isfinite(value)
+    there[row, at], total[row, at], broken[row, at] = 1, np.where(finite, value, 0), ~finite
+    home = np.flatnonzero(rows["home"].to_numpy())
+    for i in range(0, len(home), STATIONS_AT_ONCE):
+        mine = home[i:i + STATIONS_AT_ONCE]
+        near = haversine_km_array(lat[mine, None], lon[mine, None], lat, lon) <= within_km
+        near[np.arange(len(mine)), mine] = False
+        near = near.astype(float)
+        n, added = near @ there, near @ total
+        if not finite.all():
+            added[near @ broken > 0] = np.nan
+        yield mine, n, added / np.maximum(n, 1)
+
+
+def _dates(days: np.ndarray) -> pa.Array:
+    return pa.array(days.astype(np.int32)).cast(pa.date32())
+
+
 def with_neighbour_means(days: DataFrame, stations: DataFrame, within_km: float = NEIGHBOUR_KM) -> DataFrame:
     """``days`` (station, reading_date, value) with ``around``, the mean value of the neighbours that day.
 
@@ -73,49 +120,24 @@ def with_neighbour_means(days: DataFrame, stations: DataFrame, within_km: float
 
     def means(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        station, lat, lon = (rows[c].to_numpy() for c in ("station", "latitude", "longitude"))
-        days = rows["days"].chunk(0)
-        row = np.repeat(np.arange(len(rows)), days.value_lengths().to_numpy())
-        day, value = (days.flatten().field(i) for i in range(2))
-        known, day = value.is_valid().to_numpy(zero_copy_only=False), day.to_numpy()
-        value, first = value.to_numpy(zero_copy_only=False), day.min()
-        shape = len(rows), day.max() - first + 1
-        listed, there, total, broken = (np.zeros(shape, t) for t in (bool, float, float, float))
-        listed[row, day - first] = True
-        row, at, held = row[known], day[known] - first, value[known]
-        finite = np.isfinite(held)
-        there[row, at], total[row, at], broken[row, at] = 1, np.where(finite, held, 0), ~finite
-        own = np.full(shape, np.nan)
-        own[row, at] = held
-        home, parts = np.flatnonzero(rows["home"].to_numpy()), []
-        for i in range(0, len(home), STATIONS_AT_ONCE):
-            mine = home[i:i + STATIONS_AT_ONCE]
-            near = haversine_km_array(lat[mine, None], lon[mine, None], lat, lon) <= within_km
-            near[np.arange(len(mine)), mine] = False
-            near = near.astype(float)
-            n, added = near @ there, near @ total
-            if not finite.all():
-                added[near @ broken > 0] = np.nan
+        station, days, values = rows["station"].to_numpy(), rows["day"].chunk(0), rows["value"].chunk(0).flatten()
+        row, day = np.repeat(np.arange(len(rows)), days.value_lengths().to_numpy()), days.flatten().to_numpy()
+        known, first = values.is_valid().to_numpy(zero_copy_only=False), day.min()
+        width, values = day.max() - first + 1, values.to_numpy(zero_copy_only=False)
+        listed, there, own = (np.zeros((len(rows), width), t) for t in (bool, bool, float))
+        listed[row, day - first], there[row, day - first], own[row, day - first] = True, known, values
+        parts = [pa.table({"station": pa.array([], pa.int64()), "reading_date": pa.array([], pa.date32()),
+                           "value": pa.array([], pa.float64()), "around": pa.array([], pa.float64())})]
+        for mine, n, mean in _neighbour_means(rows, row[known], day[known] - first, values[known], width, within_km):
             s, d = np.nonzero(listed[mine])
-            at, n = mine[s], n[s, d]
+            at = mine[s]
             parts.append(pa.table({
-                "station": station[at], "reading_date": pa.array((d + first).astype(np.int32)).cast(pa.date32()),
-                "value": pa.array(own[at, d], mask=there[at, d] == 0),
-                "around": pa.array(added[s, d] / np.maximum(n, 1), mask=n == 0)}))
-        return pa.concat_tables(parts) if parts else pa.table({
-            "station": pa.array([], pa.int64()), "reading_date": pa.array([], pa.date32()),
-            "value": pa.array([], pa.float64()), "around": pa.array([], pa.float64())})
+                "station": station[at], "reading_date": _dates(d + first), "value": pa.array(own[at, d], mask=~there[at, d]),
+                "around": pa.array(mean[s, d], mask=n[s, d] == 0)}))
+        return pa.concat_tables(parts)
 
-    day = F.struct(F.unix_date("reading_date").alias("day"), F.col("value").cast("double").alias("value"))
-    years = (days.select("station", F.year("reading_date").alias("year"), day.alias("day")).repartition("station", "year")
-             .groupBy("station", "year").agg(F.collect_list("day").alias("days")))
-    # Stations without a place have no neighbours and meet nobody.
-    nowhere = F.lit(float("nan"))
-    return (years.join(_regions(stations, within_km), "station", "left")
-            .select("station", "year", "days", F.coalesce("region", F.col("station").cast("string")).alias("region"),
-                    F.coalesce("latitude", nowhere).alias("latitude"), F.coalesce("longitude", nowhere).alias("longitude"),
-                    F.coalesce("home", F.lit(True)).alias("home"))
-            .groupBy("region", "year").applyInArrow(means, "station long, reading_date date, value double, around double"))
+    return (_placed(_day_lists(days.repartition("station")), stations, within_km).groupBy("region", "year")
+            .applyInArrow(means, "station long, reading_date date, value double, around double"))
 
 
 def station_neighbour_bias(temps: DataFrame, stations: DataFrame, within_km: float = NEIGHBOUR_KM) -> DataFrame:
@@ -197,6 +219,56 @@ FROM m JOIN k ON m.station = k.station GROUP BY ALL
 """
 
 
+def _missing_days(days: DataFrame, stations: DataFrame, within_km: float) -> DataFrame:
+    """``station, reading_date, temperature, source`` of the days without a row between a station's first and last.
+
+    Missing days arise in the task that estimates them, so only days with a value are shuffled.
+    """
+
+    def estimates(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        year = np.datetime64(str(rows["year"][0].as_py()), "Y")
+        dates = np.arange(year.astype("M8[D]"), (year + 1).astype("M8[D]"))
+        month, start, lists = dates.astype("M8[M]").astype(int) % 12, dates[0].astype(int), rows["day"].chunk(0)
+        row, at = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy() - start
+        normals = rows["normals"].chunk(0).flatten()
+        usual = normals.is_valid().to_numpy(zero_copy_only=False).reshape(-1, 12)
+        normals = normals.to_numpy(zero_copy_only=False).reshape(-1, 12)
+        day = np.arange(len(dates)) + start
+        missing = (rows["first"].to_numpy()[:, None] < day) & (day < rows["last"].to_numpy()[:, None])
+        missing[row, at] = False
+        station = rows["station"].to_numpy()
+        parts = [pa.table({"station": pa.array([], pa.int64()), "reading_date": pa.array([], pa.date32()),
+                           "temperature": pa.array([], pa.float64()), "source": pa.array([], pa.string())})]
+        values = rows["value"].chunk(0).flatten().to_numpy() - normals[row, month[at]]
+        for mine, n, mean in _neighbour_means(rows, row, at, values, len(dates), within_km):
+            s, d = np.nonzero(missing[mine])
+            of, near = (mine[s], month[d]), n[s, d] > 0
+            parts.append(pa.table({
+                "station": station[mine[s]], "reading_date": _dates(d + start),
+                "temperature": pa.array(normals[of] + np.where(near, mean[s, d], 0), mask=~usual[of]),
+                "source": pa.array(np.where(usual[of], np.where(near, "neighbours", "normal"), "none").astype(object), pa.string())}))
+        return pa.concat_tables(parts)
+
+    days = days.where("reading_date is not null").repartition("station")
+    date = F.unix_date("reading_date")
+    months = days.groupBy("station", F.month("reading_date").alias("month")).agg(
+        F.avg("value").alias("normal"), F.min(date).alias("first"), F.max(date).alias("last"),
+        F.collect_set(F.year("reading_date")).alias("years"))
+    normals = F.map_from_entries(F.collect_list(F.struct("month", "normal")))
+    series = months.groupBy("station").agg(
+        F.transform(F.sequence(F.lit(1), F.lit(12)), lambda m: F.try_element_at(normals, m)).alias("normals"),
+        F.min("first").alias("first"), F.max("last").alias("last"), F.flatten(F.collect_list("years")).alias("years"))
+    year = lambda c: F.year(F.date_from_unix_date(c))
+    gaps = F.explode(F.array_except(F.sequence(year("first"), year("last")), "years")).alias("year")
+    about = ["normals", "first", "last"]
+    rows = _day_lists(days).join(series.drop("years"), "station").unionByName(series.select(
+        "station", gaps, F.expr("cast(array() as array<int>)").alias("day"),
+        F.expr("cast(array() as array<double>)").alias("value"), *about))
+    return _placed(rows, stations, within_km).groupBy("region", "year").applyInArrow(
+        estimates, "station long, reading_date date, temperature double, source string")
+
+
 def complete_daily_temperature(temps: DataFrame, stations: DataFrame, within_km: float = NEIGHBOUR_KM) -> DataFrame:
     """A temperature and its ``source`` for every day from a station's first to its last midrange.
 
@@ -204,20 +276,9 @@ def complete_daily_temperature(temps: DataFrame, stations: DataFrame, within_km:
     the neighbours that day (``neighbours``), or the normal alone (``normal``); without a normal
     the temperature is null (``none``).
     """
-    days = daily_midrange(temps).select("station", "reading_date", "midrange")
-    month = F.month("reading_date").alias("month")
-    normals = days.groupBy("station", month).agg(F.avg("midrange").alias("normal"))
-    calendar = (days.groupBy("station").agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last"))
-                .select("station", F.explode(F.sequence("first", "last")).alias("reading_date")))
-    anomalies = (calendar.join(days, ["station", "reading_date"], "left").select("*", month)
-                 .join(normals, ["station", "month"], "left")
-                 .select("station", "reading_date", (F.col("midrange") - F.col("normal")).alias("value")))
-    missing = (with_neighbour_means(anomalies, stations, within_km).where("value is null").select("*", month)
-               .join(normals, ["station", "month"], "left"))
-    source = F.when(F.col("normal").isNull(), "none").when(F.col("around").isNotNull(), "neighbours").otherwise("normal")
-    return days.select("station", "reading_date", F.col("midrange").alias("temperature"), F.lit("observed").alias("source")).unionByName(
-        missing.select("station", "reading_date", (F.col("normal") + F.coalesce("around", F.lit(0.0))).alias("temperature"),
-                       source.alias("source")))
+    days = daily_midrange(temps).select("station", "reading_date", F.col("midrange").alias("value"))
+    return days.select("station", "reading_date", F.col("value").alias("temperature"), F.lit("observed").alias("source")).unionByName(
+        _missing_days(days, stations, within_km))
 
 
 def complete_daily_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:

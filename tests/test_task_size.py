@@ -66,3 +66,11 @@ NEIGHBOUR_JOBS = [
 def test_days_are_not_copied_to_every_neighbour(spark, sf_tiny, monkeypatch, job):
     monkeypatch.delattr(network, "neighbour_pairs")
     assert job(spark, sf_tiny).schema
+
+
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_missing_days_arise_in_the_tasks_that_estimate_them(spark, sf_tiny):
+    assert "explode(sequence(first" not in plan_of(network.complete_daily_temperature_job(spark, sf_tiny))
