@@ -145,7 +145,12 @@ def station_neighbour_bias(temps: DataFrame, stations: DataFrame, within_km: flo
 
     A faulty sensor or an unrecorded move shows as a lasting difference.
     """
-    days = daily_midrange(temps).select("station", "reading_date", F.col("midrange").alias("value"))
+    return neighbour_bias(daily_midrange(temps), stations, within_km)
+
+
+def neighbour_bias(days: DataFrame, stations: DataFrame, within_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """The same from the midranges themselves, as ``daily_midrange`` returns them."""
+    days = days.select("station", "reading_date", F.col("midrange").alias("value"))
     differences = with_neighbour_means(days, stations, within_km).select(
         "station", "reading_date", (F.col("value") - F.col("around")).alias("d")).where("d is not null")
     return differences.groupBy("station", F.year("reading_date").alias("year")).agg(

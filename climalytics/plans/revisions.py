@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from climalytics.operators.aggregates import VALUE_SCALE, with_year_month
 from climalytics.operators.readings import DAY_KEY, READING_KEY, day_partitions
 from climalytics.plans.climate import daily_midrange
-from climalytics.plans.network import station_neighbour_bias
-from climalytics.session import scratch_path
+from climalytics.plans.network import neighbour_bias
+from climalytics.session import stored
 from climalytics.sources.tables import read_table
 
 SAME_MEAN = 1e-6
@@ -120,7 +120,12 @@ def homogenised_monthly_temperature(temps: DataFrame, parts: DataFrame) -> DataF
     Years before the first difference belong to the first part; stations that cannot be compared
     with neighbours are left as they are.
     """
-    monthly = (with_year_month(daily_midrange(temps)).groupBy("station", "year", "month")
+    return adjusted_monthly_means(daily_midrange(temps), parts)
+
+
+def adjusted_monthly_means(days: DataFrame, parts: DataFrame) -> DataFrame:
+    """The same from the midranges themselves, as ``daily_midrange`` returns them."""
+    monthly = (with_year_month(days).groupBy("station", "year", "month")
                .agg(F.avg("midrange").alias("mean")))
     # One row per station, so that no month meets parts that are not its own.
     steps = parts.groupBy("station").agg(F.sort_array(F.collect_list(F.struct("first_year", "until", "adjustment"))).alias("parts"))
@@ -129,20 +134,23 @@ def homogenised_monthly_temperature(temps: DataFrame, parts: DataFrame) -> DataF
             .select("station", "year", "month", "adjustment", (F.col("mean") + F.col("adjustment")).alias("temperature")))
 
 
-def _stored_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = station_series_parts(station_neighbour_bias(read_table(spark, data_dir, "temperature_readings"),
-                                                        read_table(spark, data_dir, "weather_stations")))
-    path = scratch_path(spark, "series_parts")
-    parts.write.parquet(path)
-    return spark.read.schema(parts.schema).parquet(path)
+def _days_and_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Daily midranges and the parts of each series, both stored.
+
+    Readings are shuffled once, and their shuffle files are gone before the neighbours meet.
+    """
+    days = stored(daily_midrange(read_table(spark, data_dir, "temperature_readings"))
+                  .select("station", "reading_date", "midrange"), "midranges")
+    return days, stored(station_series_parts(neighbour_bias(days, read_table(spark, data_dir, "weather_stations"))),
+                        "series_parts")
 
 
 def homogenised_monthly_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaks found are stored below the checkpoint folder; ``station_breaks`` returns them."""
-    return homogenised_monthly_temperature(read_table(spark, data_dir, "temperature_readings"),
-                                           _stored_parts(spark, data_dir))
+    return adjusted_monthly_means(*_days_and_parts(spark, data_dir))
 
 
 def station_breaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every break in a station's differences to its neighbours: first year after it, and size."""
-    return _stored_parts(spark, data_dir).where("step is not null").select("station", "first_year", "step")
+    _, parts = _days_and_parts(spark, data_dir)
+    return parts.where("step is not null").select("station", "first_year", "step")

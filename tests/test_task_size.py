@@ -79,3 +79,7 @@ def test_missing_days_arise_in_the_tasks_that_estimate_them(spark, sf_tiny):
 def test_days_are_not_dealt_again_to_meet_their_stations_place(spark, sf_tiny):
     plan = plan_of(network.station_neighbour_bias_job(spark, sf_tiny))
     assert "FlatMapGroupsInArrow" in plan and not re.search(r"hashpartitioning\(station#\w+, year#\w+, \d+\), REPARTITION", plan)
+
+
+def test_adjusted_means_do_not_select_current_readings_again(spark, sf_tiny):
+    assert "received_at" not in plan_of(revisions.homogenised_monthly_temperature_job(spark, sf_tiny))
