@@ -83,3 +83,10 @@ def test_days_are_not_dealt_again_to_meet_their_stations_place(spark, sf_tiny):
 
 def test_adjusted_means_do_not_select_current_readings_again(spark, sf_tiny):
     assert "received_at" not in plan_of(revisions.homogenised_monthly_temperature_job(spark, sf_tiny))
+
+
+def test_readings_are_done_with_before_neighbours_meet(spark, sf_tiny, monkeypatch):
+    plans, store = [], revisions.stored
+    monkeypatch.setattr(revisions, "stored", lambda df, name: plans.append(plan_of(df)) or store(df, name))
+    revisions.station_breaks_job(spark, sf_tiny)
+    assert ["received_at" in p for p in plans] == [True, False]
