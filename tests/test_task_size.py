@@ -7,7 +7,7 @@ import re
 import pytest
 
 from climalytics.operators import readings
-from climalytics.plans import climate, heat_waves, network, revisions, screening, series, stations
+from climalytics.plans import bandwidths, climate, heat_waves, network, revisions, screening, series, stations
 from climalytics.sources.tables import read_table
 
 JOBS = [
@@ -90,3 +90,8 @@ def test_readings_are_done_with_before_neighbours_meet(spark, sf_tiny, monkeypat
     monkeypatch.setattr(revisions, "stored", lambda df, name: plans.append(plan_of(df)) or store(df, name))
     revisions.station_breaks_job(spark, sf_tiny)
     assert ["received_at" in p for p in plans] == [True, False]
+
+
+def test_sums_of_a_station_are_not_shuffled_for_every_forecast_day(spark, sf_tiny):
+    plan = plan_of(bandwidths.kernel_forecast_bandwidth_check_job(spark, sf_tiny))
+    assert not re.search(r"hashpartitioning\(target_date#\w+, station", plan)
