@@ -7,7 +7,7 @@ import re
 import pytest
 
 from climalytics.operators import readings
-from climalytics.plans import bandwidths, climate, heat_waves, network, revisions, screening, series, stations
+from climalytics.plans import bandwidths, climate, forecast, heat_waves, network, revisions, screening, series, stations
 from climalytics.sources.tables import read_table
 
 JOBS = [
@@ -95,3 +95,8 @@ def test_readings_are_done_with_before_neighbours_meet(spark, sf_tiny, monkeypat
 def test_sums_of_a_station_are_not_shuffled_for_every_forecast_day(spark, sf_tiny):
     plan = plan_of(bandwidths.kernel_forecast_bandwidth_check_job(spark, sf_tiny))
     assert not re.search(r"hashpartitioning\(target_date#\w+, station", plan)
+
+
+def test_distances_are_computed_once_for_all_slots(spark, sf_tiny):
+    above, below = plan_of(forecast.kernel_weights_job(spark, sf_tiny)).split("Generate explode", 1)
+    assert "ASIN" in below and "ASIN" not in above
