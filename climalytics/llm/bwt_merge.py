@@ -12,29 +12,34 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_TEXT = 128  # bytes; suffixes of a shard are told apart by this many
+MAX_TEXT = 128  # bytes; callers cut longer texts, so that each joins few passes of the sort
 
 
 def shard_transform(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(suffix array, transform) of texts of at most MAX_TEXT bytes, each followed by an end mark.
+    """(suffix array, transform) of texts, each followed by an end mark.
 
     Positions count the marks: text i starts at offsets[i] + i.  Symbols are byte + 1, marks 0.
+    Suffixes are sorted by their first seven symbols at once; then only those that still tie are
+    sorted again, each time by twice as many symbols.
     """
     ends = offsets[1:] + np.arange(len(offsets) - 1)
     symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
-    rank = symbols.astype(np.int64) + len(ends)
-    rank[ends] = np.arange(len(ends))  # end marks keep the order of the texts
+    n, length = len(symbols), 7
     last = np.repeat(ends, np.diff(np.concatenate([[-1], ends])))
-    length = 1
-    while length < MAX_TEXT:
-        ahead = np.minimum(np.arange(len(rank)) + length, last)
-        pair = rank * (rank.max() + 1) + np.where(ahead < last, rank[ahead], rank[last])
-        order = np.argsort(pair, kind="stable")
-        fresh = np.append(True, pair[order][1:] != pair[order][:-1])
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(fresh) - 1
-        if fresh.all():
-            break
+    key, at = symbols.astype(np.int64), np.arange(n)
+    for i in range(1, length):
+        key = key << 9 | symbols[np.minimum(at + i, last)]
+    key[ends] = np.arange(-len(ends), 0)  # end marks keep the order of the texts
+    order, rank, tied = np.empty(n, np.int64), np.empty(n, np.int64), np.arange(n)
+    while len(tied):
+        by = np.argsort(key)
+        at, key = at[by], key[by]
+        fresh = np.append(True, key[1:] != key[:-1])
+        order[tied] = at
+        rank[at] = tied[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
+        tied = tied[~(fresh & np.append(fresh[1:], True))]
+        at = order[tied]
+        key = rank[at] * n + rank[np.minimum(at + length, last[at])]
         length *= 2
     return order, np.where(np.append(0, symbols[:-1])[order] == 0, 0, symbols[order - 1]).astype(np.uint16)
 

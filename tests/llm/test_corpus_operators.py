@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from climalytics.llm import (
-    context_tree, decontamination, language_id, line_quality, near_duplicates, packing, quality_rules, repeated_text,
-    token_files, url_rules)
+    bwt_merge, context_tree, corpus, decontamination, language_id, line_quality, near_duplicates, packing, quality_rules,
+    repeated_text, token_files, url_rules)
 from climalytics.llm.bwt_merge import smallest_owner
 from climalytics.llm.corpus import tokenizer_path
 from climalytics.llm.tokens import WordEncoder
@@ -127,6 +127,17 @@ def test_merged_transforms_find_the_smallest_owner():
             [strings[t[i:i + depth]] for i in range(len(t) - depth + 1)] for t in texts]
 
 
+def test_suffixes_are_sorted_again_only_while_they_tie(monkeypatch):
+    rng, sizes, argsort = random.Random(6), [], np.argsort
+    texts = [sentence(rng, 12).encode() for _ in range(200)] + [b"ab" * 60] * 2
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    monkeypatch.setattr(bwt_merge.np, "argsort", lambda x, **how: sizes.append(len(x)) or argsort(x, **how))
+    order, _ = bwt_merge.shard_transform(data, np.cumsum([0, *map(len, texts)]))
+    suffixes = [(t[i:], n) for n, t in enumerate(texts) for i in range(len(t) + 1)]
+    assert [suffixes[i] for i in order.tolist()] == sorted(suffixes)
+    assert sum(sizes) < 3 * len(suffixes)
+
+
 def test_word_encoder_equals_the_library():
     texts = ["", "  ", "Dog's it’s THE end.", "a\x1cb \x1d c", "<|endoftext|> a<|startoftext|>.", "12.5km 3,000 ½ ²",
              "É é́ ΣΑΣ Σ. straße", "日本語 テスト。", "don't!! 're", "a" * 3000 + " " + "!?" * 50, None, "ﬁ Å ǅ İstanbul"]
