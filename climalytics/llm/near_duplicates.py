@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalytics.llm.components import components
-from climalytics.llm.corpus import bit_table, documents, hits, stored
+from climalytics.llm.corpus import bit_table, documents, hits, stored_row_by_row
 from climalytics.llm.count_tree import (
     CountTree, fine_counts, group_counts, most_shared, most_shared_fine, read_counts)
 from climalytics.llm.text import Hasher, mix, shingle_sets
@@ -119,7 +119,7 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
 
     keys = docs.select(F.col("text").cast("string")).mapInArrow(leading, "hash long")
     common = keys.groupBy("hash").count().where(F.col("count") >= COMMON_DOCUMENTS).select("hash")
-    return bit_table(stored(common, "common"), "hash")
+    return bit_table(stored_row_by_row(common, "common"), "hash")
 
 
 def _within_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -149,9 +149,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     The fine counts take a tenth of a set's bytes and leave few pairs that do not link, so
     only about as many full sets travel as there are links.
     """
-    pairs = stored(_within_bound(pairs, nodes), "candidates")
+    pairs = stored_row_by_row(_within_bound(pairs, nodes), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_shingle_table(docs, involved).dropDuplicates(["doc_id"]), "shingles")
+    sets = stored_row_by_row(_shingle_table(docs, involved).dropDuplicates(["doc_id"]), "shingles")
     side = lambda s, what: sets.select(F.col("doc_id").alias(s), F.col(what).alias(f"{what}_{s}"))
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +160,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
             most = [most_shared_fine(x.as_py(), y.as_py()) for x, y in zip(batch.column("fine_a"), batch.column("fine_b"))]
             yield batch.filter(pa.array(9 * np.array(most, np.int64) >= need)).select(["a", "b", "n_a", "n_b"])
 
-    likely = stored(pairs.join(side("a", "fine"), "a").join(side("b", "fine"), "b").mapInArrow(
+    likely = stored_row_by_row(pairs.join(side("a", "fine"), "a").join(side("b", "fine"), "b").mapInArrow(
         bounded, "a long, b long, n_a long, n_b long"), "likely")
     return (likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
             .where(F.size(F.array_intersect("shingles_a", "shingles_b")) * 9 >= 4 * (F.col("n_a") + F.col("n_b")))
@@ -213,21 +213,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     their own row.  A null doc_id is returned with a null component.  Only ``doc_id`` and
     ``text`` are read, so other columns may have any names.
     """
-    profiles = stored(shingle_profiles(docs), "profiles")
+    profiles = stored_row_by_row(shingle_profiles(docs), "profiles")
     named = profiles.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(named.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("first_id")), "classes")
+    classes = stored_row_by_row(named.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("first_id")), "classes")
     nodes = (named.join(classes.select(F.col("first_id").alias("doc_id"), "fingerprint", "n_shingles"),
                         ["doc_id", "fingerprint", "n_shingles"], "left_semi").dropDuplicates(["doc_id"]))
-    nodes = stored(nodes.select("doc_id", "n_shingles", "counts"), "nodes")
+    nodes = stored_row_by_row(nodes.select("doc_id", "n_shingles", "counts"), "nodes")
 
     keyed = (_block_keys(docs, _common_shingles(docs)).join(nodes.select("doc_id"), "doc_id", "left_semi")
              .select("doc_id", F.explode("keys").alias("key")))
-    shared = stored(keyed.selectExpr(
+    shared = stored_row_by_row(keyed.selectExpr(
         "doc_id", "min(doc_id) over (partition by key) as hub",
         "max(doc_id) over (partition by key) as other").where("hub < other").drop("other").distinct(), "blocks")
 
     starts = shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    links = stored(_verified(starts, nodes, docs), "links")
+    links = stored_row_by_row(_verified(starts, nodes, docs), "links")
     across = _verified(_across_components(shared, nodes, components(links)), nodes, docs)
     reached = components(links.unionAll(across))
 

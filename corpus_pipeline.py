@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalytics.llm.corpus import documents, free_name, read_corpus_table, stored, tokenizer_path
+from climalytics.llm.corpus import documents, free_name, read_corpus_table, stored, stored_row_by_row, tokenizer_path
 from climalytics.llm.decontamination import benchmark_matches
 from climalytics.llm.line_quality import fit_line_quality, line_quality
 from climalytics.llm.near_duplicates import near_duplicates
@@ -84,5 +84,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the document table and return the packed sequences."""
     docs = documents(spark, data_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = stored_row_by_row(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs

@@ -97,6 +97,17 @@ def test_one_row_of_each_group_stays(spark):
         [(3, a), (None, b), (7, c), (8, None), (9, "")], key=str)
 
 
+def test_near_duplicate_steps_get_texts_in_small_batches(spark, monkeypatch):
+    limits, write = [], corpus.stored
+    monkeypatch.setattr(corpus, "stored", lambda df, name, limit=None: limits.append(limit) or write(df, name, limit))
+    docs = spark.range(64, numPartitions=1).selectExpr("id as doc_id", "repeat('word ', 1000) || id as text")
+    near_duplicates.near_duplicates(docs)
+    assert limits and set(limits) == {corpus.BATCH_BYTES}
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.num_rows])], ["n"]) for b in batches), "n long")
+    assert sizes.count() == 1
+    assert write(sizes, "sizes", 20_000).agg(F.max("n")).first()[0] < 10
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     first, expected = {}, {}
     for i, text in rows:
