@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from climalytics.functions.calendar import observation_instant
 from climalytics.operators.aggregates import VALUE_SCALE
-from climalytics.operators.readings import READING_KEY, current_values
+from climalytics.operators.readings import READING_KEY, current_values, day_partitions
 from climalytics.session import scratch_path
 from climalytics.sources.tables import read_table
 
@@ -61,7 +61,8 @@ def screened_readings(temps: DataFrame) -> DataFrame:
     near = F.greatest(F.col("at") - F.lag("at").over(chunk), F.lead("at").over(chunk) - F.col("at")) <= SPIKE_HOURS * 3600
     limit = SPIKE_DEGREES * VALUE_SCALE
     alone = F.lag("at").over(chunk).isNull() | F.lead("at").over(chunk).isNull()
-    tested = (with_context(rows, STUCK_READINGS - 1)
+    # As many tasks as the readings need, so that the rows that one task sorts stay as few on larger tables.
+    tested = (with_context(rows, STUCK_READINGS - 1).repartition(day_partitions(temps), "station", "year")
               .withColumn("spike", ~alone & near & ((F.least(*rises) > limit) | (F.greatest(*rises) < -limit)))
               .withColumn("changed", F.coalesce(value != F.lag("tenths").over(chunk), F.lit(True)).cast("int"))
               .withColumn("run", F.sum("changed").over(chunk))

@@ -55,6 +55,13 @@ def test_partitions_of_stored_steps_follow_the_number_of_readings(spark, sf_tiny
     check_partitions(spark, sf_tiny, step(read_table(spark, sf_tiny, "temperature_readings")))
 
 
+def test_tasks_that_compare_successive_readings_follow_their_number(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(readings, "TASK_ROWS", 100)
+    temps = read_table(spark, sf_tiny, "temperature_readings")
+    dealt = re.findall(r"hashpartitioning\(station#\w+, year#\w+, (\d+)\), REPARTITION", plan_of(screening.screened_readings(temps)))
+    assert dealt and int(dealt[0]) >= temps.count() // 100
+
+
 NEIGHBOUR_JOBS = [
     network.complete_daily_temperature_job,
     revisions.homogenised_monthly_temperature_job,
